@@ -86,6 +86,37 @@ def prepare_graph(
     return RankingGraph(edges, node_set, n_nodes, strategy, hot, n_salts)
 
 
+def prepare_graph_from_edges(
+    edges: DataFrame,
+    nodes: DataFrame,
+    dedupe: bool = False,
+    strategy: str = "auto",
+    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    hot_min_rows: int = 100_000,
+    n_salts: int = DEFAULT_SALTS,
+) -> RankingGraph:
+    """Like ``prepare_graph`` for an edge list ``(src, dst)`` and a node table ``(node_id)``.
+
+    Edges with an endpoint outside ``nodes`` are ignored.
+    """
+    node_set = nodes.select("node_id").distinct()
+    inside = edges.join(node_set.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
+        node_set.withColumnRenamed("node_id", "dst"), "dst", "left_semi"
+    )
+    pairs = inside.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
+    weight = F.lit(1.0) if dedupe else F.col("n_links").cast("double")
+    weighted = pairs.select("src", "dst", weight.alias("w"))
+    node_set = cut_lineage(node_set)
+    n_nodes = node_set.count()
+    if strategy == "auto":
+        strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
+    if strategy == "broadcast":
+        return RankingGraph(cut_lineage(weighted.repartition("src")), node_set, n_nodes, strategy)
+    edges_cp = cut_lineage(weighted)
+    hot = cut_lineage(hot_keys(edges_cp, "dst", hot_min_rows))
+    return RankingGraph(edges_cp, node_set, n_nodes, "shuffle", hot, n_salts)
+
+
 def uniform_start(graph: RankingGraph) -> DataFrame:
     """``(node_id, v)`` with ``v = 1/|N|`` for every node."""
     value = 1.0 / graph.n_nodes if graph.n_nodes else 0.0

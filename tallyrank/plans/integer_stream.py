@@ -39,7 +39,7 @@ def _stream(spark: SparkSession, folder: str, file_glob: str | None) -> DataFram
 
 def running_stats_job(
     spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB,
-    exact_distinct: bool = False,
+    exact_distinct: bool = False, approx_distinct: bool = False,
 ) -> DataFrame:
     """Per-batch and running statistics of every logical batch; every row counts.
 
@@ -47,7 +47,7 @@ def running_stats_job(
     """
     root = root or scratch_path(spark, "int_stream_stats")
     new_values = SeenValues(f"{root}/seen") if exact_distinct else None
-    sink = RunningStatsSink(f"{root}/state", f"{root}/output", new_values=new_values)
+    sink = RunningStatsSink(f"{root}/state", f"{root}/output", new_values=new_values, with_sketch=approx_distinct)
     _run(_stream(spark, folder, file_glob).select("batch_id", "value"), sink, root)
     return with_estimates(published_rows(spark, f"{root}/output"))
 
@@ -63,7 +63,8 @@ def dedup_stats_job(
     """Running statistics counting each ``rec_id`` once, in the first batch where it appears.
 
     A streaming aggregation keyed by ``rec_id`` keeps, in Spark's state store,
-    the earliest-arriving copy of each record and the epoch it was first seen
+    the earliest-arriving copy of each record (ties: a non-null value, then
+    the smallest) and the epoch it was first seen
     (the micro-batch timestamp). Each epoch emits the records it touched;
     those first seen in this epoch are new. The batches present in the epoch
     are emitted too, so a batch of redeliveries alone still gets its row.
@@ -71,7 +72,11 @@ def dedup_stats_job(
     root = root or scratch_path(spark, "int_stream_dedup")
     stream = _stream(spark, folder, file_glob).withColumn("seen_at", F.current_timestamp())
     records = stream.groupBy("rec_id").agg(
-        F.min_by(F.struct("batch_id", "value"), "arrived_at").alias("first"),
+        # Earliest arrival wins; among copies arriving at the same instant a
+        # non-null value, then the smallest, so the choice is deterministic.
+        F.min_by(
+            F.struct("batch_id", "value"), F.struct("arrived_at", F.col("value").isNull(), "value")
+        ).alias("first"),
         F.min("seen_at").alias("first_seen"),
         F.max("seen_at").alias("last_seen"),
         F.collect_set(F.struct("seen_at", "batch_id")).alias("arrivals"),
@@ -79,11 +84,16 @@ def dedup_stats_job(
 
     class DedupSink(RunningStatsSink):
         def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+            # The touched records are read twice (new records, batches present).
+            batch = batch.persist()
             present = batch.select(
                 F.explode(F.filter("arrivals", lambda a: a["seen_at"] == F.col("last_seen"))).alias("a")
             ).select(F.col("a.batch_id").alias("batch_id")).distinct()
             self.new_values = lambda rows, e: present.select("batch_id", F.lit(0).cast("bigint").alias("n_new"))
-            super().__call__(batch, epoch_id)
+            try:
+                super().__call__(batch, epoch_id)
+            finally:
+                batch.unpersist()
 
     sink = DedupSink(f"{root}/state", f"{root}/output", prepare=_first_copies)
     _run(records, sink, root, output_mode="update")
@@ -156,7 +166,9 @@ def stream_fm_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return running_stats_job(spark, data_dir).select("batch_id", F.col("running_approx").alias("estimate"))
+    return running_stats_job(spark, data_dir, approx_distinct=True).select(
+        "batch_id", F.col("running_approx").alias("estimate")
+    )
 
 
 def stream_exact_distinct_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +237,8 @@ SELECT b.batch_id, CAST((SELECT count(*) FROM firsts f WHERE f.batch_id <= b.bat
 FROM batches b"""
 STREAM_DEDUP_RUNNING_STATS_SQL = """
 WITH records AS (
-    SELECT rec_id, min(batch_id) AS batch_id, arg_min(value, arrived_at) AS value FROM int_stream GROUP BY rec_id),
+    SELECT rec_id, min(batch_id) AS batch_id, first(value ORDER BY arrived_at, value IS NULL, value) AS value
+    FROM int_stream GROUP BY rec_id),
 per_batch AS (
     SELECT b.batch_id, count(r.rec_id) AS n, max(r.value) AS m, sum(r.value::HUGEINT) AS s, count(r.value) AS c
     FROM (SELECT DISTINCT batch_id FROM int_stream) b LEFT JOIN records r USING (batch_id) GROUP BY b.batch_id)

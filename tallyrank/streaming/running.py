@@ -49,11 +49,13 @@ PARTIAL_SCHEMA = (
 STATE_SCHEMA = "kind string, " + PARTIAL_SCHEMA
 
 
-def partials(rows: DataFrame, new_counts: DataFrame | None = None) -> DataFrame:
+def partials(rows: DataFrame, new_counts: DataFrame | None = None, with_sketch: bool = True) -> DataFrame:
     """One row per ``batch_id`` of ``(batch_id, value)`` rows.
 
     ``new_counts`` (``batch_id, n_new``) gives, per batch, the number of values
-    seen for the first time, for the exact distinct count.
+    seen for the first time, for the exact distinct count. Without
+    ``with_sketch`` the HyperLogLog column is left null (and its running
+    estimate is 0), saving the sketch work when no estimate is wanted.
     """
     bucket = fm_bucket("value")
     aggs = [
@@ -62,7 +64,7 @@ def partials(rows: DataFrame, new_counts: DataFrame | None = None) -> DataFrame:
         F.max("value").alias("max_value"),
         F.sum(F.col("value").cast("decimal(38,0)")).alias("sum_value"),
         F.coalesce(F.bit_or(fm_bit("value")), F.lit(0).cast("bigint")).alias("bitmap"),
-        F.hll_sketch_agg("value", HLL_LG_K).alias("sketch"),
+        (F.hll_sketch_agg("value", HLL_LG_K) if with_sketch else F.lit(None).cast("binary")).alias("sketch"),
         F.lit(0).cast("bigint").alias("n_new"),
     ] + [F.count_if(bucket == k).alias(c) for k, c in enumerate(_BUCKET_COLS)]
     result = rows.groupBy("batch_id").agg(*aggs)
@@ -171,21 +173,31 @@ class RunningStatsSink:
     per batch, the number of values never seen before.
     """
 
-    def __init__(self, state_root: str, output_root: str, prepare=None, new_values=None):
+    def __init__(self, state_root: str, output_root: str, prepare=None, new_values=None, with_sketch: bool = False):
         self.state_root = state_root
         self.output_root = output_root
         self.prepare = prepare
         self.new_values = new_values
+        self.with_sketch = with_sketch
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         rows = self.prepare(batch, epoch_id) if self.prepare else batch.select("batch_id", "value")
         new_counts = self.new_values(rows, epoch_id) if self.new_values else None
         previous = read_state(spark, self.state_root, epoch_id, STATE_SCHEMA)
-        result = advance(partials(rows, new_counts), previous)
-        # Published rows and state are tiny (one row per logical batch).
-        result.published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
-        write_state(result.state.coalesce(1), self.state_root, epoch_id)
+        # The epoch's data is aggregated once; every later step reads the cached
+        # partials (one row per logical batch). If the cache is lost, Spark
+        # recomputes it from this epoch's input.
+        epoch_partials = partials(rows, new_counts, self.with_sketch).persist()
+        try:
+            result = advance(epoch_partials, previous)
+            published = result.published.persist()
+            # Published rows and state are tiny (one row per logical batch).
+            published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
+            write_state(result.state.coalesce(1), self.state_root, epoch_id)
+            published.unpersist()
+        finally:
+            epoch_partials.unpersist()
 
 
 def published_rows(spark: SparkSession, output_root: str) -> DataFrame:
