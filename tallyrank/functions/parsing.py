@@ -19,6 +19,8 @@ _SIGNED_DIGITS = r"^[+-]?[0-9]+$"
 # (A character class scan; a repeated group would recurse once per token in Java's engine.)
 _NOT_ADJACENCY_CHAR = r"[^0-9 \t\r]"
 _ADJACENCY_SPLIT = r"[ \t\r]+"
+# A token with at least 19 significant digits: the only kind that can exceed 2**63 - 1.
+_LONG_TOKEN = r"(^|[ \t\r])0*[1-9][0-9]{18}"
 
 
 def trim_chars(column: Column | str, chars: str) -> Column:
@@ -48,14 +50,17 @@ def adjacency_validity(line: Column | str) -> tuple[Column, Column, Column]:
 
     A line is blank when nothing is left after trimming. It is valid when every
     token is ASCII digits fitting a signed 64-bit integer. ``ids`` is the array
-    of parsed ids (source first) for valid lines.
+    of parsed ids (source first); use it for valid lines only.
+
+    All checks are regular expressions over the line, so they stay inside
+    generated code. Only a line holding a token of 19 or more significant
+    digits can overflow; for those rare lines the tokens are cast and a null
+    element (an overflow) sorts first.
     """
     trimmed = trim_chars(line, ADJACENCY_WHITESPACE)
     is_blank = F.coalesce(trimmed == F.lit(""), F.lit(True))
     ids = F.split(trimmed, _ADJACENCY_SPLIT).try_cast("array<bigint>")
-    is_valid = (
-        ~is_blank
-        & ~trimmed.rlike(_NOT_ADJACENCY_CHAR)
-        & (F.size(F.array_compact(ids)) == F.size(ids))
-    )
+    may_overflow = trimmed.rlike(_LONG_TOKEN)
+    overflows = may_overflow & F.sort_array(ids).getItem(0).isNull()
+    is_valid = ~is_blank & ~trimmed.rlike(_NOT_ADJACENCY_CHAR) & ~F.coalesce(overflows, F.lit(False))
     return is_blank, F.coalesce(is_valid, F.lit(False)), ids

@@ -1,10 +1,13 @@
 """Graph building and degree statistics from parsed adjacency rows.
 
 Input is ``(line_id, src, neighbors)`` as produced by
-``tallyrank.sources.valid_adjacency``. Node sets and degrees are computed by
-union-then-aggregate instead of joins: each side contributes partial rows and
-one ``groupBy`` merges them, so a hub with a huge in-degree only costs one
-partial row per task (map-side aggregation) and no skewed join.
+``tallyrank.sources.valid_adjacency``. Every statistic is derived from one
+aggregation, ``line_pairs``: ``(src, dst, n)`` counts of each directed pair,
+plus one row ``(src, null, lines)`` per source marking that it has a line.
+Node sets and degrees are then union-then-aggregate over that table, so the
+lines are scanned and parsed once (Spark reuses the identical shuffle), a hub
+with a huge in-degree costs one partial row per task (map-side aggregation),
+and no join is needed.
 """
 
 from __future__ import annotations
@@ -13,14 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+
+def _zero():
+    return F.lit(0).cast("bigint")
+
+
 def edges(adjacency: DataFrame) -> DataFrame:
     """``(line_id, pos, src, dst, w)``: one unit-weight edge per neighbour occurrence.
 
     ``pos`` is the 1-based position after the source. Repeats and self-links
-    are kept. A narrow ``posexplode``; no shuffle.
+    are kept. A narrow explode; no shuffle. (The outer explode keeps Spark
+    from re-deriving the neighbour array in an inferred pre-filter.)
     """
-    exploded = adjacency.select("line_id", "src", F.posexplode("neighbors").alias("pos0", "dst"))
-    return exploded.select(
+    exploded = adjacency.select("line_id", "src", F.posexplode_outer("neighbors").alias("pos0", "dst"))
+    return exploded.where(F.col("dst").isNotNull()).select(
         "line_id",
         (F.col("pos0") + 1).cast("int").alias("pos"),
         "src",
@@ -29,89 +38,93 @@ def edges(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def line_pairs(adjacency: DataFrame) -> DataFrame:
+    """``(src, dst, n)``: occurrences of each pair; ``dst`` null counts the lines of ``src``."""
+    marked = F.concat(F.col("neighbors"), F.array(F.lit(None).cast("bigint")))
+    exploded = adjacency.select("src", F.explode(marked).alias("dst"))
+    return exploded.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+
 def edge_multiset(adjacency: DataFrame) -> DataFrame:
     """``(src, dst, n_links)``: each different directed pair once, with its occurrences."""
-    exploded = adjacency.select("src", F.explode("neighbors").alias("dst"))
-    return exploded.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n_links"))
+    pairs = line_pairs(adjacency)
+    return pairs.where(F.col("dst").isNotNull()).select("src", "dst", F.col("n").alias("n_links"))
 
 
-def _endpoint_rows(adjacency: DataFrame) -> DataFrame:
-    """``(node_id, is_line, out_links, is_dst)`` partial rows from both ends of every line."""
-    sources = adjacency.select(
+def _node_rows(adjacency: DataFrame) -> DataFrame:
+    """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` partial rows."""
+    pairs = line_pairs(adjacency)
+    is_edge = F.col("dst").isNotNull()
+    from_src = pairs.select(
         F.col("src").alias("node_id"),
-        F.lit(True).alias("is_line"),
-        F.size("neighbors").cast("bigint").alias("out_links"),
+        F.lit(True).alias("has_line"),
+        F.when(is_edge, F.col("n")).otherwise(_zero()).alias("out_links"),
+        F.when(is_edge, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("distinct_out"),
+        _zero().alias("in_links"),
+        _zero().alias("distinct_in"),
     )
-    dests = adjacency.select(
-        F.explode("neighbors").alias("node_id"),
-        F.lit(False).alias("is_line"),
-        F.lit(0).cast("bigint").alias("out_links"),
+    into_dst = pairs.where(is_edge).select(
+        F.col("dst").alias("node_id"),
+        F.lit(False).alias("has_line"),
+        _zero().alias("out_links"),
+        _zero().alias("distinct_out"),
+        F.col("n").alias("in_links"),
+        F.lit(1).cast("bigint").alias("distinct_in"),
     )
-    return sources.unionByName(dests)
+    return from_src.unionByName(into_dst)
 
 
-def graph_nodes(adjacency: DataFrame) -> DataFrame:
-    """``(node_id, has_line, has_out_links)`` for every id seen as a source or destination."""
+def node_degrees(adjacency: DataFrame) -> DataFrame:
+    """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` for every node."""
     return (
-        _endpoint_rows(adjacency)
+        _node_rows(adjacency)
         .groupBy("node_id")
-        .agg(F.bool_or("is_line").alias("has_line"), (F.sum("out_links") > 0).alias("has_out_links"))
+        .agg(
+            F.bool_or("has_line").alias("has_line"),
+            F.sum("out_links").alias("out_links"),
+            F.sum("distinct_out").alias("distinct_out"),
+            F.sum("in_links").alias("in_links"),
+            F.sum("distinct_in").alias("distinct_in"),
+        )
     )
 
 
+def graph_nodes(adjacency: DataFrame) -> DataFrame:
+    """``(node_id, has_line, has_out_links)`` for every id seen as a source or destination."""
+    return node_degrees(adjacency).select("node_id", "has_line", (F.col("out_links") > 0).alias("has_out_links"))
+
+
 def node_ids(adjacency: DataFrame) -> DataFrame:
     """``(node_id)``: the node set N, every id seen as a source or destination."""
-    return _endpoint_rows(adjacency).select("node_id").distinct()
+    pairs = line_pairs(adjacency)
+    ends = pairs.select(F.col("src").alias("node_id")).unionByName(
+        pairs.where(F.col("dst").isNotNull()).select(F.col("dst").alias("node_id"))
+    )
+    return ends.distinct()
 
 
 def node_count(adjacency: DataFrame) -> DataFrame:
     """``(n_domain, n_seen)``: 1 + the largest id, and the number of different ids (0, 0 if empty)."""
     ids = node_ids(adjacency)
     return ids.agg(
-        F.coalesce(F.max("node_id") + 1, F.lit(0).cast("bigint")).alias("n_domain"),
+        F.coalesce(F.max("node_id") + 1, _zero()).alias("n_domain"),
         F.count(F.lit(1)).alias("n_seen"),
     )
 
 
 def out_degree(adjacency: DataFrame) -> DataFrame:
     """``(node_id, out_links, distinct_out)`` for every node; 0 for nodes without out-edges."""
-    pairs = edge_multiset(adjacency)
-    from_pairs = pairs.select(
-        F.col("src").alias("node_id"), F.col("n_links").alias("out_links"), F.lit(1).cast("bigint").alias("distinct_out")
-    )
-    zero = F.lit(0).cast("bigint")
-    others = _endpoint_rows(adjacency).select("node_id", zero.alias("out_links"), zero.alias("distinct_out"))
-    return (
-        from_pairs.unionByName(others)
-        .groupBy("node_id")
-        .agg(F.sum("out_links").alias("out_links"), F.sum("distinct_out").alias("distinct_out"))
-    )
+    return node_degrees(adjacency).select("node_id", "out_links", "distinct_out")
 
 
 def in_degree(adjacency: DataFrame) -> DataFrame:
     """``(node_id, in_links, distinct_in)`` for every node; 0 when nothing links to it."""
-    pairs = edge_multiset(adjacency)
-    into = pairs.select(
-        F.col("dst").alias("node_id"), F.col("n_links").alias("in_links"), F.lit(1).cast("bigint").alias("distinct_in")
-    )
-    zero = F.lit(0).cast("bigint")
-    sources = adjacency.select(F.col("src").alias("node_id"), zero.alias("in_links"), zero.alias("distinct_in"))
-    return (
-        into.unionByName(sources)
-        .groupBy("node_id")
-        .agg(F.sum("in_links").alias("in_links"), F.sum("distinct_in").alias("distinct_in"))
-    )
+    return node_degrees(adjacency).select("node_id", "in_links", "distinct_in")
 
 
 def dangling_nodes(adjacency: DataFrame) -> DataFrame:
     """``(node_id, in_links)`` for nodes that are the source of no edge."""
-    rows = _endpoint_rows(adjacency).select(
-        "node_id",
-        "out_links",
-        F.when(~F.col("is_line"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("in_link"),
-    )
-    agg = rows.groupBy("node_id").agg(F.sum("out_links").alias("out_links"), F.sum("in_link").alias("in_links"))
-    return agg.where(F.col("out_links") == 0).select("node_id", "in_links")
+    return node_degrees(adjacency).where(F.col("out_links") == 0).select("node_id", "in_links")
 
 
 def graph_summary(parsed_lines: DataFrame) -> DataFrame:
@@ -124,8 +137,7 @@ def graph_summary(parsed_lines: DataFrame) -> DataFrame:
     adjacency = parsed_lines.where(F.col("status") == "valid").select("src", "neighbors")
     none_long = F.lit(None).cast("bigint")
     lines = parsed_lines.select(
-        F.lit("line").alias("kind"), "status", none_long.alias("n_links"),
-        F.lit(None).cast("boolean").alias("flag"),
+        F.lit("line").alias("kind"), "status", none_long.alias("n_links"), F.lit(None).cast("boolean").alias("flag")
     )
     pairs = edge_multiset(adjacency).select(
         F.lit("pair").alias("kind"), F.lit(None).cast("string").alias("status"), "n_links",
@@ -136,14 +148,13 @@ def graph_summary(parsed_lines: DataFrame) -> DataFrame:
         F.col("has_out_links").alias("flag"),
     )
     kind = F.col("kind")
-    zero = F.lit(0).cast("bigint")
     return lines.unionByName(pairs).unionByName(nodes).agg(
         F.count_if(kind == "line").alias("n_lines"),
         F.count_if((kind == "line") & (F.col("status") == "blank")).alias("n_empty"),
         F.count_if((kind == "line") & (F.col("status") == "invalid")).alias("n_invalid"),
-        F.coalesce(F.sum(F.when(kind == "pair", F.col("n_links"))), zero).alias("n_edges"),
+        F.coalesce(F.sum(F.when(kind == "pair", F.col("n_links"))), _zero()).alias("n_edges"),
         F.count_if(kind == "pair").alias("n_distinct_edges"),
-        F.coalesce(F.sum(F.when((kind == "pair") & F.col("flag"), F.col("n_links"))), zero).alias("n_self_links"),
+        F.coalesce(F.sum(F.when((kind == "pair") & F.col("flag"), F.col("n_links"))), _zero()).alias("n_self_links"),
         F.count_if(kind == "node").alias("n_nodes"),
         F.count_if((kind == "node") & F.col("flag")).alias("n_with_out_links"),
     )

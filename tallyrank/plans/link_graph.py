@@ -42,10 +42,13 @@ def load_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Parse every line once; write the adjacency and the quarantine in one pass; read back the adjacency."""
     out = output_dir or scratch_path(spark, "adjacency_load")
     parsed = parsed_lines(spark, data_dir).where(F.col("status") != "blank")
+    valid = F.col("status") == VALID
     parsed.select(
-        "line_id", "src", "neighbors",
-        F.when(F.col("status") != VALID, F.col("shard")).alias("shard"),
-        F.when(F.col("status") != VALID, F.col("line")).alias("line"),
+        "line_id",
+        F.when(valid, F.col("src")).alias("src"),
+        F.when(valid, F.col("neighbors")).alias("neighbors"),
+        F.when(~valid, F.col("shard")).alias("shard"),
+        F.when(~valid, F.col("line")).alias("line"),
         "status",
     ).write.mode("errorifexists").partitionBy("status").parquet(out)
     return spark.read.parquet(out).where(F.col("status") == VALID).select("line_id", "src", "neighbors")

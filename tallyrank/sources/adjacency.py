@@ -23,14 +23,17 @@ INVALID = "invalid"
 def parse_adjacency(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` (valid, blank, invalid), ``src`` and ``neighbors`` to each line.
 
-    A narrow projection: no shuffle, and one pass over each line.
+    ``src`` and ``neighbors`` are meaningful only where ``status`` is valid.
+    A narrow projection: no shuffle. The status is decided by regular
+    expressions on the line, so a filter on it (which Spark pushes below the
+    projection) stays cheap, and the line is split and cast only once, after
+    the filter.
     """
     is_blank, is_valid, ids = adjacency_validity(F.col(line_col))
     status = F.when(is_blank, F.lit(BLANK)).when(is_valid, F.lit(VALID)).otherwise(F.lit(INVALID))
-    parsed = lines.withColumn("_ids", F.when(is_valid, ids)).withColumn("status", status)
-    return parsed.withColumn("src", F.col("_ids")[0]).withColumn(
-        "neighbors", F.when(F.col("_ids").isNotNull(), F.slice("_ids", 2, F.size("_ids")))
-    ).drop("_ids")
+    return lines.withColumn("status", status).withColumn("src", ids[0]).withColumn(
+        "neighbors", F.slice(ids, 2, F.size(ids))
+    )
 
 
 def valid_adjacency(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ("line_id",)) -> DataFrame:
