@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.graph import edge_multiset, node_ids
+from tallyrank.operators.graph import line_pairs
 from tallyrank.operators.linalg import densify
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salted_join
 from tallyrank.session import cut_lineage
@@ -70,10 +70,16 @@ def prepare_graph(
     ``dedupe=False`` counts a repeated link each time (weight = occurrences);
     ``dedupe=True`` counts it once. ``nodes`` defaults to every id seen.
     """
-    pairs = edge_multiset(adjacency)
-    weight = F.lit(1.0) if dedupe else F.col("n_links").cast("double")
-    weighted = pairs.select("src", "dst", weight.alias("w"))
-    node_set = cut_lineage(node_ids(adjacency) if nodes is None else nodes.select("node_id"))
+    # Parse and aggregate the lines once; edges and nodes both come from this table.
+    pairs = cut_lineage(line_pairs(adjacency))
+    links = pairs.where(F.col("dst").isNotNull())
+    weight = F.lit(1.0) if dedupe else F.col("n").cast("double")
+    weighted = links.select("src", "dst", weight.alias("w"))
+    if nodes is None:
+        ends = pairs.select(F.col("src").alias("node_id")).unionByName(links.select(F.col("dst").alias("node_id")))
+        node_set = cut_lineage(ends.distinct())
+    else:
+        node_set = cut_lineage(nodes.select("node_id"))
     n_nodes = node_set.count()
     if strategy == "auto":
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
@@ -141,9 +147,11 @@ class RoundResult:
     score: float
 
 
-def _winner(graph: RankingGraph, vec: DataFrame, n_rows: int) -> tuple[int | None, float]:
-    """Highest-scoring node of a sparse vector; scores within ``TIE_TOLERANCE`` tie, lowest id wins."""
-    best = vec.agg(F.max("v").alias("m")).first()["m"]
+def _winner(graph: RankingGraph, vec: DataFrame, n_rows: int, best: float | None) -> tuple[int | None, float]:
+    """Highest-scoring node of a sparse vector; scores within ``TIE_TOLERANCE`` tie, lowest id wins.
+
+    ``best`` is the largest value of ``vec`` (None when it is empty).
+    """
     if best is None or (best <= 0.0 and n_rows < graph.n_nodes):
         # Nodes without a row score 0 and may be (among) the best.
         vec = densify(graph.nodes, vec)
@@ -162,25 +170,32 @@ def power_iteration(
     norm: str = "l2",
     track_winners: bool = False,
 ) -> list[RoundResult]:
-    """Run ``rounds`` rounds; returns one result per round (winners when ``track_winners``)."""
+    """Run ``rounds`` rounds; returns one result per round (winners when ``track_winners``).
+
+    Per round: one job computes and checkpoints the product, one aggregation
+    gives the norm, row count and largest value, and (for winners) one more
+    finds the lowest id within the tie tolerance of the best.
+    """
     if norm not in ("l2", "sumsq"):
         raise ValueError(f"unknown norm {norm!r}")
     vec = uniform_start(graph) if start is None else start.select("node_id", "v")
     results: list[RoundResult] = []
     for k in range(1, rounds + 1):
         y = cut_lineage(multiply(graph, vec))
-        stats = y.agg(F.sum(F.col("y") * F.col("y")).alias("ss"), F.count(F.lit(1)).alias("n")).first()
+        stats = y.agg(
+            F.sum(F.col("y") * F.col("y")).alias("ss"), F.count(F.lit(1)).alias("n"), F.max("y").alias("m")
+        ).first()
         sum_sq = stats["ss"] or 0.0
         divisor = math.sqrt(sum_sq) if norm == "l2" else sum_sq
         if divisor == 0.0:
             vec = y.select("node_id", F.lit(0.0).alias("v")).limit(0)
-            n_rows = 0
+            n_rows, best = 0, None
         else:
             vec = y.select("node_id", (F.col("y") / F.lit(divisor)).alias("v"))
-            n_rows = stats["n"]
+            n_rows, best = stats["n"], stats["m"] / divisor
         winner, score = (None, 0.0)
         if track_winners:
-            winner, score = _winner(graph, vec, n_rows)
+            winner, score = _winner(graph, vec, n_rows, best)
         results.append(RoundResult(k, vec, winner, score))
     return results
 
