@@ -16,7 +16,8 @@ from tallyrank.functions.sketches import N_BUCKETS
 from tallyrank.session import scratch_path
 from tallyrank.streaming.distinct import SeenValues
 from tallyrank.streaming.running import RunningStatsSink, published_rows, with_estimates
-from tallyrank.streaming.source import read_integer_stream
+from tallyrank.functions.parsing import parse_int64
+from tallyrank.streaming.source import read_integer_stream, read_integer_text_stream
 from tallyrank.streaming.windows import MinuteWindowSink, window_results
 
 STREAM_TABLE_GLOB = "int_stream.parquet"
@@ -52,6 +53,26 @@ def running_stats_job(
     return with_estimates(published_rows(spark, f"{root}/output"))
 
 
+def text_stream_stats_job(
+    spark: SparkSession, folder: str, root: str | None = None, max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Per-batch and running statistics of a stream of integer text files.
+
+    Each micro-batch is one logical batch, numbered by its epoch id. Lines
+    that are not integers are skipped, as in the file load.
+    """
+    root = root or scratch_path(spark, "int_text_stream")
+    sink = RunningStatsSink(
+        f"{root}/state",
+        f"{root}/output",
+        prepare=lambda batch, epoch_id: batch.select(
+            F.lit(epoch_id).cast("bigint").alias("batch_id"), parse_int64("line").alias("value")
+        ).where(F.col("value").isNotNull()),
+    )
+    _run(read_integer_text_stream(spark, folder, max_files_per_trigger), sink, root)
+    return with_estimates(published_rows(spark, f"{root}/output"))
+
+
 def _first_copies(batch: DataFrame, epoch_id: int) -> DataFrame:
     """Records first seen in this epoch, as ``(batch_id, value)`` of their earliest copy."""
     return batch.where(F.col("first_seen") == F.col("last_seen")).select("first.batch_id", "first.value")

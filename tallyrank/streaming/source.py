@@ -23,3 +23,15 @@ def read_integer_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_integer_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming DataFrame of text files holding one integer per line, as ``(line)`` rows.
+
+    Such a stream carries no batch id: each micro-batch is one logical batch
+    (see ``tallyrank.plans.integer_stream.text_stream_stats_job``).
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).withColumnRenamed("value", "line")

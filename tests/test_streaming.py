@@ -101,3 +101,19 @@ def test_minute_windows_with_watermark(spark, scratch):
     add_file(spark, source, batch1)
     result = {r["window_start"]: (r["n_rows"], r["max_value"]) for r in minute_window_job(spark, source, root=f"{scratch}/job", file_glob=None).collect()}
     assert result == {at(30): (1, 5), at(31): (2, 6), at(21): (1, 7)}
+
+
+def test_text_file_stream(spark, scratch):
+    from tallyrank.plans.integer_stream import text_stream_stats_job
+
+    source = f"{scratch}/text"
+    import os
+
+    os.makedirs(source)
+    for i, lines in enumerate([["1", "2", " 9\r"], ["3", "x", "3"]]):
+        with open(f"{source}/part-{i}.txt", "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        os.utime(f"{source}/part-{i}.txt", (1_000_000 + i, 1_000_000 + i))
+    result = by_batch(text_stream_stats_job(spark, source, root=f"{scratch}/job"))
+    assert [result[b]["batch_max"] for b in range(2)] == [9, 3]
+    assert result[1]["running_mean"] == pytest.approx(18 / 5)
