@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators.graph import line_pairs
 from tallyrank.operators.linalg import densify
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salted_join
-from tallyrank.session import cut_lineage
+from tallyrank.session import cut_lineage, parallelism
 
 # Scores within this relative distance of the best count as tied (lowest id wins).
 TIE_TOLERANCE = 1e-9
@@ -76,15 +76,16 @@ def prepare_graph(
     weight = F.lit(1.0) if dedupe else F.col("n").cast("double")
     weighted = links.select("src", "dst", weight.alias("w"))
     if nodes is None:
-        ends = pairs.select(F.col("src").alias("node_id")).unionByName(links.select(F.col("dst").alias("node_id")))
-        node_set = cut_lineage(ends.distinct())
+        ends = pairs.select(F.explode(F.array("src", "dst")).alias("node_id"))
+        node_set = cut_lineage(ends.where(F.col("node_id").isNotNull()).distinct())
     else:
         node_set = cut_lineage(nodes.select("node_id"))
     n_nodes = node_set.count()
     if strategy == "auto":
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":
-        return RankingGraph(cut_lineage(weighted.repartition("src")), node_set, n_nodes, strategy)
+        spread = weighted.repartition(parallelism(adjacency.sparkSession), "src")
+        return RankingGraph(cut_lineage(spread), node_set, n_nodes, strategy)
     if strategy != "shuffle":
         raise ValueError(f"unknown strategy {strategy!r}")
     edges = cut_lineage(weighted)
@@ -117,7 +118,8 @@ def prepare_graph_from_edges(
     if strategy == "auto":
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":
-        return RankingGraph(cut_lineage(weighted.repartition("src")), node_set, n_nodes, strategy)
+        spread = weighted.repartition(parallelism(edges.sparkSession), "src")
+        return RankingGraph(cut_lineage(spread), node_set, n_nodes, strategy)
     edges_cp = cut_lineage(weighted)
     hot = cut_lineage(hot_keys(edges_cp, "dst", hot_min_rows))
     return RankingGraph(edges_cp, node_set, n_nodes, "shuffle", hot, n_salts)

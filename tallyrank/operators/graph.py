@@ -52,26 +52,32 @@ def edge_multiset(adjacency: DataFrame) -> DataFrame:
 
 
 def _node_rows(adjacency: DataFrame) -> DataFrame:
-    """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` partial rows."""
+    """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` partial rows.
+
+    Each pair row yields one row for its source and one for its destination
+    (none for the line marker), in a single pass over the pair table.
+    """
     pairs = line_pairs(adjacency)
     is_edge = F.col("dst").isNotNull()
-    from_src = pairs.select(
+    one, zero = F.lit(1).cast("bigint"), _zero()
+    source_side = F.struct(
         F.col("src").alias("node_id"),
         F.lit(True).alias("has_line"),
-        F.when(is_edge, F.col("n")).otherwise(_zero()).alias("out_links"),
-        F.when(is_edge, F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("distinct_out"),
-        _zero().alias("in_links"),
-        _zero().alias("distinct_in"),
+        F.when(is_edge, F.col("n")).otherwise(zero).alias("out_links"),
+        F.when(is_edge, one).otherwise(zero).alias("distinct_out"),
+        zero.alias("in_links"),
+        zero.alias("distinct_in"),
     )
-    into_dst = pairs.where(is_edge).select(
+    dest_side = F.struct(
         F.col("dst").alias("node_id"),
         F.lit(False).alias("has_line"),
-        _zero().alias("out_links"),
-        _zero().alias("distinct_out"),
+        zero.alias("out_links"),
+        zero.alias("distinct_out"),
         F.col("n").alias("in_links"),
-        F.lit(1).cast("bigint").alias("distinct_in"),
+        one.alias("distinct_in"),
     )
-    return from_src.unionByName(into_dst)
+    ends = pairs.select(F.explode(F.array(source_side, dest_side)).alias("e")).select("e.*")
+    return ends.where(F.col("node_id").isNotNull())
 
 
 def node_degrees(adjacency: DataFrame) -> DataFrame:
@@ -97,10 +103,8 @@ def graph_nodes(adjacency: DataFrame) -> DataFrame:
 def node_ids(adjacency: DataFrame) -> DataFrame:
     """``(node_id)``: the node set N, every id seen as a source or destination."""
     pairs = line_pairs(adjacency)
-    ends = pairs.select(F.col("src").alias("node_id")).unionByName(
-        pairs.where(F.col("dst").isNotNull()).select(F.col("dst").alias("node_id"))
-    )
-    return ends.distinct()
+    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node_id"))
+    return ends.where(F.col("node_id").isNotNull()).distinct()
 
 
 def node_count(adjacency: DataFrame) -> DataFrame:

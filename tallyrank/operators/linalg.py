@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salted_join
+from tallyrank.session import parallelism
 
 
 def distinct_cells(pairs: DataFrame) -> DataFrame:
@@ -90,19 +91,42 @@ def matmul(cells: DataFrame, matrix: DataFrame, strategy: str = "auto") -> DataF
     )
 
 
-def two_hop_paths(cells: DataFrame, strategy: str = "salted", hot_min_rows: int = 10_000) -> DataFrame:
+# Largest number of cells for which ``two_hop_paths`` broadcasts the second factor.
+DEFAULT_BROADCAST_CELLS = 2_000_000
+
+
+def two_hop_paths(
+    cells: DataFrame,
+    strategy: str = "auto",
+    hot_min_rows: int = 10_000,
+    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
+) -> DataFrame:
     """``(src, dst, n_paths)``: ``A·A`` for a 0/1 matrix, the number of middle nodes ``j``.
 
-    The self-join on the middle node is where a hub multiplies work, so by
-    default hot middle nodes are salted over several tasks.
+    Strategies:
+      * ``broadcast`` (chosen by ``auto`` when a count shows at most
+        ``broadcast_cells`` cells): the first factor is partitioned by ``src``
+        and the second is broadcast, so each task joins locally and its output
+        is already partitioned for the ``(src, dst)`` aggregation – the paths,
+        usually far more numerous than the cells, are never shuffled;
+      * ``salted``: a shuffle join on the middle node in which hub middle
+        nodes are spread over several tasks, then a shuffled aggregation;
+      * ``plain``: the same without salting.
     """
     first = cells.select(F.col("src").alias("i"), F.col("dst").alias("j"))
     second = cells.select(F.col("src").alias("node_id"), F.col("dst").alias("l"))
-    if strategy == "salted":
+    if strategy == "auto":
+        strategy = "broadcast" if cells.count() <= broadcast_cells else "salted"
+    if strategy == "broadcast":
+        spread = first.repartition(parallelism(cells.sparkSession), "i")
+        joined = spread.join(F.broadcast(second), F.col("j") == F.col("node_id"), "inner")
+    elif strategy == "salted":
         hot = hot_keys(first, "j", hot_min_rows)
         joined = salted_join(first, "j", "i", second, "node_id", hot)
-    else:
+    elif strategy == "plain":
         joined = first.join(second, first["j"] == second["node_id"], "inner")
+    else:
+        raise ValueError(f"unknown strategy {strategy!r}")
     return joined.groupBy(F.col("i").alias("src"), F.col("l").alias("dst")).agg(F.count(F.lit(1)).alias("n_paths"))
 
 

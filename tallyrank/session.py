@@ -67,3 +67,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Partition count for repartitions whose downstream work exceeds their input.
+
+    A repartition by columns alone may be coalesced by adaptive execution to a
+    few partitions when its input is small, even when a join after it
+    multiplies the rows; an explicit count is kept as is.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
