@@ -170,9 +170,12 @@ def power_iteration(
     rounds: int,
     start: DataFrame | None = None,
     norm: str = "l2",
-    track_winners: bool = False,
+    track_winners: bool | str = False,
 ) -> list[RoundResult]:
-    """Run ``rounds`` rounds; returns one result per round (winners when ``track_winners``).
+    """Run ``rounds`` rounds; returns one result per round.
+
+    ``track_winners``: ``True`` finds the winner of every round, ``"last"``
+    only that of the final round, ``False`` none.
 
     Per round: one job computes and checkpoints the product, one aggregation
     gives the norm, row count and largest value, and (for winners) one more
@@ -196,7 +199,7 @@ def power_iteration(
             vec = y.select("node_id", (F.col("y") / F.lit(divisor)).alias("v"))
             n_rows, best = stats["n"], stats["m"] / divisor
         winner, score = (None, 0.0)
-        if track_winners:
+        if track_winners is True or (track_winners == "last" and k == rounds):
             winner, score = _winner(graph, vec, n_rows, best)
         results.append(RoundResult(k, vec, winner, score))
     return results
@@ -225,6 +228,15 @@ def winners_by_round(
     return spark.createDataFrame(rows, "round int, node_id bigint, score double")
 
 
+def most_important_node(
+    graph: RankingGraph, rounds: int = 6, start: DataFrame | None = None, norm: str = "l2"
+) -> DataFrame:
+    """``(node_id, score)``: the winner after ``rounds`` rounds (one row)."""
+    last = power_iteration(graph, rounds, start, norm, track_winners="last")[-1]
+    spark = graph.nodes.sparkSession
+    return spark.createDataFrame([(last.winner, float(last.score))], "node_id bigint, score double")
+
+
 def top_k(graph: RankingGraph, vec: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, node_id, score)`` for the ``k`` best nodes.
 

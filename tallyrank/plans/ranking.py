@@ -49,9 +49,7 @@ def eigenvector_centrality(spark: SparkSession, data_dir: str, output_dir: str |
 def most_important_node_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = _graph(spark, data_dir)
     start = vector(entries(spark, data_dir), "start")
-    return centrality.winners_by_round(graph, ROUNDS, start=start).where(F.col("round") == ROUNDS).select(
-        "node_id", "score"
-    )
+    return centrality.most_important_node(graph, ROUNDS, start=start)
 
 
 def eigenvector_centrality_sumsq(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +65,13 @@ def top_node_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def most_important_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_node_by_iteration(spark, data_dir).where(F.col("round") == ROUNDS).select("node_id", "score")
+    return centrality.most_important_node(_graph(spark, data_dir), ROUNDS)
 
 
 def label_top_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    winners = top_node_by_iteration(spark, data_dir).where(F.col("round") == ROUNDS)
-    ids = [r["node_id"] for r in winners.collect()]  # one row
-    return with_titles(spark, data_dir, winners.select("node_id", "score"), ids).select("node_id", "score", "title")
+    winner = most_important_node(spark, data_dir)
+    ids = [r["node_id"] for r in winner.collect()]  # one row
+    return with_titles(spark, data_dir, winner, ids).select("node_id", "score", "title")
 
 
 def centrality_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
