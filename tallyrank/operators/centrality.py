@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.graph import line_pairs
 from tallyrank.operators.linalg import densify
-from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salted_join
-from tallyrank.session import cut_lineage, parallelism
+from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salt_keyed_side, salt_large_side
+from tallyrank.session import cut_lineage, keep_partitioned, parallelism
 
 # Scores within this relative distance of the best count as tied (lowest id wins).
 TIE_TOLERANCE = 1e-9
@@ -48,12 +48,13 @@ DEFAULT_BROADCAST_LIMIT = 2_000_000
 class RankingGraph:
     """Edges and nodes prepared once and reused by every round."""
 
-    edges: DataFrame  # (src, dst, w), checkpointed
+    edges: DataFrame  # (src, dst, w), persisted with its partitioning
     nodes: DataFrame  # (node_id), checkpointed
     n_nodes: int
     strategy: str  # "broadcast" or "shuffle"
     hot: DataFrame | None = None  # hot destination keys for the shuffle strategy
     n_salts: int = DEFAULT_SALTS
+    n_partitions: int = 0  # partitions of the edges (shuffle strategy)
 
 
 def prepare_graph(
@@ -85,12 +86,10 @@ def prepare_graph(
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":
         spread = weighted.repartition(parallelism(adjacency.sparkSession), "src")
-        return RankingGraph(cut_lineage(spread), node_set, n_nodes, strategy)
+        return RankingGraph(keep_partitioned(spread), node_set, n_nodes, strategy)
     if strategy != "shuffle":
         raise ValueError(f"unknown strategy {strategy!r}")
-    edges = cut_lineage(weighted)
-    hot = cut_lineage(hot_keys(edges, "dst", hot_min_rows))
-    return RankingGraph(edges, node_set, n_nodes, strategy, hot, n_salts)
+    return _shuffle_graph(weighted, node_set, n_nodes, hot_min_rows, n_salts)
 
 
 def prepare_graph_from_edges(
@@ -119,10 +118,22 @@ def prepare_graph_from_edges(
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":
         spread = weighted.repartition(parallelism(edges.sparkSession), "src")
-        return RankingGraph(cut_lineage(spread), node_set, n_nodes, strategy)
-    edges_cp = cut_lineage(weighted)
-    hot = cut_lineage(hot_keys(edges_cp, "dst", hot_min_rows))
-    return RankingGraph(edges_cp, node_set, n_nodes, "shuffle", hot, n_salts)
+        return RankingGraph(keep_partitioned(spread), node_set, n_nodes, strategy)
+    if strategy != "shuffle":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return _shuffle_graph(weighted, node_set, n_nodes, hot_min_rows, n_salts)
+
+
+def _shuffle_graph(weighted: DataFrame, node_set: DataFrame, n_nodes: int, hot_min_rows: int, n_salts: int) -> RankingGraph:
+    """Edges tagged with a salt for hub destinations and partitioned by ``(dst, _salt)`` once.
+
+    Each round then shuffles only the score vector to meet the edges.
+    """
+    hot = cut_lineage(hot_keys(weighted, "dst", hot_min_rows))
+    salted = salt_large_side(weighted, "dst", "src", hot, n_salts)
+    partitions = parallelism(weighted.sparkSession)
+    placed = keep_partitioned(salted.repartition(partitions, "dst", "_salt"))
+    return RankingGraph(placed, node_set, n_nodes, "shuffle", hot, n_salts, partitions)
 
 
 def uniform_start(graph: RankingGraph) -> DataFrame:
@@ -137,7 +148,11 @@ def multiply(graph: RankingGraph, vec: DataFrame) -> DataFrame:
     if graph.strategy == "broadcast":
         joined = graph.edges.join(F.broadcast(vec), graph.edges["dst"] == vec["node_id"], "inner")
     else:
-        joined = salted_join(graph.edges, "dst", "src", vec, "node_id", graph.hot, graph.n_salts)
+        keyed = salt_keyed_side(vec, "node_id", graph.hot, graph.n_salts)
+        keyed = keyed.repartition(graph.n_partitions, "node_id", "_salt")
+        joined = graph.edges.join(
+            keyed, (graph.edges["dst"] == keyed["node_id"]) & (graph.edges["_salt"] == keyed["_salt"]), "inner"
+        )
     return joined.groupBy(F.col("src").alias("node_id")).agg(F.sum(F.col("w") * F.col("v")).alias("y"))
 
 

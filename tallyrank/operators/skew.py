@@ -68,3 +68,19 @@ def salted_join(
         small, (F.col(large_key) == F.col(right_key)) & (big["_salt"] == small["_salt"]), how
     )
     return joined.drop(big["_salt"]).drop(small["_salt"]).drop(*(["_join_key"] if keyed_key == large_key else []))
+
+
+def salt_large_side(large: DataFrame, key: str, salt_source: str, hot: DataFrame, n_salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Add ``_salt`` to the large side: a hash of ``salt_source`` for hot keys, else 0."""
+    hot_tag = F.broadcast(hot.select(F.col("key").alias("_hot_key"), F.lit(True).alias("_is_hot")))
+    tagged = large.join(hot_tag, F.col(key) == F.col("_hot_key"), "left")
+    salt = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(n_salts))).otherwise(F.lit(0))
+    return tagged.withColumn("_salt", salt.cast("int")).drop("_hot_key", "_is_hot")
+
+
+def salt_keyed_side(keyed: DataFrame, key: str, hot: DataFrame, n_salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Add ``_salt`` to the keyed side: one copy per salt for hot keys, salt 0 otherwise."""
+    hot_tag = F.broadcast(hot.select(F.col("key").alias("_hot_key"), F.lit(True).alias("_is_hot")))
+    tagged = keyed.join(hot_tag, F.col(key) == F.col("_hot_key"), "left")
+    salts = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(F.lit(0)))
+    return tagged.withColumn("_salt", F.explode(salts)).drop("_hot_key", "_is_hot")

@@ -78,3 +78,18 @@ def parallelism(spark: SparkSession) -> int:
     """
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
+def keep_partitioned(df):
+    """Persist ``df`` (memory, then disk) and materialise it, keeping its partitioning.
+
+    For tables with a short, fixed lineage that later stages reuse many times
+    (the edges of a ranking): Spark plans joins and aggregations on the
+    partitioning key without a new shuffle, and recomputes lost blocks from the
+    input if an executor dies. Iterative results use ``cut_lineage`` instead.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df.count()
+    return df
