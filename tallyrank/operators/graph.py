@@ -132,33 +132,65 @@ def dangling_nodes(adjacency: DataFrame) -> DataFrame:
 
 
 def graph_summary(parsed_lines: DataFrame) -> DataFrame:
-    """Sizes and defects of the graph in one row.
-
-    ``parsed_lines`` is the output of ``tallyrank.sources.parse_adjacency``
-    (every line with its ``status``). Lines, distinct pairs and nodes are
-    tagged and unioned, then one global aggregation counts them all.
+    """Sizes and defects of the graph in one row, from a single scan of the lines.
+
+    ``parsed_lines`` is the output of ``tallyrank.sources.parse_adjacency``.
+    1. Every line becomes ``(status, src, dst, n)`` counts: one marker row per
+       line (``dst`` null) and one row per neighbour of a valid line.
+    2. Each such row yields a ``totals`` item (all totals fall in one group,
+       which partial aggregation reduces to one row per task) and, for valid
+       lines, a ``node`` item for its source and its destination.
+    3. One keyed aggregation merges the items; a global one assembles the row.
     """
-    adjacency = parsed_lines.where(F.col("status") == "valid").select("src", "neighbors")
-    none_long = F.lit(None).cast("bigint")
-    lines = parsed_lines.select(
-        F.lit("line").alias("kind"), "status", none_long.alias("n_links"), F.lit(None).cast("boolean").alias("flag")
+    valid = F.col("status") == "valid"
+    marked = F.when(valid, F.concat(F.col("neighbors"), F.array(F.lit(None).cast("bigint")))).otherwise(
+        F.array(F.lit(None).cast("bigint"))
+    )
+    counts = (
+        parsed_lines.select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
+        .groupBy("status", "src", "dst")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    pairs = edge_multiset(adjacency).select(
-        F.lit("pair").alias("kind"), F.lit(None).cast("string").alias("status"), "n_links",
-        (F.col("src") == F.col("dst")).alias("flag"),
+    is_edge = F.col("dst").isNotNull()
+    zero, one = _zero(), F.lit(1).cast("bigint")
+    null_long = F.lit(None).cast("bigint")
+
+    def item(kind, key, lines, empty, invalid, edges, distinct, self_links, out):
+        return F.struct(
+            F.lit(kind).alias("kind"), key.alias("key"), lines.alias("lines"), empty.alias("empty"),
+            invalid.alias("invalid"), edges.alias("edges"), distinct.alias("distinct"),
+            self_links.alias("self_links"), out.alias("out"),
+        )
+
+    def on_line(status):
+        return F.when(~is_edge & (F.col("status") == status), F.col("n")).otherwise(zero)
+
+    totals = item(
+        "totals", null_long,
+        F.when(~is_edge, F.col("n")).otherwise(zero), on_line("blank"), on_line("invalid"),
+        F.when(is_edge, F.col("n")).otherwise(zero), F.when(is_edge, one).otherwise(zero),
+        F.when(is_edge & (F.col("src") == F.col("dst")), F.col("n")).otherwise(zero), F.lit(False),
     )
-    nodes = graph_nodes(adjacency).select(
-        F.lit("node").alias("kind"), F.lit(None).cast("string").alias("status"), none_long.alias("n_links"),
-        F.col("has_out_links").alias("flag"),
+    source_node = item("node", F.when(valid, F.col("src")), zero, zero, zero, zero, zero, zero, is_edge)
+    dest_node = item("node", F.when(valid & is_edge, F.col("dst")), zero, zero, zero, zero, zero, zero, F.lit(False))
+    items = counts.select(F.explode(F.array(totals, source_node, dest_node)).alias("i")).select("i.*")
+    items = items.where((F.col("kind") == "totals") | F.col("key").isNotNull())
+    merged = items.groupBy("kind", "key").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "empty", "invalid", "edges", "distinct", "self_links")],
+        F.bool_or("out").alias("out"),
     )
-    kind = F.col("kind")
-    return lines.unionByName(pairs).unionByName(nodes).agg(
-        F.count_if(kind == "line").alias("n_lines"),
-        F.count_if((kind == "line") & (F.col("status") == "blank")).alias("n_empty"),
-        F.count_if((kind == "line") & (F.col("status") == "invalid")).alias("n_invalid"),
-        F.coalesce(F.sum(F.when(kind == "pair", F.col("n_links"))), _zero()).alias("n_edges"),
-        F.count_if(kind == "pair").alias("n_distinct_edges"),
-        F.coalesce(F.sum(F.when((kind == "pair") & F.col("flag"), F.col("n_links"))), _zero()).alias("n_self_links"),
-        F.count_if(kind == "node").alias("n_nodes"),
-        F.count_if((kind == "node") & F.col("flag")).alias("n_with_out_links"),
+    is_node = F.col("kind") == "node"
+
+    def total(c):
+        return F.coalesce(F.sum(F.when(~is_node, F.col(c))), zero)
+
+    return merged.agg(
+        total("lines").alias("n_lines"),
+        total("empty").alias("n_empty"),
+        total("invalid").alias("n_invalid"),
+        total("edges").alias("n_edges"),
+        total("distinct").alias("n_distinct_edges"),
+        total("self_links").alias("n_self_links"),
+        F.count_if(is_node).alias("n_nodes"),
+        F.count_if(is_node & F.col("out")).alias("n_with_out_links"),
     )

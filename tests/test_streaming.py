@@ -74,7 +74,10 @@ def test_all_negative_and_null_batches(spark, scratch):
 
 def test_dedup_counts_each_record_once(spark, scratch):
     source = f"{scratch}/source"
-    at = lambda s: T0 + dt.timedelta(seconds=s)
+
+    def at(s):
+        return T0 + dt.timedelta(seconds=s)
+
     data = [
         (1, "a", at(1), at(1), 0, 10),
         (2, "a", at(2), at(2), 0, 20),
@@ -93,7 +96,10 @@ def test_dedup_counts_each_record_once(spark, scratch):
 
 def test_minute_windows_with_watermark(spark, scratch):
     source = f"{scratch}/source"
-    at = lambda m, s=0: T0 + dt.timedelta(minutes=m, seconds=s)
+
+    def at(m, s=0):
+        return T0 + dt.timedelta(minutes=m, seconds=s)
+
     batch0 = [(1, "a", at(30), at(30), 0, 5), (2, "a", at(31), at(31), 0, 6)]
     # Watermark before batch 1: 08:31 - 10 min = 08:21. A row of minute 08:20 ends at 08:21: dropped.
     batch1 = [(3, "a", at(20, 30), at(32), 1, 99), (4, "a", at(21, 10), at(32), 1, 7), (5, "a", at(31, 5), at(32), 1, None)]
