@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators import graph, linalg
-from tallyrank.session import cut_lineage, scratch_path
+from tallyrank.session import cut_lineage, output_target, scratch_path
 from tallyrank.sources.adjacency import VALID, parse_adjacency
 from tallyrank.sources.sinks import write_cells, write_key_values
 from tallyrank.sources.tables import read_table
@@ -135,10 +135,14 @@ def sum_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matvec_sparse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``A · size`` without zero rows; cells written as ``i,0<TAB>value`` (folder replaced)."""
+    """``A · size`` without zero rows; cells written as ``i,0<TAB>value``.
+
+    The job's own output folder is replaced on a rerun; a caller's folder must not exist yet.
+    """
     x = vector(entries(spark, data_dir), "size")
     product = cut_lineage(linalg.matvec(cells(spark, data_dir), x, drop_zeros=True))
-    write_cells(product, output_dir or scratch_path(spark, "matvec_sparse"), mode="overwrite")
+    path, mode = output_target(spark, output_dir, "matvec_sparse")
+    write_cells(product, path, mode=mode)
     return product
 
 
@@ -146,7 +150,8 @@ def matvec_dense(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """``A · delta`` with a row for every source and every vector index; written as ``id<TAB>value``."""
     x = vector(entries(spark, data_dir), "delta")
     product = cut_lineage(linalg.matvec(cells(spark, data_dir), x, dense=True))
-    write_key_values(product, output_dir or scratch_path(spark, "matvec_dense"), "row_id", "value", mode="overwrite")
+    path, mode = output_target(spark, output_dir, "matvec_dense")
+    write_key_values(product, path, "row_id", "value", mode=mode)
     return product
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import centrality
 from tallyrank.plans.link_graph import adjacency, entries, load_adjacency
-from tallyrank.session import scratch_path
+from tallyrank.session import output_target, scratch_path
 from tallyrank.sources.sinks import write_key_values, write_lines
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.vectors import vector
@@ -41,8 +41,8 @@ def eigenvector_centrality(spark: SparkSession, data_dir: str, output_dir: str |
     graph = _graph(spark, data_dir)
     start = vector(entries(spark, data_dir), "start")
     result = centrality.eigenvector_centrality(graph, ROUNDS, start=start, norm="l2")
-    out = output_dir or scratch_path(spark, "centrality")
-    write_key_values(result, out, "node_id", "score", mode="overwrite")
+    out, mode = output_target(spark, output_dir, "centrality")
+    write_key_values(result, out, "node_id", "score", mode=mode)
     return spark.read.csv(out, sep="\t", schema="node_id bigint, score double")
 
 

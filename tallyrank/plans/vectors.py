@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators import linalg
 from tallyrank.plans.link_graph import entries
-from tallyrank.session import scratch_path
+from tallyrank.session import output_target
 from tallyrank.sources.vectors import latest_entries, vector
 
 
 def load_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the entries (later ``entry_id`` wins) into a vector table keyed by name and node."""
-    out = output_dir or scratch_path(spark, "vectors")
-    latest_entries(entries(spark, data_dir)).write.mode("overwrite").partitionBy("vector_name").parquet(out)
+    out, mode = output_target(spark, output_dir, "vectors")
+    latest_entries(entries(spark, data_dir)).write.mode(mode).partitionBy("vector_name").parquet(out)
     return spark.read.parquet(out).select("vector_name", "node_id", "v")
 
 

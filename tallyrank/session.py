@@ -93,3 +93,16 @@ def keep_partitioned(df):
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     df.count()
     return df
+
+
+def output_target(spark: SparkSession, output_dir: str | None, purpose: str) -> tuple[str, str]:
+    """``(path, save mode)`` for a job's text or table output.
+
+    Without ``output_dir`` the job writes to a new folder of its own under the
+    checkpoint root, replacing anything left there by an earlier attempt of
+    the same write. A caller's folder is never removed: writing into one that
+    exists fails, so replacing an old result is the caller's explicit step.
+    """
+    if output_dir is None:
+        return scratch_path(spark, purpose), "overwrite"
+    return output_dir, "errorifexists"
