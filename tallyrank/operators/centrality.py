@@ -36,12 +36,14 @@ from pyspark.sql import functions as F
 from tallyrank.operators.graph import line_pairs
 from tallyrank.operators.linalg import densify
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salt_keyed_side, salt_large_side
-from tallyrank.session import cut_lineage, keep_partitioned, parallelism
+from tallyrank.session import cut_lineage, int_setting, keep_partitioned, parallelism
 
 # Scores within this relative distance of the best count as tied (lowest id wins).
 TIE_TOLERANCE = 1e-9
-# Largest node count whose score vector is broadcast to every task.
+# Largest node count whose score vector is broadcast to every task
+# (session setting ``spark.tallyrank.ranking.broadcastNodes`` overrides it).
 DEFAULT_BROADCAST_LIMIT = 2_000_000
+BROADCAST_SETTING = "spark.tallyrank.ranking.broadcastNodes"
 
 
 @dataclass
@@ -62,7 +64,7 @@ def prepare_graph(
     dedupe: bool = False,
     nodes: DataFrame | None = None,
     strategy: str = "auto",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    broadcast_limit: int | None = None,
     hot_min_rows: int = 100_000,
     n_salts: int = DEFAULT_SALTS,
 ) -> RankingGraph:
@@ -82,6 +84,8 @@ def prepare_graph(
     else:
         node_set = cut_lineage(nodes.select("node_id"))
     n_nodes = node_set.count()
+    if broadcast_limit is None:
+        broadcast_limit = int_setting(node_set.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_LIMIT)
     if strategy == "auto":
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":
@@ -97,7 +101,7 @@ def prepare_graph_from_edges(
     nodes: DataFrame,
     dedupe: bool = False,
     strategy: str = "auto",
-    broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
+    broadcast_limit: int | None = None,
     hot_min_rows: int = 100_000,
     n_salts: int = DEFAULT_SALTS,
 ) -> RankingGraph:
@@ -114,6 +118,8 @@ def prepare_graph_from_edges(
     weighted = pairs.select("src", "dst", weight.alias("w"))
     node_set = cut_lineage(node_set)
     n_nodes = node_set.count()
+    if broadcast_limit is None:
+        broadcast_limit = int_setting(node_set.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_LIMIT)
     if strategy == "auto":
         strategy = "broadcast" if n_nodes <= broadcast_limit else "shuffle"
     if strategy == "broadcast":

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salted_join
-from tallyrank.session import parallelism
+from tallyrank.session import int_setting, parallelism
 
 
 def distinct_cells(pairs: DataFrame) -> DataFrame:
@@ -91,15 +91,17 @@ def matmul(cells: DataFrame, matrix: DataFrame, strategy: str = "auto") -> DataF
     )
 
 
-# Largest number of cells for which ``two_hop_paths`` broadcasts the second factor.
+# Largest number of cells for which ``two_hop_paths`` broadcasts the second factor
+# (session setting ``spark.tallyrank.twoHop.broadcastCells`` overrides it).
 DEFAULT_BROADCAST_CELLS = 2_000_000
+BROADCAST_CELLS_SETTING = "spark.tallyrank.twoHop.broadcastCells"
 
 
 def two_hop_paths(
     cells: DataFrame,
     strategy: str = "auto",
     hot_min_rows: int = 10_000,
-    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
+    broadcast_cells: int | None = None,
 ) -> DataFrame:
     """``(src, dst, n_paths)``: ``A·A`` for a 0/1 matrix, the number of middle nodes ``j``.
 
@@ -115,6 +117,8 @@ def two_hop_paths(
     """
     first = cells.select(F.col("src").alias("i"), F.col("dst").alias("j"))
     second = cells.select(F.col("src").alias("node_id"), F.col("dst").alias("l"))
+    if broadcast_cells is None:
+        broadcast_cells = int_setting(cells.sparkSession, BROADCAST_CELLS_SETTING, DEFAULT_BROADCAST_CELLS)
     if strategy == "auto":
         strategy = "broadcast" if cells.count() <= broadcast_cells else "salted"
     if strategy == "broadcast":

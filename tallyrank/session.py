@@ -106,3 +106,9 @@ def output_target(spark: SparkSession, output_dir: str | None, purpose: str) ->
     if output_dir is None:
         return scratch_path(spark, purpose), "overwrite"
     return output_dir, "errorifexists"
+
+
+def int_setting(spark: SparkSession, key: str, default: int) -> int:
+    """An integer session setting (``spark.conf``) with a default, e.g. a broadcast row limit."""
+    value = spark.conf.get(key, None)
+    return default if value in (None, "") else int(value)

@@ -173,3 +173,15 @@ def test_random_graphs_match_numpy(spark, seed):
         assert set(got) == set(ids)
         for v in ids:
             assert got[v] == pytest.approx(r_np[index[v]], abs=1e-12)
+
+
+def test_session_setting_switches_to_shuffle(spark):
+    adj = adjacency(spark, "0 1 2 / 1 2 / 2 0 1 3 / 3")
+    spark.conf.set("spark.tallyrank.ranking.broadcastNodes", "2")
+    try:
+        g = centrality.prepare_graph(adj)
+    finally:
+        spark.conf.unset("spark.tallyrank.ranking.broadcastNodes")
+    assert g.strategy == "shuffle"
+    assert centrality.prepare_graph(adj).strategy == "broadcast"
+    assert [r["node_id"] for r in centrality.winners_by_round(g, 3).orderBy("round").collect()] == [2, 0, 2]
