@@ -7,6 +7,7 @@ ASCII digits fitting a signed 64-bit integer; other lines are quarantined.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from tallyrank.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 
+log = logging.getLogger(__name__)
+
 
 def integer_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "int_lines").select(*LINE_COLUMNS)
@@ -59,7 +62,9 @@ def load_job(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     by_status = {r["status"]: r["count"] for r in counts}
     values = table.where(F.col("status") == VALID).select("line_id", "file_name", "line_no", "value")
     quarantine = table.where(F.col("status") == REJECTED).select("line_id", "file_name", "line_no", "line")
-    return LoadResult(values, quarantine, by_status.get(VALID, 0), by_status.get(REJECTED, 0), out)
+    result = LoadResult(values, quarantine, by_status.get(VALID, 0), by_status.get(REJECTED, 0), out)
+    log.info("integer load into %s: %d valid lines, %d rejected", out, result.n_valid, result.n_rejected)
+    return result
 
 
 def load_integer_files(spark: SparkSession, data_dir: str) -> DataFrame:
