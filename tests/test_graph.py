@@ -5,7 +5,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyrank.operators import centrality, graph, linalg
 from tallyrank.sources.adjacency import adjacency_quarantine, parse_adjacency, valid_adjacency
