@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.sketches import N_BUCKETS
 from tallyrank.session import scratch_path
 from tallyrank.streaming.distinct import SeenValues
+from tallyrank.streaming.grouped import GroupedRunningSink, grouped_rows
 from tallyrank.streaming.running import RunningStatsSink, published_rows, with_estimates
 from tallyrank.functions.parsing import parse_int64
 from tallyrank.streaming.source import read_integer_stream, read_integer_text_stream
@@ -131,6 +132,23 @@ def minute_window_job(
     return window_results(spark, f"{root}/state", f"{root}/output")
 
 
+def source_stats_job(
+    spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB
+) -> DataFrame:
+    """Running row count, maximum and mean of each producer, per logical batch it sent rows in."""
+    root = root or scratch_path(spark, "int_stream_sources")
+    sink = GroupedRunningSink(f"{root}/state", f"{root}/output", "source")
+    _run(_stream(spark, folder, file_glob).select("source", "batch_id", "value"), sink, root)
+    return grouped_rows(spark, f"{root}/output", "source")
+
+
+def stream_source_running_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer and batch: the batch's rows and the producer's running rows, maximum and mean."""
+    return source_stats_job(spark, data_dir).select(
+        "source", "batch_id", "n_rows", "running_rows", "running_max", "running_mean"
+    )
+
+
 def integer_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stream job: batch and running maximum, mean and Flajolet-Martin estimate."""
     return running_stats_job(spark, data_dir).select(
@@ -266,6 +284,13 @@ per_batch AS (
 SELECT batch_id, CAST(sum(n) OVER w AS BIGINT) AS n_records, max(m) OVER w AS running_max,
        CAST(sum(s) OVER w AS DOUBLE) / sum(c) OVER w AS running_mean
 FROM per_batch WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+STREAM_SOURCE_RUNNING_STATS_SQL = """
+WITH b AS (
+    SELECT source, batch_id, count(*) AS n_rows, count(value) AS c, max(value) AS m, sum(value::HUGEINT) AS s
+    FROM int_stream GROUP BY source, batch_id)
+SELECT source, batch_id, n_rows, CAST(sum(n_rows) OVER w AS BIGINT) AS running_rows, max(m) OVER w AS running_max,
+       CAST(sum(s) OVER w AS DOUBLE) / sum(c) OVER w AS running_mean
+FROM b WINDOW w AS (PARTITION BY source ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 STREAM_MINUTE_WINDOW_MAX_SQL = """
 WITH marks AS (
     SELECT batch_id, max(max(produced_at)) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

@@ -123,3 +123,22 @@ def test_text_file_stream(spark, scratch):
     result = by_batch(text_stream_stats_job(spark, source, root=f"{scratch}/job"))
     assert [result[b]["batch_max"] for b in range(2)] == [9, 3]
     assert result[1]["running_mean"] == pytest.approx(18 / 5)
+
+
+def test_per_source_running_stats_over_epochs(spark, scratch):
+    from tallyrank.plans.integer_stream import source_stats_job
+
+    source, root = f"{scratch}/source", f"{scratch}/job"
+
+    def at(s):
+        return T0 + dt.timedelta(seconds=s)
+
+    add_file(spark, source, [(1, "a", at(1), at(1), 0, 5), (2, "b", at(2), at(2), 0, 7), (3, "a", at(11), at(11), 1, 9)])
+    source_stats_job(spark, source, root=root, file_glob=None)
+    add_file(spark, source, [(4, "a", at(12), at(12), 1, -1), (5, "b", at(21), at(21), 2, None)])
+    rows = {(r["source"], r["batch_id"]): r for r in source_stats_job(spark, source, root=root, file_glob=None).collect()}
+    assert set(rows) == {("a", 0), ("a", 1), ("b", 0), ("b", 2)}
+    assert rows[("a", 1)]["n_rows"] == 2 and rows[("a", 1)]["running_rows"] == 3
+    assert rows[("a", 1)]["running_max"] == 9
+    assert rows[("a", 1)]["running_mean"] == pytest.approx(13 / 3)
+    assert rows[("b", 2)]["running_rows"] == 2 and rows[("b", 2)]["running_mean"] == pytest.approx(7.0)
