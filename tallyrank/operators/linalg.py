@@ -25,23 +25,39 @@ def clip_to_shape(cells: DataFrame, m: int, n: int) -> DataFrame:
     return cells.where(F.col("src").between(0, m - 1) & F.col("dst").between(0, n - 1))
 
 
+# Largest vector (rows) that ``join_on_column`` broadcasts
+# (session setting ``spark.tallyrank.matvec.broadcastRows`` overrides it).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS_SETTING = "spark.tallyrank.matvec.broadcastRows"
+# Largest number of named vectors whose norms ``normalize`` broadcasts.
+MAX_BROADCAST_NAMES = 100_000
+
+
 def join_on_column(
     cells: DataFrame, vec: DataFrame, strategy: str = "auto", hot_min_rows: int = 100_000, n_salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """``cells ⋈ vec`` on ``dst = node_id``: each cell with the vector entry of its column.
 
     ``strategy``:
-      * ``auto`` – a plain equi-join; adaptive execution turns it into a
-        broadcast join when the vector side is measured small, and splits
-        skewed partitions otherwise;
-      * ``salted`` – columns holding at least ``hot_min_rows`` cells are
-        spread over ``n_salts`` tasks (see ``tallyrank.operators.skew``).
+      * ``auto`` – ``broadcast`` when a count shows the vector has at most
+        ``spark.tallyrank.matvec.broadcastRows`` rows (default 2,000,000),
+        else ``salted``;
+      * ``broadcast`` – the vector is sent to every task; cells never move;
+      * ``salted`` – a shuffle join in which columns holding at least
+        ``hot_min_rows`` cells (hub destinations) are spread over ``n_salts``
+        tasks (see ``tallyrank.operators.skew``);
+      * ``plain`` – a plain equi-join left to adaptive execution.
     """
     if strategy == "auto":
-        return cells.join(vec, cells["dst"] == vec["node_id"], "inner")
+        limit = int_setting(cells.sparkSession, BROADCAST_ROWS_SETTING, DEFAULT_BROADCAST_ROWS)
+        strategy = "broadcast" if vec.count() <= limit else "salted"
+    if strategy == "broadcast":
+        return cells.join(F.broadcast(vec), cells["dst"] == vec["node_id"], "inner")
     if strategy == "salted":
         hot = hot_keys(cells, "dst", hot_min_rows)
         return salted_join(cells, "dst", "src", vec, "node_id", hot, n_salts)
+    if strategy == "plain":
+        return cells.join(vec, cells["dst"] == vec["node_id"], "inner")
     raise ValueError(f"unknown join strategy {strategy!r}")
 
 
@@ -162,11 +178,18 @@ def normalize(vectors: DataFrame, norm: str = "l2") -> DataFrame:
     """Each named vector divided by its norm: ``l2`` = ``sqrt(Σv²)``, ``sumsq`` = ``Σv²``.
 
     A vector whose sum of squares is 0 becomes all zeros. The norms table has
-    one row per vector name and is joined back on the name.
+    one row per vector name and is broadcast back to the entries.
     """
     divisor = {"l2": F.col("l2"), "sumsq": F.col("sum_sq")}[norm]
     norms = vector_norms(vectors).select("vector_name", divisor.alias("_div"))
-    joined = vectors.join(norms, "vector_name", "inner")
+    # Few names hold all entries, so a shuffle join on the name would put a
+    # whole vector in one task: broadcast the norms once their count is known.
+    if norms.count() <= MAX_BROADCAST_NAMES:
+        joined = vectors.join(F.broadcast(norms), "vector_name", "inner")
+    else:
+        hot = hot_keys(vectors, "vector_name", 100_000)
+        keyed = norms.withColumnRenamed("vector_name", "_name")
+        joined = salted_join(vectors, "vector_name", "node_id", keyed, "_name", hot).drop("_name")
     value = F.when(F.col("_div") == 0.0, F.lit(0.0)).otherwise(F.col("v") / F.col("_div"))
     return joined.select("vector_name", "node_id", value.alias("v"))
 

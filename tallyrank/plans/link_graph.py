@@ -121,7 +121,7 @@ def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, dst, n_links, contribution = n_links * start[dst])`` for pairs whose ``dst`` has a start entry."""
     pairs = graph.edge_multiset(adjacency(spark, data_dir))
     start = vector(entries(spark, data_dir), "start")
-    joined = pairs.join(start, pairs["dst"] == start["node_id"], "inner")
+    joined = linalg.join_on_column(pairs, start)
     return joined.select("src", "dst", "n_links", (F.col("n_links") * F.col("v")).alias("contribution"))
 
 

@@ -184,3 +184,20 @@ def test_session_setting_switches_to_shuffle(spark):
     assert g.strategy == "shuffle"
     assert centrality.prepare_graph(adj).strategy == "broadcast"
     assert [r["node_id"] for r in centrality.winners_by_round(g, 3).orderBy("round").collect()] == [2, 0, 2]
+
+
+@pytest.mark.parametrize("strategy", ["auto", "broadcast", "salted", "plain"])
+def test_join_strategies_agree(spark, strategy):
+    cells = spark.createDataFrame([(i, 0, 1.0) for i in range(40)] + [(i, i % 7, 2.0) for i in range(40)], "src bigint, dst bigint, w double")
+    x = vec(spark, [(i, float(i + 1)) for i in range(7)])
+    got = {r["row_id"]: r["value"] for r in linalg.matvec(cells, x, strategy=strategy).collect()}
+    assert got == {i: 1.0 + 2.0 * (i % 7 + 1) for i in range(40)}
+
+
+def test_normalize_many_names_uses_salted_join(spark, monkeypatch):
+    monkeypatch.setattr(linalg, "MAX_BROADCAST_NAMES", 1)
+    vectors = spark.createDataFrame(
+        [("a", 0, 3.0), ("a", 1, 4.0), ("b", 2, 2.0)], "vector_name string, node_id bigint, v double"
+    )
+    got = {(r["vector_name"], r["node_id"]): r["v"] for r in linalg.normalize(vectors, "l2").collect()}
+    assert got == {("a", 0): pytest.approx(0.6), ("a", 1): pytest.approx(0.8), ("b", 2): pytest.approx(1.0)}
