@@ -145,9 +145,10 @@ def advance(new_partials: DataFrame, previous: DataFrame) -> EpochResult:
         F.col("run_new").alias("running_distinct"),
         *[F.col(f"run_{c}").alias(f"running_{c}") for c in _BUCKET_COLS],
     )
-    last = merged.agg(F.max("batch_id").alias("last")).first()["last"]  # one scalar
-    # Every batch before the last one of this epoch is closed: later rows belong to it or to later batches.
-    flagged = everything.withColumn("closed", F.col("batch_id") < F.lit(PREFIX_ID + 1 if last is None else last))
+    # Every batch before the last one of this epoch is closed: later rows belong
+    # to it or to later batches. The window spans the same few rows as above.
+    last = F.max("batch_id").over(Window.partitionBy(F.lit(0)))
+    flagged = everything.withColumn("closed", (F.col("batch_id") == PREFIX_ID) | (F.col("batch_id") < last))
     new_prefix = (
         flagged.where(F.col("closed")).groupBy().agg(*_merge_aggs()).withColumn("batch_id", F.lit(None).cast("bigint"))
     ).where(F.col("n_rows").isNotNull())
@@ -191,11 +192,9 @@ class RunningStatsSink:
         epoch_partials = partials(rows, new_counts, self.with_sketch).persist()
         try:
             result = advance(epoch_partials, previous)
-            published = result.published.persist()
             # Published rows and state are tiny (one row per logical batch).
-            published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
+            result.published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
             write_state(result.state.coalesce(1), self.state_root, epoch_id)
-            published.unpersist()
         finally:
             epoch_partials.unpersist()
 
