@@ -142,3 +142,18 @@ def test_per_source_running_stats_over_epochs(spark, scratch):
     assert rows[("a", 1)]["running_max"] == 9
     assert rows[("a", 1)]["running_mean"] == pytest.approx(13 / 3)
     assert rows[("b", 2)]["running_rows"] == 2 and rows[("b", 2)]["running_mean"] == pytest.approx(7.0)
+
+
+def test_seen_values_compaction(spark, scratch):
+    from tallyrank.streaming.distinct import SeenValues
+
+    seen = SeenValues(f"{scratch}/seen", compact_every=2)
+    epochs = [[(0, 1), (0, 2)], [(1, 2), (1, 3)], [(2, 1), (2, 4)], [(3, 4), (3, 5), (3, 3)], [(4, 6)]]
+    got = []
+    for e, data in enumerate(epochs):
+        rows = spark.createDataFrame(data, "batch_id bigint, value bigint")
+        got.append({r["batch_id"]: r["n_new"] for r in seen(rows, e).collect()})
+    assert got == [{0: 2}, {1: 1}, {2: 1}, {3: 1}, {4: 1}]
+    # A retried epoch sees the same history.
+    retry = seen(spark.createDataFrame(epochs[3], "batch_id bigint, value bigint"), 3).collect()
+    assert {r["batch_id"]: r["n_new"] for r in retry} == {3: 1}
