@@ -12,15 +12,20 @@ rounds. A vector whose norm is 0 becomes all zeros.
 Execution plan per round (no vector ever reaches the driver, only the norm
 and the winner, two scalars):
 
-* the edge table ``(src, dst, w)`` is built once – repeated links merged into
-  a weight – and checkpointed, partitioned for the chosen strategy;
+* the lines are parsed and aggregated once; the edge table ``(src, dst, w)``
+  (repeated links merged into a weight) is persisted with the partitioning
+  of the chosen strategy – its lineage is short and fixed, and a persisted
+  table keeps its partitioning, which a checkpoint under adaptive execution
+  does not;
 * ``broadcast`` strategy, when the node count is at most
-  ``broadcast_limit`` (checked with a count): the score vector is broadcast
+  ``broadcast_limit`` (checked with a count; session setting
+  ``spark.tallyrank.ranking.broadcastNodes``): the score vector is broadcast
   and the edge table is partitioned by ``src``, so the join is map-side and
   the sum per source needs no shuffle at all;
-* ``shuffle`` strategy otherwise: a shuffle join on ``dst`` in which hub
-  destinations (hot keys) are salted over several tasks, then a partially
-  aggregated sum by ``src``;
+* ``shuffle`` strategy otherwise: the edges are partitioned once by
+  ``(dst, salt)``, where hub destinations (hot keys) get one of several salts;
+  each round shuffles only the score vector (copied once per salt for hubs)
+  to meet them, then a partially aggregated sum by ``src``;
 * each round's vector is checkpointed, which cuts the plan so it does not
   grow with the number of rounds.
 """
