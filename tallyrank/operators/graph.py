@@ -131,6 +131,22 @@ def dangling_nodes(adjacency: DataFrame) -> DataFrame:
     return node_degrees(adjacency).where(F.col("out_links") == 0).select("node_id", "in_links")
 
 
+def shard_summary(parsed_lines: DataFrame, shard_col: str = "shard") -> DataFrame:
+    """Per shard: all lines, blank, invalid and valid lines, and edge occurrences.
+
+    One aggregation over the parsed lines (a shard holding a third of all
+    lines only contributes one partial row per task).
+    """
+    status = F.col("status")
+    return parsed_lines.groupBy(shard_col).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(status == "blank").alias("n_empty"),
+        F.count_if(status == "invalid").alias("n_invalid"),
+        F.count_if(status == "valid").alias("n_valid"),
+        F.coalesce(F.sum(F.when(status == "valid", F.size("neighbors"))), F.lit(0)).cast("bigint").alias("n_edges"),
+    )
+
+
 def graph_summary(parsed_lines: DataFrame) -> DataFrame:
     """Sizes and defects of the graph in one row, from a single scan of the lines.
 

@@ -91,6 +91,11 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.graph_summary(parsed_lines(spark, data_dir))
 
 
+def shard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line and edge counts per shard file, to find broken shards."""
+    return graph.shard_summary(parsed_lines(spark, data_dir))
+
+
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, dst, w=1.0)``: the 0/1 link matrix, repeated links once."""
     return linalg.distinct_cells(graph.edge_multiset(adjacency(spark, data_dir)))
@@ -218,6 +223,13 @@ SELECT (SELECT count(*) FROM link_lines) AS n_lines,
        (SELECT count(*) FROM edges WHERE src = dst) AS n_self_links,
        (SELECT count(*) FROM nodes) AS n_nodes,
        (SELECT count(DISTINCT src) FROM edges) AS n_with_out_links"""
+SHARD_SUMMARY_SQL = LINK_EDGES_SQL + """
+SELECT l.shard, count(*) AS n_lines, count(*) FILTER (WHERE l.s = '') AS n_empty,
+       count(*) FILTER (WHERE l.line_id IN (SELECT line_id FROM bad)) AS n_invalid,
+       count(*) FILTER (WHERE l.s <> '' AND l.line_id NOT IN (SELECT line_id FROM bad)) AS n_valid,
+       CAST(coalesce(sum(e.k), 0) AS BIGINT) AS n_edges
+FROM lines l LEFT JOIN (SELECT line_id, count(*) AS k FROM edges GROUP BY line_id) e USING (line_id)
+GROUP BY l.shard"""
 CLIP_TO_SHAPE_SQL = LINK_EDGES_SQL + """
 SELECT src AS row_id, dst AS col_id, 1.0::DOUBLE AS w FROM pairs
 WHERE src >= 0 AND src < 1000 AND dst >= 0 AND dst < 1000"""

@@ -201,3 +201,10 @@ def test_normalize_many_names_uses_salted_join(spark, monkeypatch):
     )
     got = {(r["vector_name"], r["node_id"]): r["v"] for r in linalg.normalize(vectors, "l2").collect()}
     assert got == {("a", 0): pytest.approx(0.6), ("a", 1): pytest.approx(0.8), ("b", 2): pytest.approx(1.0)}
+
+
+def test_shard_summary(spark):
+    rows = [(1, "s1", "0 1 2"), (2, "s1", ""), (3, "s2", "x 1"), (4, "s2", "3"), (5, "s2", "4 4\r")]
+    df = spark.createDataFrame(rows, "line_id bigint, shard string, line string")
+    got = {r["shard"]: tuple(r)[1:] for r in graph.shard_summary(parse_adjacency(df)).collect()}
+    assert got == {"s1": (2, 1, 0, 1, 2), "s2": (3, 0, 1, 2, 1)}
