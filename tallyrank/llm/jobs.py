@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import packing, simhash
+from tallyrank.llm import decontaminate, packing, simhash
 from tallyrank.llm.tokens import tokenizer_path
 
 
@@ -24,3 +24,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=1024)
     digests = pieces.select("doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"))
     return packing.pack(digests, capacity=1024)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold the text of a benchmark item, with the share of the item they cover."""
+    return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 CACHED_WORDS = 600_000
 LONGEST_CACHED = 64
+CLOSING = ".,;:!?"
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 
 
@@ -25,41 +26,63 @@ class _Irregular(Exception):
 
 
 class _Pieces(dict):
-    """Ids (little-endian unsigned 32-bit) of the pieces met lately, encoded on first use."""
+    """Ids (little-endian unsigned 32-bit) of the words met lately, encoded on first use."""
 
     def __init__(self, encode, prefix: str):
         super().__init__()
         self.encode, self.prefix, self.older = encode, prefix, {}
 
-    def __missing__(self, piece: str) -> bytes:
-        if (found := self.older.get(piece)) is None:
-            rest = piece[1:] if piece[:1] == "\n" else piece
-            if not rest or rest[0].isspace() or rest[-1].isspace():
+    def __missing__(self, word: str) -> bytes:
+        if (found := self.older.get(word)) is None:
+            if not word or word[0].isspace() or word[-1].isspace():
                 raise _Irregular
-            found = self.encode(piece if rest is not piece else self.prefix + piece)
-        if len(piece) <= LONGEST_CACHED:
+            body = word.rstrip(CLOSING)
+            if len(body) < len(word) and body[-1:].isalnum():
+                found = self[body] + self.encode(word[len(body) :])
+            else:
+                found = self.encode(self.prefix + word)
+        self.keep(word, found)
+        return found
+
+    def keep(self, word: str, ids: bytes) -> None:
+        if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.older = dict(self)
                 self.clear()
-            self[piece] = found
+            self[word] = ids
+
+
+class _SpacedPieces(_Pieces):
+    """The same for words after a space; those that open a line carry its line feed."""
+
+    def __init__(self, encode, bare: _Pieces):
+        super().__init__(encode, " ")
+        self.bare = bare
+
+    def __missing__(self, word: str) -> bytes:
+        if word[:1] != "\n":
+            return super().__missing__(word)
+        found = self.encode("\n") + self.bare[word[1:]]
+        self.keep(word, found)
         return found
 
 
 class TextEncoder:
     """Encodes whole texts by remembering the ids of words.
 
-    Byte-level and word-level vocabularies never merge across the start of a
-    run of white space, so a text's ids are its words' ids in a row. Words recur,
-    which makes this several times faster than encoding each text afresh. Where
-    white space comes in longer runs the text is cut before each run instead, and
-    if even that could change the ids, it is encoded as a whole.
+    Byte-level and word-level vocabularies never merge across the start of a run of
+    white space, nor letters or digits with the punctuation after them, so a text's
+    ids are those of such parts in a row. Words recur, which makes this several times
+    faster than encoding each text afresh. Where white space comes in longer runs the
+    text is cut before each run instead, and if even that could change the ids, it is
+    encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.first = _Pieces(self.plain, "")
-        self.rest = _Pieces(self.plain, " ")
+        self.rest = _SpacedPieces(self.plain, self.first)
 
     def plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
