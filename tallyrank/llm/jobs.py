@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, packing, simhash
+from tallyrank.llm import decontaminate, packing, simhash, suffixes
 from tallyrank.llm.tokens import tokenizer_path
 
 
@@ -29,3 +29,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item, with the share of the item they cover."""
     return decontaminate.contaminated(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and spans of each document that repeat passages of earlier ones, and a hash of the rest."""
+    found = suffixes.repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
