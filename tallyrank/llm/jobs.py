@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, packing, simhash, suffixes
+from tallyrank.llm import decontaminate, language, packing, simhash, suffixes
 from tallyrank.llm.tokens import tokenizer_path
 
 
@@ -35,3 +35,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and spans of each document that repeat passages of earlier ones, and a hash of the rest."""
     found = suffixes.repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page and its probability, from text, markup, address and host."""
+    model = language.fit_text_model(_table(spark, data_dir, "documents"))
+    return language.identify(language.page_evidence(_table(spark, data_dir, "pages")), model)
