@@ -159,4 +159,4 @@ def _test_blocks(tests: DataFrame, seed: int) -> Iterator[list[tuple[int, np.nda
 def remove_contaminated(docs: DataFrame, tests: DataFrame, seed: int = 4, threshold: float = 0.5) -> DataFrame:
     """The documents without those that hold a test's text; rows with a null id stay."""
     leaked = contaminated(docs, tests, seed, threshold).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, language, packing, simhash, suffixes
+from tallyrank.llm import decontaminate, grammar, language, packing, quality, simhash, suffixes, toxicity
 from tallyrank.llm.tokens import tokenizer_path
+from tallyrank.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,9 +22,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's token ids in training sequences of 1024, with a checksum of the ids."""
-    pieces = packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), end_id=2, capacity=1024)
-    digests = pieces.select("doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(digests, capacity=1024)
+    return packing.packed_documents(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +40,29 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page and its probability, from text, markup, address and host."""
     model = language.fit_text_model(_table(spark, data_dir, "documents"))
     return language.identify(language.page_evidence(_table(spark, data_dir, "pages")), model)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of every document, a plain length and repetition check, and the verdict of the voting rules."""
+    found = quality.judge(_table(spark, data_dir, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("good")).alias("kept"), "probability",
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones; the rest is held out."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    found = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids as compressed files, read them back, and check-sum each document."""
+    path = output_dir or scratch_path(spark, "token_files")
+    grammar.write_tokens(_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return grammar.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -142,3 +142,13 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000, max_rounds:
             break
         left = packed.where("_open").drop("sequence_id", "offset", "_open")
     return reduce(DataFrame.union, done)
+
+
+def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+    """Places of all documents' pieces in the sequences, with a checksum instead of the ids.
+
+    Ids are cheap to make again and large to move, so only ``ids_crc32`` travels.
+    """
+    pieces = token_pieces(docs, tokenizer, end_id, capacity)
+    slim = pieces.select("doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack(slim, capacity)

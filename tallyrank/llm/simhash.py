@@ -139,3 +139,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The documents whose id names their near-duplicate group, once each.
+
+    Rows without an id stay: nothing could name them.
+    """
+    found = cut_lineage(near_duplicates(docs, shingle, max_bits))
+    others = found.where("doc_id != component_id").select("doc_id").distinct()
+    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    left = docs.join(others, "doc_id", "left_anti")
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return left.join(repeated, "doc_id", "left_anti").union(once).select(docs.columns)

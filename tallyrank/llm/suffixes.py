@@ -403,3 +403,25 @@ def _splitters(blocks: DataFrame, ranges: int) -> Splitters:
     sampled = blocks.select("block", "rest", "texts").mapInArrow(run, "lead binary").toPandas()["lead"]
     leads = np.sort(np.array([bytes(x) for x in sampled], f"S{LEAD}"))
     return Splitters(np.unique(leads[:: max(1, len(leads) // ranges)][1:]), shares)
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with the repeated passages cut out of their texts, and ``n_chars`` to match if there.
+
+    A character that loses some of its bytes goes as a whole. Documents of which
+    nothing but white space is left are dropped; texts without a repeat stay as they
+    are, nulls too.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept in batch.column("kept").to_pylist()]
+            yield batch.drop_columns("kept").append_column("text", pa.array(texts, pa.string()))
+
+    found = repeated_passages(docs.withColumn("_null", F.col("text").isNull())).drop("n_bytes", "n_spans")
+    schema = T.StructType([*(f for f in found.schema.fields if f.name != "kept"), T.StructField("text", T.StringType())])
+    left = found.mapInArrow(run, schema).where("n_removed = 0 or text rlike '[^\\\\s]'")
+    left = left.withColumn("text", F.when(~F.col("_null"), F.col("text")))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
+    return left.select(docs.columns)
