@@ -10,7 +10,7 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 64
 CLOSING = ".,;:!?"
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
@@ -81,12 +81,27 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.first = _Pieces(self.plain, "")
-        self.rest = _SpacedPieces(self.plain, self.first)
+        self.model = self.tokenizer.model
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.normal = normalizer.normalize_str if normalizer else str
+        self.split = splitter.pre_tokenize_str
+        self.lowers = self.normal("A") == "a"
+        self.space = self.split(self.normal(" a"))[0][0].removesuffix("a")
+        self.first = _Pieces(self.word, "")
+        self.rest = _SpacedPieces(self.word, self.first)
 
     def plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def word(self, text: str) -> bytes:
+        """Ids of one word with its space; the model alone does, without the records of a whole text."""
+        bare = text.removeprefix(" ")
+        if bare.isascii() and bare.isalpha():
+            pieces = [(self.space if bare is not text else "") + (bare.lower() if self.lowers else bare)]
+        else:
+            pieces = [piece for piece, _ in self.split(self.normal(text))]
+        return array("I", [token.id for piece in pieces for token in self.model.tokenize(piece)]).tobytes()
+
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for a null."""
         if not text:
