@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, grammar, language, packing, quality, simhash, suffixes, toxicity
+from tallyrank.llm import decontaminate, grammar, language, licenses, packing, quality, simhash, suffixes, toxicity
 from tallyrank.llm.tokens import tokenizer_path
 from tallyrank.session import scratch_path
 
@@ -66,3 +66,8 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     path = output_dir or scratch_path(spark, "token_files")
     grammar.write_tokens(_table(spark, data_dir, "documents"), path, tokenizer_path("word_bpe_49k.json"), end_id=1)
     return grammar.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence of every web page, from its own notice or the nearest folder above that has one."""
+    return licenses.license_scan(licenses.page_files(_table(spark, data_dir, "pages")), licenses.notices(spark))
