@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, grammar, language, licenses, packing, quality, simhash, suffixes, toxicity
+from tallyrank.llm import decontaminate, grammar, language, licenses, lm, packing, quality, simhash, suffixes, toxicity
 from tallyrank.llm.tokens import tokenizer_path
 from tallyrank.session import scratch_path
 
@@ -71,3 +71,11 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def page_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence of every web page, from its own notice or the nearest folder above that has one."""
     return licenses.license_scan(licenses.page_files(_table(spark, data_dir, "pages")), licenses.notices(spark))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document by word counts and by a recurrent model; a tenth is held out of both."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
+    found = lm.score(docs)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -27,36 +27,25 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyrank.llm import blocks as block_store
+from tallyrank.llm.blocks import Block, by_bucket, hash_buckets, pack_array, read_block, rows_of, text_blocks, unpack_array, with_answers
 from tallyrank.llm.words import LANE, hash_ranges, mix
 from tallyrank.session import cut_lineage
 
 MATCH = 50
 LEAD = 24
 WINDOW = MATCH - LEAD + 1
-BLOCK_BYTES = 4 << 20
 STRIDE = 1 << 16
-NO_ID = np.iinfo(np.int64).max
 SAMPLES_A_RANGE = 60
 MOST_SPLITTERS = 20_000
 FOUND_FIELDS = [("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()), ("kept", T.BinaryType())]
 LANE_STARTS = [*range(0, MATCH - LANE, LANE), MATCH - LANE]
 
 
-class Block(NamedTuple):
-    """Texts in ascending order of their ids: joined bytes, edges, ids."""
-
-    data: np.ndarray
-    edges: np.ndarray
-    ids: np.ndarray
-
-
 class Runs(NamedTuple):
     """Neighbouring passages that share a suffix: first passage, number, suffix, text."""
 
@@ -66,56 +55,6 @@ class Runs(NamedTuple):
     text: np.ndarray
 
 
-def _pack(array: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(array.tobytes())
-
-
-def _unpack(data: bytes, dtype: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype)
-
-
-def _blocks(docs: DataFrame) -> DataFrame:
-    """``(block, size, rest, texts)``: compressed texts, and the other columns as an Arrow stream."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        serial = TaskContext.get().partitionId() << 32
-        waiting, size = [], 0
-        for batch in batches:
-            first = 0
-            for last, more in enumerate(pc.binary_length(batch.column("text")).fill_null(0).to_pylist(), 1):
-                size += more
-                if size >= BLOCK_BYTES:
-                    yield _block_row(serial, [*waiting, batch.slice(first, last - first)])
-                    serial, first, waiting, size = serial + 1, last, [], 0
-            if first < len(batch):
-                waiting.append(batch.slice(first))
-        if waiting:
-            yield _block_row(serial, waiting)
-
-    return docs.mapInArrow(run, "block long, size long, rest binary, texts binary")
-
-
-def _block_row(serial: int, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    table = pa.Table.from_batches(parts)
-    table = table.take(pa.array(np.argsort(table["doc_id"].fill_null(NO_ID).to_numpy(), kind="stable")))
-    texts = [b"" if t is None else t for t in table["text"].cast(pa.large_binary()).to_pylist()]
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.drop_columns("text").schema) as stream:
-        stream.write_table(table.drop_columns("text").combine_chunks())
-    edges = np.cumsum([0, *map(len, texts)]).astype(np.int64)
-    body = edges.tobytes() + b"".join(texts)
-    row = [[serial], [int(edges[-1])], [sink.getvalue().to_pybytes()], [zstandard.ZstdCompressor(level=3).compress(body)]]
-    return pa.record_batch([pa.array(row[0]), pa.array(row[1]), pa.array(row[2], pa.binary()), pa.array(row[3], pa.binary())], ["block", "size", "rest", "texts"])
-
-
-def _read(rest: bytes, texts: bytes) -> tuple[pa.Table, Block]:
-    table = pa.ipc.open_stream(rest).read_all()
-    body = zstandard.ZstdDecompressor().decompress(texts)
-    cut = 8 * (len(table) + 1)
-    ids = table["doc_id"].fill_null(NO_ID).to_numpy().astype(np.int64)
-    return table, Block(np.frombuffer(body, np.uint8, offset=cut), np.frombuffer(body[:cut], np.int64), ids)
-
-
 def _lanes(data: np.ndarray) -> np.ndarray:
     """Eight bytes from every position, as one integer each."""
     padded = np.concatenate([data, np.zeros(LEAD + LANE, np.uint8)])
@@ -156,39 +95,25 @@ def suffix_runs(block: Block) -> Runs:
     return Runs(start, np.flatnonzero(closes) + 1 - start, chosen[start], np.searchsorted(block.edges, start, "right") - 1)
 
 
-def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
-    return ((hashes >> np.uint64(40)) * np.uint64(n)) >> np.uint64(24)
-
-
 def _keys(block: Block, runs: Runs, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Bucket and short hash of each different lead, and the lead of each run."""
     hashes = mix(_lead_hash(_lanes(block.data), runs.suffix) + np.uint64(1))
-    packed = (_buckets(hashes, n) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
+    packed = (hash_buckets(hashes, n) << np.uint64(32)) | (hashes & np.uint64(0xFFFFFFFF))
     keys, lead, times = np.unique(packed, return_inverse=True, return_counts=True)
     return keys, lead, times
 
 
-def _by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each bucket of a sorted array, and where it stands there."""
-    found, first = np.unique(buckets, return_index=True)
-    return ((b, slice(low, high)) for b, low, high in zip(found.tolist(), first.tolist(), np.append(first, len(buckets))[1:].tolist(), strict=True))
-
-
-def _rows(rows: list[tuple], names: list[str]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(x) for x in zip(*rows, strict=True)], names)
-
-
 def _leads(blocks: DataFrame, n: int) -> DataFrame:
     """Short hashes of the leads in each block, dealt to ``n`` buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rest, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                _, block = _read(rest, texts)
+                _, block = read_block(rest, texts)
                 keys, _, _ = _keys(block, suffix_runs(block), n)
                 short = keys.astype("<u4")
-                if rows := [(number, b, short[at].tobytes()) for b, at in _by_bucket(keys >> np.uint64(32))]:
-                    yield _rows(rows, ["block", "bucket", "payload"])
+                if rows := [(number, b, short[at].tobytes()) for b, at in by_bucket(keys >> np.uint64(32))]:
+                    yield rows_of(rows, ["block", "bucket", "payload"])
 
     return blocks.select("block", "rest", "texts").mapInArrow(run, "block long, bucket long, payload binary")
 
@@ -219,7 +144,7 @@ def _contexts(block: Block, answers: list, n: int) -> _Contexts:
     keys, lead, times = _keys(block, runs, n)
     again = times > 1
     bits = {a["bucket"]: a["payload"] for a in answers if a["kind"] == 0}
-    for bucket, at in _by_bucket(keys >> np.uint64(32)):
+    for bucket, at in by_bucket(keys >> np.uint64(32)):
         again[at] |= np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=at.stop - at.start).astype(bool)
     runs = Runs(*(x[again[lead]] for x in runs))
     hashes = hash_ranges(block.data, runs.start, runs.start + runs.count + MATCH - 1)
@@ -255,19 +180,19 @@ def _suffixes(blocks: DataFrame, n: int, splitters: Splitters) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rest, texts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                _, block = _read(rest, texts)
+                _, block = read_block(rest, texts)
                 found = _contexts(block, answers or [], n)
                 order, ranges = _ranges(block, found, shared.value)
                 rows = []
-                for r, at in _by_bucket(ranges):
+                for r, at in by_bucket(ranges):
                     own = found.first[order[at]]
                     start, count = found.runs.start[own], found.runs.count[own]
                     length = count + MATCH - 1
                     into = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                     passage = block.data[np.repeat(start, length) + into]
-                    rows.append((number, r, _pack(count.astype(np.uint8)), _pack(block.ids[found.runs.text[own]]), _pack(passage)))
+                    rows.append((number, r, pack_array(count.astype(np.uint8)), pack_array(block.ids[found.runs.text[own]]), pack_array(passage)))
                 if rows:
-                    yield _rows(rows, ["block", "bucket", "counts", "ids", "passages"])
+                    yield rows_of(rows, ["block", "bucket", "counts", "ids", "passages"])
 
     return blocks.select("block", "rest", "texts", "answers").mapInArrow(
         run, "block long, bucket long, counts binary, ids binary, passages binary"
@@ -301,9 +226,9 @@ def sort_passages(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _earlier(group: pd.DataFrame) -> pd.DataFrame:
     """For each passage of a range, a bit: does a document with a smaller id have it?"""
-    counts = [_unpack(x, "u1").astype(np.int64) for x in group["counts"]]
-    data = np.concatenate([_unpack(x, "u1") for x in group["passages"]])
-    ids = np.concatenate([_unpack(x, "<i8") for x in group["ids"]])
+    counts = [unpack_array(x, "u1").astype(np.int64) for x in group["counts"]]
+    data = np.concatenate([unpack_array(x, "u1") for x in group["passages"]])
+    ids = np.concatenate([unpack_array(x, "<i8") for x in group["ids"]])
     count = np.concatenate(counts)
     length = count + MATCH - 1
     into = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
@@ -326,7 +251,7 @@ def _removed(block: Block, answers: list, n: int, splitters: Splitters) -> np.nd
     counts = found.runs.count[found.first]
     begin = np.cumsum(counts) - counts
     earlier = np.zeros(int(counts.sum()), bool)
-    for r, at in _by_bucket(ranges):
+    for r, at in by_bucket(ranges):
         own = order[at]
         into = np.arange(counts[own].sum()) - np.repeat(np.cumsum(counts[own]) - counts[own], counts[own])
         earlier[np.repeat(begin[own], counts[own]) + into] = np.unpackbits(np.frombuffer(bits[r], np.uint8), count=len(into))
@@ -353,20 +278,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.drop(*(name for name, _ in FOUND_FIELDS)).withColumn("doc_id", F.col("doc_id").cast("long"))
-    blocks = cut_lineage(_blocks(docs))
+    blocks = cut_lineage(text_blocks(docs))
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (16 * BLOCK_BYTES)))
-    splitters = _splitters(blocks, max(1, size // BLOCK_BYTES))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (16 * block_store.BLOCK_BYTES)))
+    splitters = _splitters(blocks, max(1, size // block_store.BLOCK_BYTES))
     answer = "block long, bucket long, payload binary"
     recurring = cut_lineage(_leads(blocks, n).groupBy("bucket").applyInPandas(_recurring, answer)).withColumn("kind", F.lit(0))
-    suffixes = _suffixes(_with_answers(blocks, recurring), n, splitters)
+    suffixes = _suffixes(with_answers(blocks, recurring), n, splitters)
     earlier = suffixes.groupBy("bucket").applyInPandas(_earlier, answer).withColumn("kind", F.lit(1))
     shared = spark.sparkContext.broadcast(splitters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rest, texts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                table, block = _read(rest, texts)
+                table, block = read_block(rest, texts)
                 gone = _removed(block, answers or [], n, shared.value)
                 rows = []
                 for low, high in zip(block.edges[:-1], block.edges[1:], strict=True):
@@ -379,12 +304,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     rest = [f for f in docs.schema.fields if f.name != "text"]
     schema = T.StructType([*rest, *(T.StructField(*f) for f in FOUND_FIELDS)])
-    return _with_answers(blocks, recurring.union(earlier)).select("rest", "texts", "answers").mapInArrow(run, schema)
-
-
-def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
-    grouped = answers.groupBy("block").agg(F.collect_list(F.struct("kind", "bucket", "payload")).alias("answers"))
-    return blocks.join(grouped, "block", "left")
+    return with_answers(blocks, recurring.union(earlier)).select("rest", "texts", "answers").mapInArrow(run, schema)
 
 
 def _splitters(blocks: DataFrame, ranges: int) -> Splitters:
@@ -396,7 +316,7 @@ def _splitters(blocks: DataFrame, ranges: int) -> Splitters:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, rest, texts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                _, block = _read(rest, texts)
+                _, block = read_block(rest, texts)
                 at = np.random.default_rng(number).integers(0, max(1, len(block.data) - LEAD), each)
                 yield pa.record_batch([pa.array([bytes(block.data[i : i + LEAD]) for i in at.tolist()], pa.binary())], ["lead"])
 

@@ -2,13 +2,13 @@ import random
 
 import numpy as np
 
-from tallyrank.llm import suffixes
+from tallyrank.llm import blocks, suffixes
 
 
 def by_definition(rows):
     """Every 50-byte string of every text, and the smallest id it starts in."""
     least = {}
-    texts = [(suffixes.NO_ID if i is None else i, (t or "").encode()) for i, t in rows]
+    texts = [(blocks.NO_ID if i is None else i, (t or "").encode()) for i, t in rows]
     for i, text in texts:
         for at in range(len(text) - 49):
             key = text[at : at + 50]
@@ -28,7 +28,7 @@ def check(spark, rows, partitions=3):
     docs = spark.createDataFrame([(i, t, "x", i) for i, t in rows], "doc_id long, text string, kept string, source long").repartition(partitions)
     found = suffixes.repeated_passages(docs)
     assert found.columns == ["doc_id", "source", "n_bytes", "n_removed", "n_spans", "kept"]
-    got = [(suffixes.NO_ID if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()]
+    got = [(blocks.NO_ID if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found.collect()]
     assert sorted(got) == by_definition(rows)
 
 
@@ -46,7 +46,7 @@ def test_passages_match_brute_force(spark, monkeypatch):
         rows.append((1000 - i, "".join(parts)))
     rows += [(3000 + i, shared[0]) for i in range(20)] + [(5, "ab" * 200), (4, "ab" * 100), (6, "a" * 300), (7, "a" * 49), (8, "a" * 50)]
     rows += [(9, None), (10, ""), (None, shared[1]), (None, shared[1]), (2000, shared[2]), (2000, shared[2]), (1, "long " * 4000)]
-    monkeypatch.setattr(suffixes, "BLOCK_BYTES", 3000)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 3000)
     check(spark, rows)
 
 
