@@ -22,7 +22,7 @@ BINS = 48
 COMMON_WORDS = 40
 STATE = 16
 WINDOW = 32
-GROUP_BLOCKS = 8
+GROUP_BLOCKS = 16
 ANSWER = "block long, bucket long, payload binary, key long, types long, tokens long"
 CLASS_ROW, WORD_ROW = -1, -2
 
@@ -255,7 +255,7 @@ def _sample(joined: DataFrame, n: int, vocabulary: Vocabulary) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, "<u2").astype(np.int64) for x in rows["classes"])])
 
 
-def score(docs: DataFrame, sample_blocks: int = 4) -> DataFrame:
+def score(docs: DataFrame, sample_blocks: int = 8) -> DataFrame:
     """Likelihood of every whole text under a model of the rows where ``training`` is true.
 
     Returns the columns of ``docs`` but ``text``, with ``n_tokens`` (words and one end),
@@ -265,14 +265,14 @@ def score(docs: DataFrame, sample_blocks: int = 4) -> DataFrame:
 
     Word counts, classes and scores cover all texts. Only the recurrent weights, which
     tell how classes follow each other, are fitted on a bounded part: the training
-    texts in ``sample_blocks`` blocks of four megabytes.
+    texts in ``sample_blocks`` blocks of two megabytes.
     """
     spark = docs.sparkSession
     added = [("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")]
     docs = docs.drop(*(name for name, _ in added)).withColumn("doc_id", F.col("doc_id").cast("long"))
     blocks = cut_lineage(text_blocks(docs))
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (16 * block_store.BLOCK_BYTES)))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (32 * block_store.BLOCK_BYTES)))
     answers = cut_lineage(_ask(blocks, n).groupBy("bucket").applyInPandas(_answer, ANSWER))
     vocabulary = _vocabulary(answers)
     replies = answers.where("block >= 0").select("block", "bucket", "payload", F.lit(0).alias("kind"))

@@ -280,8 +280,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.drop(*(name for name, _ in FOUND_FIELDS)).withColumn("doc_id", F.col("doc_id").cast("long"))
     blocks = cut_lineage(text_blocks(docs))
     size = blocks.agg(F.sum("size")).first()[0] or 0
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (16 * block_store.BLOCK_BYTES)))
-    splitters = _splitters(blocks, max(1, size // block_store.BLOCK_BYTES))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (32 * block_store.BLOCK_BYTES)))
+    splitters = _splitters(blocks, max(1, size // (2 * block_store.BLOCK_BYTES)))
     answer = "block long, bucket long, payload binary"
     recurring = cut_lineage(_leads(blocks, n).groupBy("bucket").applyInPandas(_recurring, answer)).withColumn("kind", F.lit(0))
     suffixes = _suffixes(with_answers(blocks, recurring), n, splitters)

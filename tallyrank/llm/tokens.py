@@ -10,7 +10,7 @@ from itertools import islice
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 LONGEST_CACHED = 64
 CLOSING = ".,;:!?"
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
