@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.functions.sketches import N_BUCKETS
-from tallyrank.session import scratch_path
+from tallyrank.session import int_setting, scratch_path
 from tallyrank.streaming.distinct import SeenValues
 from tallyrank.streaming.grouped import GroupedRunningSink, grouped_rows
 from tallyrank.streaming.running import RunningStatsSink, published_rows, with_estimates
@@ -21,7 +21,9 @@ from tallyrank.functions.parsing import parse_int64
 from tallyrank.streaming.source import read_integer_stream, read_integer_text_stream
 from tallyrank.streaming.windows import MinuteWindowSink, window_results
 
-STREAM_TABLE_GLOB = "int_stream.parquet"
+# A pattern, as a stream source takes no plain file path; it matches a single file and a folder of part files.
+STREAM_TABLE_GLOB = "int_stream[.]parquet"
+MAX_FILES_SETTING = "spark.tallyrank.stream.maxFilesPerTrigger"
 
 
 def _run(stream: DataFrame, sink, root: str, output_mode: str = "append") -> None:
@@ -36,7 +38,13 @@ def _run(stream: DataFrame, sink, root: str, output_mode: str = "append") -> Non
 
 
 def _stream(spark: SparkSession, folder: str, file_glob: str | None) -> DataFrame:
-    return read_integer_stream(spark, folder, file_glob=file_glob)
+    """The stream of a table in ``folder``, or of all its files without ``file_glob``.
+
+    The session setting ``spark.tallyrank.stream.maxFilesPerTrigger`` bounds the files of an
+    epoch; it needs files in ascending order of their batches.
+    """
+    path = f"{folder}/{file_glob}" if file_glob else folder
+    return read_integer_stream(spark, path, max_files_per_trigger=int_setting(spark, MAX_FILES_SETTING, 0) or None)
 
 
 def running_stats_job(

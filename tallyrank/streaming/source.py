@@ -10,16 +10,14 @@ INT_STREAM_SCHEMA = (
 
 
 def read_integer_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``folder`` with the declared schema.
 
-    ``file_glob`` restricts the files read (for a folder shared with other
-    tables); ``max_files_per_trigger`` bounds the work of each micro-batch.
+    ``folder`` may be a pattern that matches files or folders;
+    ``max_files_per_trigger`` bounds the work of each micro-batch.
     """
     reader = spark.readStream.schema(INT_STREAM_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

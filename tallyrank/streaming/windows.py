@@ -99,15 +99,16 @@ class MinuteWindowSink:
 
 
 def window_results(spark: SparkSession, state_root: str, output_root: str) -> DataFrame:
-    """Windows closed by the watermark plus those still open in the latest state."""
+    """Windows closed by the watermark plus those still open in the latest state.
+
+    Every epoch writes a state, so a missing one means that the job read nothing; that
+    is an error, not an empty result.
+    """
+    states = spark.read.parquet(state_root)
     try:
         closed = spark.read.parquet(output_root).select(*OUTPUT_COLUMNS)
     except AnalysisException:
         closed = spark.createDataFrame([], "window_start timestamp, n_rows bigint, max_value bigint")
-    try:
-        states = spark.read.parquet(state_root)
-    except AnalysisException:
-        return closed
     latest = states.agg(F.max("epoch")).first()[0]
     still_open = states.where((F.col("epoch") == latest) & (F.col("kind") == "window")).select(*OUTPUT_COLUMNS)
     return closed.unionByName(still_open)
