@@ -6,14 +6,13 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import islice
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 LONGEST_CACHED = 64
-CLOSING = ".,;:!?"
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+LETTERS = re.compile(r"([ \n]?)([A-Za-z]+)([.,;:!?]*)")
 
 
 def tokenizer_path(name: str) -> str:
@@ -21,108 +20,67 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-class _Irregular(Exception):
-    """A piece of text whose ids depend on what stands beside it."""
-
-
-class _Pieces(dict):
-    """Ids (little-endian unsigned 32-bit) of the words met lately, encoded on first use."""
-
-    def __init__(self, encode, prefix: str):
-        super().__init__()
-        self.encode, self.prefix, self.older = encode, prefix, {}
-
-    def __missing__(self, word: str) -> bytes:
-        if (found := self.older.get(word)) is None:
-            if not word or word[0].isspace() or word[-1].isspace():
-                raise _Irregular
-            body = word.rstrip(CLOSING)
-            if len(body) < len(word) and body[-1:].isalnum():
-                found = self[body] + self.encode(word[len(body) :])
-            else:
-                found = self.encode(self.prefix + word)
-        self.keep(word, found)
-        return found
-
-    def keep(self, word: str, ids: bytes) -> None:
-        if len(word) <= LONGEST_CACHED:
-            if len(self) >= CACHED_WORDS:
-                self.older = dict(self)
-                self.clear()
-            self[word] = ids
-
-
-class _SpacedPieces(_Pieces):
-    """The same for words after a space; those that open a line carry its line feed."""
-
-    def __init__(self, encode, bare: _Pieces):
-        super().__init__(encode, " ")
-        self.bare = bare
-
-    def __missing__(self, word: str) -> bytes:
-        if word[:1] != "\n":
-            return super().__missing__(word)
-        found = self.encode("\n") + self.bare[word[1:]]
-        self.keep(word, found)
-        return found
-
-
 class TextEncoder:
     """Encodes whole texts by remembering the ids of words.
 
     Byte-level and word-level vocabularies never merge across the start of a run of
-    white space, nor letters or digits with the punctuation after them, so a text's
-    ids are those of such parts in a row. Words recur, which makes this several times
-    faster than encoding each text afresh. Where white space comes in longer runs the
-    text is cut before each run instead, and if even that could change the ids, it is
-    encoded as a whole.
+    white space, so a text's ids are those of its words in a row, each with the white
+    space before it. Words recur, and new ones are encoded together with a mark between
+    them, which makes this several times faster than encoding each text afresh. Where
+    other white space stands at the edge of a word, the text is encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.known: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.normal = normalizer.normalize_str if normalizer else str
-        self.split = splitter.pre_tokenize_str
-        self.lowers = self.normal("A") == "a"
-        self.space = self.split(self.normal(" a"))[0][0].removesuffix("a")
-        self.first = _Pieces(self.word, "")
-        self.rest = _SpacedPieces(self.word, self.first)
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        space = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")[0][0]
+        self.space = space.removesuffix("a")
+        self.edges = {"": b""}
 
     def plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def word(self, text: str) -> bytes:
-        """Ids of one word with its space; the model alone does, without the records of a whole text."""
-        bare = text.removeprefix(" ")
-        if bare.isascii() and bare.isalpha():
-            pieces = [(self.space if bare is not text else "") + (bare.lower() if self.lowers else bare)]
-        else:
-            pieces = [piece for piece, _ in self.split(self.normal(text))]
-        return array("I", [token.id for piece in pieces for token in self.model.tokenize(piece)]).tobytes()
+    def edge(self, text: str) -> bytes:
+        """Ids of a line feed or of punctuation, which are few."""
+        if text not in self.edges:
+            if len(text) > 3:
+                return self.plain(text)
+            self.edges[text] = self.plain(text)
+        return self.edges[text]
+
+    def word(self, word: str) -> bytes:
+        """Ids of a new word; the model alone does for letters, without the records of a whole text."""
+        if not (parts := LETTERS.fullmatch(word)):
+            return self.plain(word)
+        before, letters, after = parts.groups()
+        if after and (found := self.known.get(before + letters)) is not None:
+            return found + self.edge(after)
+        if self.lowers:
+            letters = letters.lower()
+        ids = array("I", [token.id for token in self.model.tokenize(self.space + letters if before == " " else letters)])
+        return (self.edge(before) if before == "\n" else b"") + ids.tobytes() + self.edge(after)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for a null."""
         if not text:
             return b""
-        words = text.replace("\n", " \n").split(" ")
-        try:
-            return self.first[words[0]] + b"".join(map(self.rest.__getitem__, islice(words, 1, None)))
-        except _Irregular:
-            pass
-        chunks = CHUNKS.findall(text)
-        if any(chunk[-1].isspace() or chunk.lstrip(" \n")[0].isspace() for chunk in chunks[:-1]):
-            return self.plain(text)
-        return b"".join(map(self.chunk, chunks))
-
-    def chunk(self, chunk: str) -> bytes:
-        if chunk[0] == " " and chunk[1:2] not in ("", " ", "\n"):
-            try:
-                return self.rest[chunk[1:]]
-            except _Irregular:
-                pass
-        return self.plain(chunk)
+        words = CHUNKS.findall(text)
+        if new := set(words).difference(self.known):
+            if any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
+                return self.plain(text)
+            if len(self.known) > CACHED_WORDS:
+                self.known.clear()
+                new = set(words)
+            self.known.update(zip(new, map(self.word, new), strict=True))
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del self.known[word]
+        return ids
 
 
 @lru_cache(maxsize=1)
