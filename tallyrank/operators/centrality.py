@@ -35,7 +35,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.graph import line_pairs
@@ -205,7 +205,8 @@ def power_iteration(
 
     Per round: one job computes and checkpoints the product, one aggregation
     gives the norm, row count and largest value, and (for winners) one more
-    finds the lowest id within the tie tolerance of the best.
+    finds the lowest id within the tie tolerance of the best. The stored edges are
+    released at the end; another run on the same graph computes them again.
     """
     if norm not in ("l2", "sumsq"):
         raise ValueError(f"unknown norm {norm!r}")
@@ -228,9 +229,17 @@ def power_iteration(
         if track_winners is True or (track_winners == "last" and k == rounds):
             winner, score = _winner(graph, vec, n_rows, best)
         results.append(RoundResult(k, vec, winner, score))
+    graph.edges.unpersist()
     return results
 
 
+def final_vector(graph: RankingGraph, results: list[RoundResult], start: DataFrame | None) -> DataFrame:
+    """The vector after the last round; without any round, the start vector."""
+    if results:
+        return results[-1].vector
+    return uniform_start(graph) if start is None else start.select("node_id", "v")
+
+
 def scores(graph: RankingGraph, vec: DataFrame) -> DataFrame:
     """``(node_id, score)`` for every node of the graph; 0 where the vector has no row."""
     return graph.nodes.join(vec, "node_id", "left").select("node_id", F.coalesce("v", F.lit(0.0)).alias("score"))
@@ -241,7 +250,7 @@ def eigenvector_centrality(
 ) -> DataFrame:
     """``(node_id, score)`` after ``rounds`` rounds, for every node."""
     results = power_iteration(graph, rounds, start, norm)
-    return scores(graph, results[-1].vector)
+    return scores(graph, final_vector(graph, results, start))
 
 
 def winners_by_round(
@@ -258,25 +267,53 @@ def most_important_node(
     graph: RankingGraph, rounds: int = 6, start: DataFrame | None = None, norm: str = "l2"
 ) -> DataFrame:
     """``(node_id, score)``: the winner after ``rounds`` rounds (one row)."""
-    last = power_iteration(graph, rounds, start, norm, track_winners="last")[-1]
+    results = power_iteration(graph, rounds, start, norm, track_winners="last")
+    if results:
+        winner, score = results[-1].winner, results[-1].score
+    else:
+        winner, score = _winner(graph, scores(graph, final_vector(graph, results, start)).withColumnRenamed("score", "v"), 0, None)
     spark = graph.nodes.sparkSession
-    return spark.createDataFrame([(last.winner, float(last.score))], "node_id bigint, score double")
+    return spark.createDataFrame([(winner, float(score))], "node_id bigint, score double")
 
 
 def top_k(graph: RankingGraph, vec: DataFrame, k: int = 10) -> DataFrame:
     """``(rank, node_id, score)`` for the ``k`` best nodes.
 
-    Scores equal up to ``TIE_TOLERANCE`` of the best score share a rank key
-    and are ordered by id. Spark keeps only ``k`` rows per task while
-    ordering (a bounded top-k), so no task holds more than ``k`` rows.
+    Each rank goes to the lowest id among the nodes left whose score is within
+    ``TIE_TOLERANCE`` (relative) of the highest score left. That highest score is
+    always among the ``k`` highest of all, the only scores the driver holds.
     """
-    dense = scores(graph, vec)
-    best = dense.agg(F.max(F.abs("score")).alias("m")).first()["m"] or 0.0
-    if best > 0.0:
-        key = F.round(F.col("score") / F.lit(best) / F.lit(TIE_TOLERANCE))
-    else:
-        key = F.lit(0.0)
-    order = [F.desc("_key"), F.asc("node_id")]
-    top = dense.withColumn("_key", key).orderBy(*order).limit(k)
-    # The window runs over at most k rows.
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "node_id", "score")
+    dense = cut_lineage(scores(graph, vec))
+    highest = dense.orderBy(F.desc("score")).limit(k).collect()
+    ranked: list[tuple[int, int, float]] = []
+    for rank in range(1, len(highest) + 1):
+        taken = [node for _, node, _ in ranked]
+        best = next(row["score"] for row in highest if row["node_id"] not in taken)
+        tied = dense.where((F.col("score") >= best - TIE_TOLERANCE * abs(best)) & ~F.col("node_id").isin(taken))
+        row = tied.agg(F.min(F.struct("node_id", "score")).alias("w")).first()["w"]
+        ranked.append((rank, row["node_id"], row["score"]))
+    return dense.sparkSession.createDataFrame(ranked, "rank int, node_id bigint, score double")
+
+
+def pagerank(edges: DataFrame, nodes: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """``(node_id, score)``: PageRank of every node; scores sum to 1.
+
+    ``edges`` has a row ``(src, dst)`` for every link, repeated ones included. Each
+    round divides a node's score among its links, and what nodes without links hold
+    among all nodes. Links are turned round once, so that a round is the same
+    product as in the other rankings.
+    """
+    graph = prepare_graph_from_edges(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), nodes)
+    links = edges.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).alias("links"))
+    links = cut_lineage(graph.nodes.join(links, "node_id", "left"))
+    share = 1.0 / max(graph.n_nodes, 1)
+    ranks = links.withColumn("v", F.lit(share))
+    for _ in range(rounds):
+        unlinked = ranks.where(F.col("links").isNull()).agg(F.sum("v")).first()[0] or 0.0
+        given = multiply(graph, ranks.where(F.col("links").isNotNull()).select("node_id", (F.col("v") / F.col("links")).alias("v")))
+        received = F.coalesce("y", F.lit(0.0)) + F.lit(unlinked * share)
+        ranks = cut_lineage(
+            links.join(given, "node_id", "left").select("node_id", "links", (F.lit((1 - damping) * share) + F.lit(damping) * received).alias("v"))
+        )
+    graph.edges.unpersist()
+    return ranks.select("node_id", F.col("v").alias("score"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.sketches import CLASSIC_PHI, PROJECT_PHI
 from tallyrank.operators import sketches, stats
-from tallyrank.session import cut_lineage, scratch_path
+from tallyrank.session import cut_lineage, output_target, scratch_path
 from tallyrank.sources.integers import REJECTED, VALID, parse_integer_lines, valid_integers
 from tallyrank.sources.sinks import write_key_values, write_lines
 from tallyrank.sources.tables import read_table
@@ -72,9 +72,12 @@ def load_integer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_job(spark, data_dir).values
 
 
-def integer_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that are not integers, blank ones included, exactly as stored."""
-    return load_job(spark, data_dir).quarantine
+def integer_line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the lines that are not integers, blank ones included, as stored, to a table of their own."""
+    path, mode = output_target(spark, output_dir, "integer_quarantine")
+    rejected = parse_integer_lines(integer_lines(spark, data_dir)).where(F.col("status") == REJECTED)
+    rejected.select(*LINE_COLUMNS).write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
 
 
 def integer_file_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,6 +96,26 @@ def integer_file_report(spark: SparkSession, data_dir: str, output_dir: str | No
     return report
 
 
+def duplicate_integer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(file_name, original_name, n_lines)`` of files that repeat an earlier one line by line.
+
+    Files are compared by their line count and two independent 64-bit hashes of
+    every numbered line, summed, so a file's lines are never brought together.
+    """
+    numbered = [F.col("line_no"), F.col("line").isNull(), F.col("line")]
+    content = [
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.xxhash64(*numbered).cast("decimal(38,0)")).alias("hash"),
+        F.sum(F.xxhash64(F.lit("second"), *numbered).cast("decimal(38,0)")).alias("second_hash"),
+    ]
+    files = integer_lines(spark, data_dir).groupBy("file_name").agg(F.min("line_id").alias("first_line"), *content)
+    same = ["n_lines", "hash", "second_hash"]
+    files = cut_lineage(files)
+    originals = files.groupBy(*same).agg(F.min_by("file_name", "first_line").alias("original_name"), F.count(F.lit(1)).alias("copies"))
+    copies = files.join(originals.where(F.col("copies") > 1), same)
+    return copies.where(~F.col("file_name").eqNullSafe(F.col("original_name"))).select("file_name", "original_name", "n_lines")
+
+
 def max_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.max_value(integer_values(spark, data_dir))
 
@@ -187,3 +210,11 @@ FROM (SELECT coalesce(min(range), 7) AS r FROM range(7) WHERE range NOT IN (SELE
 FM_DISTINCT_ESTIMATE_CLASSIC_PHI_SQL = INTEGER_VALUES_SQL + """
 SELECT CAST(r AS INTEGER) AS r, CAST(floor(pow(2, r) / 0.77351) AS BIGINT) AS estimate
 FROM (SELECT coalesce(min(range), 7) AS r FROM range(7) WHERE range NOT IN (SELECT bucket FROM buckets))"""
+DUPLICATE_INTEGER_FILES_SQL = """
+WITH files AS (
+    SELECT file_name, min(line_id) AS first_line, count(*) AS n_lines,
+           list({'no': line_no, 'line': line} ORDER BY line_no, line) AS content
+    FROM int_lines GROUP BY file_name),
+originals AS (SELECT content, arg_min(file_name, first_line) AS original_name FROM files GROUP BY content)
+SELECT f.file_name, o.original_name, f.n_lines
+FROM files f JOIN originals o USING (content) WHERE f.file_name IS DISTINCT FROM o.original_name"""

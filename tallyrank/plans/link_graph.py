@@ -54,9 +54,12 @@ def load_adjacency(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.parquet(out).where(F.col("status") == VALID).select("line_id", "src", "neighbors")
 
 
-def adjacency_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that are neither blank nor parseable, as stored."""
-    return parsed_lines(spark, data_dir).where(F.col("status") == "invalid").select("line_id", "shard", "line")
+def adjacency_line_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the lines that are neither blank nor parseable, as stored, to a table of their own."""
+    path, mode = output_target(spark, output_dir, "adjacency_quarantine")
+    invalid = parsed_lines(spark, data_dir).where(F.col("status") == "invalid")
+    invalid.select("line_id", "shard", "line").write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
 
 
 def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +145,7 @@ def sum_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def matvec_sparse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``A · size`` without zero rows; cells written as ``i,0<TAB>value``.
 
-    The job's own output folder is replaced on a rerun; a caller's folder must not exist yet.
+    Every run writes a new folder; one that the caller names must not exist yet.
     """
     x = vector(entries(spark, data_dir), "size")
     product = cut_lineage(linalg.matvec(cells(spark, data_dir), x, drop_zeros=True))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators import centrality
+from tallyrank.operators import graph as graph_ops
 from tallyrank.plans.link_graph import adjacency, entries, load_adjacency
 from tallyrank.session import output_target, scratch_path
 from tallyrank.sources.sinks import write_key_values, write_lines
@@ -18,6 +19,7 @@ from tallyrank.sources.vectors import vector
 
 ROUNDS = 6
 TOP_K = 10
+PAGERANK_ROUNDS = 20
 
 
 def _graph(spark: SparkSession, data_dir: str, dedupe: bool = False) -> centrality.RankingGraph:
@@ -36,63 +38,73 @@ def with_titles(spark: SparkSession, data_dir: str, rows: DataFrame, ids: list[i
     return rows.join(titles, "node_id", "left")
 
 
-def eigenvector_centrality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scores of every node after six Euclidean rounds from the ``start`` vector; written as ``id<TAB>score``."""
+def eigenvector_centrality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
+    """Scores of every node after the Euclidean rounds from the ``start`` vector; written as ``id<TAB>score``."""
     graph = _graph(spark, data_dir)
     start = vector(entries(spark, data_dir), "start")
-    result = centrality.eigenvector_centrality(graph, ROUNDS, start=start, norm="l2")
+    result = centrality.eigenvector_centrality(graph, rounds, start=start, norm="l2")
     out, mode = output_target(spark, output_dir, "centrality")
     write_key_values(result, out, "node_id", "score", mode=mode)
     return spark.read.csv(out, sep="\t", schema="node_id bigint, score double")
 
 
-def most_important_node_from_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_important_node_from_start(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     graph = _graph(spark, data_dir)
     start = vector(entries(spark, data_dir), "start")
-    return centrality.most_important_node(graph, ROUNDS, start=start)
+    return centrality.most_important_node(graph, rounds, start=start)
 
 
-def eigenvector_centrality_sumsq(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.eigenvector_centrality(_graph(spark, data_dir), ROUNDS, norm="sumsq")
+def eigenvector_centrality_sumsq(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    return centrality.eigenvector_centrality(_graph(spark, data_dir), rounds, norm="sumsq")
 
 
-def eigenvector_centrality_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.eigenvector_centrality(_graph(spark, data_dir, dedupe=True), ROUNDS)
+def eigenvector_centrality_dedup(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    return centrality.eigenvector_centrality(_graph(spark, data_dir, dedupe=True), rounds)
 
 
-def top_node_by_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.winners_by_round(_graph(spark, data_dir), ROUNDS)
+def top_node_by_iteration(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    return centrality.winners_by_round(_graph(spark, data_dir), rounds)
 
 
-def most_important_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    return centrality.most_important_node(_graph(spark, data_dir), ROUNDS)
+def most_important_node(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    return centrality.most_important_node(_graph(spark, data_dir), rounds)
 
 
-def label_top_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    winner = most_important_node(spark, data_dir)
+def label_top_node(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    winner = most_important_node(spark, data_dir, rounds)
     ids = [r["node_id"] for r in winner.collect()]  # one row
     return with_titles(spark, data_dir, winner, ids).select("node_id", "score", "title")
 
 
-def centrality_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def centrality_top_k(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     graph = _graph(spark, data_dir)
-    final = centrality.power_iteration(graph, ROUNDS)[-1].vector
+    final = centrality.final_vector(graph, centrality.power_iteration(graph, rounds), None)
     top = centrality.top_k(graph, final, TOP_K)
     ids = [r["node_id"] for r in top.collect()]  # at most TOP_K rows
     return with_titles(spark, data_dir, top, ids).select("rank", "node_id", "score", "title").orderBy("rank")
 
 
-def most_important_node_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pagerank(spark: SparkSession, data_dir: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
+    """PageRank of every node, where pages without links don't lose the score they hold."""
+    adj = adjacency(spark, data_dir)
+    return centrality.pagerank(graph_ops.edges(adj).select("src", "dst"), graph_ops.node_ids(adj), rounds)
+
+
+def most_important_node_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
     """The whole ranking job.
 
     Loads the shards once (quarantining bad lines), keeps the parsed edges for
-    all rounds, ranks for rounds 1..6 and writes one text line per round:
+    all rounds, ranks every round and writes one text line per round:
     ``round<TAB>node_id<TAB>title``.
     """
     out = output_dir or scratch_path(spark, "ranking_report")
     adj = load_adjacency(spark, data_dir, f"{out}/adjacency")
     graph = centrality.prepare_graph(adj)
-    winners = centrality.winners_by_round(graph, ROUNDS)
+    winners = centrality.winners_by_round(graph, rounds)
     ids = [r["node_id"] for r in winners.collect()]  # one row per round
     report = with_titles(spark, data_dir, winners, ids).select("round", "node_id", "score", "title").orderBy("round")
     line = F.concat_ws("\t", F.col("round").cast("string"), F.col("node_id").cast("string"), F.coalesce("title", F.lit("")))
@@ -151,16 +163,28 @@ LABEL_TOP_NODE_SQL = _ranking_sql(
     "SELECT w.node_id, w.score, t.title FROM winners w LEFT JOIN node_titles t ON t.node_id = w.node_id "
     "WHERE w.round = 6",
 )
-CENTRALITY_TOP_K_SQL = _ranking_sql(
-    "uniform", "l2", "n_links::DOUBLE",
-    "SELECT CAST(row_number() OVER (ORDER BY k DESC, node_id) AS INTEGER) AS rank, node_id, score, title FROM ("
-    "SELECT r.node_id, r.v AS score, t.title, "
-    "CASE WHEN m.m > 0 THEN round(r.v / m.m / 1e-9) ELSE 0 END AS k "
-    "FROM r6 r CROSS JOIN (SELECT max(abs(v)) AS m FROM r6) m LEFT JOIN node_titles t ON t.node_id = r.node_id "
-    "ORDER BY k DESC, r.node_id LIMIT 10)",
-)
 MOST_IMPORTANT_NODE_REPORT_SQL = _ranking_sql(
     "uniform", "l2", "n_links::DOUBLE",
     "SELECT CAST(w.round AS INTEGER) AS round, w.node_id, w.score, t.title "
     "FROM winners w LEFT JOIN node_titles t ON t.node_id = w.node_id",
 )
+
+
+def _pagerank_sql(rounds: int = PAGERANK_ROUNDS) -> str:
+    """Reference SQL (DuckDB dialect) with the rounds unrolled as materialised CTEs."""
+    from tallyrank.plans.link_graph import LINK_EDGES_SQL
+
+    ctes = [
+        "o AS MATERIALIZED (SELECT n.node_id, count(e.dst) AS links FROM nodes n LEFT JOIN edges e ON e.src = n.node_id GROUP BY n.node_id)",
+        "r0 AS MATERIALIZED (SELECT node_id, links, 1.0::DOUBLE / (SELECT count(*) FROM nodes) AS v FROM o)",
+    ]
+    for k in range(1, rounds + 1):
+        ctes.append(
+            f"r{k} AS MATERIALIZED (SELECT o.node_id, o.links, 0.15::DOUBLE / (SELECT count(*) FROM nodes) + 0.85::DOUBLE * (coalesce(g.y, 0) "
+            f"+ (SELECT coalesce(sum(v), 0) FROM r{k - 1} WHERE links = 0) / (SELECT count(*) FROM nodes)) AS v FROM o LEFT JOIN "
+            f"(SELECT p.dst, sum(p.n_links * r.v / r.links) AS y FROM pairs p JOIN r{k - 1} r ON r.node_id = p.src GROUP BY p.dst) g ON g.dst = o.node_id)"
+        )
+    return LINK_EDGES_SQL + ", " + ", ".join(ctes) + f" SELECT node_id, v AS score FROM r{rounds}"
+
+
+PAGERANK_SQL = _pagerank_sql()

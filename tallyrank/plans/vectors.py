@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrank.operators import linalg
 from tallyrank.plans.link_graph import entries
@@ -10,10 +11,20 @@ from tallyrank.session import output_target
 from tallyrank.sources.vectors import latest_entries, vector
 
 
-def load_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the entries (later ``entry_id`` wins) into a vector table keyed by name and node."""
+def load_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """Merge the entries (later ``entry_id`` wins) into a vector table keyed by name and node.
+
+    ``stored`` is the table of an earlier load, which the new entries are merged with.
+    The result is a new table, so that readers of the earlier one aren't disturbed.
+    """
     out, mode = output_target(spark, output_dir, "vectors")
-    latest_entries(entries(spark, data_dir)).write.mode(mode).partitionBy("vector_name").parquet(out)
+    rows = entries(spark, data_dir)
+    if stored is not None:
+        rows = rows.unionByName(spark.read.parquet(stored))
+    latest = rows.groupBy("vector_name", "node_id").agg(F.max("entry_id").alias("entry_id"), F.max_by("v", "entry_id").alias("v"))
+    latest.write.mode(mode).parquet(out)
     return spark.read.parquet(out).select("vector_name", "node_id", "v")
 
 

@@ -20,7 +20,8 @@ Each epoch (one call of ``foreachBatch``):
    prefix and open rows to ``<state>/epoch=<e>``, both replaced if the epoch
    is retried.
 
-State therefore holds two rows whatever the stream's volume; only the exact
+A closed batch that gets more rows stops the job with an error, as its row is already
+published. State therefore holds two rows whatever the stream's volume; only the exact
 distinct count keeps a table of the values seen (its size is the number of
 different values, as exactness requires).
 """
@@ -103,8 +104,11 @@ class EpochResult:
     state: DataFrame  # prefix and open rows
 
 
-def advance(new_partials: DataFrame, previous: DataFrame) -> EpochResult:
-    """Merge one epoch's partials into the previous state (see module docstring)."""
+def advance(new_partials: DataFrame, previous: DataFrame, closed: int | None = None) -> EpochResult:
+    """Merge one epoch's partials into the previous state (see module docstring).
+
+    ``closed`` is the highest batch that the previous state has closed.
+    """
     prefix = previous.where(F.col("kind") == "prefix").drop("kind").withColumn("batch_id", F.lit(PREFIX_ID))
     open_rows = previous.where(F.col("kind") == "open").drop("kind")
     merged = (
@@ -150,7 +154,10 @@ def advance(new_partials: DataFrame, previous: DataFrame) -> EpochResult:
     last = F.max("batch_id").over(Window.partitionBy(F.lit(0)))
     flagged = everything.withColumn("closed", (F.col("batch_id") == PREFIX_ID) | (F.col("batch_id") < last))
     new_prefix = (
-        flagged.where(F.col("closed")).groupBy().agg(*_merge_aggs()).withColumn("batch_id", F.lit(None).cast("bigint"))
+        flagged.where(F.col("closed"))
+        .groupBy()
+        .agg(F.max(F.when(F.col("batch_id") != PREFIX_ID, F.col("batch_id"))).alias("batch_id"), *_merge_aggs())
+        .withColumn("batch_id", F.coalesce("batch_id", F.lit(closed).cast("bigint")))
     ).where(F.col("n_rows").isNotNull())
     new_open = flagged.where(~F.col("closed")).drop("closed")
     state = new_prefix.withColumn("kind", F.lit("prefix")).unionByName(new_open.withColumn("kind", F.lit("open")))
@@ -191,7 +198,11 @@ class RunningStatsSink:
         # recomputes it from this epoch's input.
         epoch_partials = partials(rows, new_counts, self.with_sketch).persist()
         try:
-            result = advance(epoch_partials, previous)
+            closed = previous.where("kind = 'prefix'").agg(F.max("batch_id")).first()[0]
+            first = epoch_partials.agg(F.min("batch_id")).first()[0] if closed is not None else None
+            if first is not None and first <= closed:
+                raise ValueError(f"rows of batch {first} arrived after batch {closed} was closed; read batches in ascending order")
+            result = advance(epoch_partials, previous, closed)
             # Published rows and state are tiny (one row per logical batch).
             result.published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
             write_state(result.state.coalesce(1), self.state_root, epoch_id)
