@@ -50,20 +50,24 @@ def find_notices(files: DataFrame, templates: DataFrame, least: float = 0.6) ->
         terms.join(F.broadcast(key_terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("lines")), "term", "left"
     ).select("term", F.coalesce("lines", F.lit(0)).alias("lines")))
     weight = F.log((total + 1) / (F.col("lines") + 1)) + 1
-    rare = spread.where(F.col("lines") <= 0.01 * total).select("term")
-    chosen = cut_lineage(terms.join(F.broadcast(rare), "term", "left_semi").select("file_id", "line").distinct())
-    vectors = terms.join(chosen, ["file_id", "line"]).groupBy("file_id", "line", "term").agg(F.count("*").alias("times"))
+    rare = [F.lit(row["term"]) for row in spread.where(F.col("lines") <= 0.01 * total).collect()]
+    likely = lines.where(F.arrays_overlap(_terms(F.col("text")), F.array(*rare).cast("array<string>"))).select("file_id", "text")
+    # Many files have the same lines; each text is scored once.
+    texts = likely.select("text").distinct()
+    vectors = texts.select("text", F.explode(_terms(F.col("text"))).alias("term")).groupBy("text", "term").agg(F.count("*").alias("times"))
     # A term that no template has only lengthens the line's vector; it counts as one that hardly any line has.
     weighed = vectors.join(F.broadcast(spread.withColumn("idf", weight)), "term", "left").withColumn(
         "w", F.col("times") * F.coalesce("idf", F.log(total + 1) + 1)
     )
-    norms = weighed.groupBy("file_id", "line").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    norms = weighed.groupBy("text").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
     known = wanted.join(spread, "term").select("license", "term", (F.col("own") * weight).alias("v"))
     lengths = known.groupBy("license").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
-    dots = weighed.join(F.broadcast(known), "term").groupBy("file_id", "line", "license").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(norms, ["file_id", "line"]).join(F.broadcast(lengths), "license")
+    dots = weighed.join(F.broadcast(known), "term").groupBy("text", "license").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
+    scored = dots.join(norms, "text").join(F.broadcast(lengths), "license")
     scored = scored.withColumn("similarity", F.round(F.col("dot") / (F.col("norm") * F.col("length")), 9)).where(F.col("similarity") >= least)
-    best = scored.groupBy("file_id").agg(F.min(F.struct((-F.col("similarity")).alias("s"), "license")).alias("best"))
+    nearest = F.min(F.struct((-F.col("similarity")).alias("s"), "license"))
+    alike = scored.groupBy("text").agg(nearest.alias("near")).select("text", (-F.col("near.s")).alias("similarity"), "near.license")
+    best = likely.join(alike, "text").groupBy("file_id").agg(nearest.alias("best"))
     return best.select("file_id", "best.license", (-F.col("best.s")).alias("similarity"))
 
 
