@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,43 +35,60 @@ def notices(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFra
     return spark.createDataFrame(list((texts or NOTICES).items()), "license string, text string")
 
 
+def _sum(terms: Column, worth: dict[str, float], other: float = 0.0) -> Column:
+    """Sum of what the terms are worth, ``other`` for those not listed."""
+    table = F.create_map(*(F.lit(x) for pair in worth.items() for x in pair)).cast("map<string,double>")
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(F.try_element_at(table, term), F.lit(other)))
+
+
+def _length(terms: Column, weights: dict[str, float], other: float) -> Column:
+    """Euclidean length of the terms' TF-IDF vector: equal terms stand together once sorted, and n of them add n squared."""
+    table = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)).cast("map<string,double>")
+    start = F.struct(F.lit("").alias("last"), F.lit(0).alias("run"), F.lit(0.0).alias("sum"))
+
+    def add(seen: Column, term: Column) -> Column:
+        run = F.when(seen["last"] == term, seen["run"]).otherwise(0)
+        square = F.pow(F.coalesce(F.try_element_at(table, term), F.lit(other)), F.lit(2.0))
+        return F.struct(term.alias("last"), (run + 1).alias("run"), (seen["sum"] + (2 * run + 1) * square).alias("sum"))
+
+    return F.aggregate(F.array_sort(terms), start, add, lambda seen: F.sqrt(seen["sum"]))
+
+
 def find_notices(files: DataFrame, templates: DataFrame, least: float = 0.6) -> DataFrame:
     """``(file_id, license, similarity)`` of the line in each file that is most like a template.
 
     ``files`` has ``file_id`` and ``text``. A line and a template are compared by the cosine
     of their TF-IDF vectors; a term weighs by the share of all files' lines that have it.
-    Only lines that share a key term with a template (one that few lines have) are
-    scored, so most text is only counted. Ties go to the first licence by name.
+    However common a notice is, its lines are scored: only those are skipped whose
+    terms outside the templates alone make ``least`` (above 0) out of reach. Ties go to the
+    first licence by name.
     """
-    lines = files.select("file_id", F.posexplode(F.split("text", r"\n")).alias("line", "text"))
-    terms = lines.select("file_id", "line", F.explode(_terms(F.col("text"))).alias("term"))
-    wanted = templates.select("license", F.explode(_terms(F.col("text"))).alias("term")).groupBy("license", "term").agg(F.count("*").alias("own"))
-    key_terms = wanted.select("term").distinct()
-    total = F.greatest(F.lit(1), F.lit(lines.count()))
-    # Lines with each template term; there are no more such terms than the templates have words.
-    spread = cut_lineage(key_terms.join(
-        terms.join(F.broadcast(key_terms), "term", "left_semi").groupBy("term").agg(F.count("*").alias("lines")), "term", "left"
-    ).select("term", F.coalesce("lines", F.lit(0)).alias("lines")))
-    weight = F.log((total + 1) / (F.col("lines") + 1)) + 1
-    rare = [F.lit(row["term"]) for row in spread.where(F.col("lines") <= 0.01 * total).collect()]
-    likely = lines.where(F.arrays_overlap(_terms(F.col("text")), F.array(*rare).cast("array<string>"))).select("file_id", "text")
-    # Many files have the same lines; each text is scored once.
-    texts = likely.select("text").distinct()
-    vectors = texts.select("text", F.explode(_terms(F.col("text"))).alias("term")).groupBy("text", "term").agg(F.count("*").alias("times"))
+    lines = files.select("file_id", F.explode(F.transform(F.split("text", r"\n"), _terms)).alias("terms"))
+    own = {r["license"]: Counter(r["terms"]) for r in templates.select("license", _terms(F.col("text")).alias("terms")).collect() if r["terms"]}
+    known = sorted({term for terms in own.values() for term in terms})
+    # Lines with each template term, and under the empty term all lines.
+    shared = F.array_intersect("terms", F.array(*map(F.lit, known)).cast("array<string>"))
+    spread = {r["term"]: r["count"] for r in lines.select(F.explode(F.array_append(shared, F.lit(""))).alias("term")).groupBy("term").count().collect()}
+    total = spread.get("", 0)
+    weights = {term: math.log((total + 1) / (spread.get(term, 0) + 1)) + 1 for term in known}
     # A term that no template has only lengthens the line's vector; it counts as one that hardly any line has.
-    weighed = vectors.join(F.broadcast(spread.withColumn("idf", weight)), "term", "left").withColumn(
-        "w", F.col("times") * F.coalesce("idf", F.log(total + 1) + 1)
-    )
-    norms = weighed.groupBy("text").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    known = wanted.join(spread, "term").select("license", "term", (F.col("own") * weight).alias("v"))
-    lengths = known.groupBy("license").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length"))
-    dots = weighed.join(F.broadcast(known), "term").groupBy("text", "license").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
-    scored = dots.join(norms, "text").join(F.broadcast(lengths), "license")
-    scored = scored.withColumn("similarity", F.round(F.col("dot") / (F.col("norm") * F.col("length")), 9)).where(F.col("similarity") >= least)
-    nearest = F.min(F.struct((-F.col("similarity")).alias("s"), "license"))
-    alike = scored.groupBy("text").agg(nearest.alias("near")).select("text", (-F.col("near.s")).alias("similarity"), "near.license")
-    best = likely.join(alike, "text").groupBy("file_id").agg(nearest.alias("best"))
-    return best.select("file_id", "best.license", (-F.col("best.s")).alias("similarity"))
+    other = math.log(total + 1) + 1
+    pulls = {}
+    for name, terms in own.items():
+        length = math.sqrt(sum((n * weights[term]) ** 2 for term, n in terms.items()))
+        pulls[name] = {term: n * weights[term] ** 2 / length for term, n in terms.items()}
+    if not pulls:
+        return files.select("file_id", F.lit("").alias("license"), F.lit(0.0).alias("similarity")).limit(0)
+    # The line's product with any template is at most the sum of its terms' largest pulls, and n other terms make it at least sqrt(n) * other long.
+    most = {term: max(pull.get(term, 0.0) for pull in pulls.values()) for term in known}
+    inside = F.filter("terms", lambda term: term.isin(known))
+    strangers = F.size("terms") - F.size(inside)
+    likely = lines.where(F.arrays_overlap("terms", F.array(*map(F.lit, known)))).where(_sum(inside, most) >= (least - 1e-6) * other * F.sqrt(strangers))
+    # Lengths are worked out once a line, before the templates are compared.
+    measured = likely.select("file_id", "terms", F.explode(F.array(_length(F.col("terms"), weights, other))).alias("length"))
+    near = [F.struct((-F.round(_sum(F.col("terms"), pull) / F.col("length"), 9)).alias("s"), F.lit(name).alias("license")) for name, pull in pulls.items()]
+    best = measured.select("file_id", F.array_min(F.array(*near)).alias("near")).groupBy("file_id").agg(F.min("near").alias("near"))
+    return best.where(F.col("near.s") <= -least).select("file_id", "near.license", (-F.col("near.s")).alias("similarity"))
 
 
 def _folders(path: Column) -> Column:

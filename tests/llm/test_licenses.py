@@ -1,3 +1,6 @@
+import math
+import random
+
 from tallyrank.llm import licenses
 
 
@@ -26,6 +29,35 @@ def test_notices_are_matched_and_inherited(spark):
     assert licenses.license_scan(files.limit(0), licenses.notices(spark)).count() == 0
 
 
+def test_a_notice_that_every_file_has_is_found(spark):
+    for count in (1, 40, 400):
+        rows = [(i, f"# Released under the MIT License.\nvalue{i} = {i}\nprint the value of it") for i in range(count)]
+        files = spark.createDataFrame(rows, "file_id long, text string")
+        found = licenses.find_notices(files, licenses.notices(spark)).collect()
+        assert sorted((r.file_id, r.license) for r in found) == [(i, "MIT") for i in range(count)]
+
+
+def test_similarity_is_the_cosine_of_weighed_terms(spark):
+    rng = random.Random(4)
+    texts = {"A": "use of the red red fox", "B": "the fox may run"}
+    words = "use of the red fox may run x1 x2 x3".split()
+    files = {i: [[rng.choice(words) for _ in range(rng.randint(0, 9))] for _ in range(3)] for i in range(80)}
+    lines = [line for own in files.values() for line in own]
+    known = {w for t in texts.values() for w in t.split()}
+    weight = lambda w: math.log((len(lines) + 1) / (1 + (sum(w in line for line in lines) if w in known else 0))) + 1
+    weights = {w: weight(w) for w in words}
+
+    def cosine(a, b):
+        length = lambda x: math.sqrt(sum((x.count(w) * weights[w]) ** 2 for w in words))
+        return sum(a.count(w) * b.count(w) * weights[w] ** 2 for w in words) / (length(a) * length(b)) if a else 0.0
+
+    wanted = {i: max(cosine(line, t.split()) for line in own for t in texts.values()) for i, own in files.items()}
+    frame = spark.createDataFrame([(i, "\n".join(map(" ".join, own))) for i, own in files.items()], "file_id long, text string")
+    found = {r.file_id: r.similarity for r in licenses.find_notices(frame, licenses.notices(spark, texts)).collect()}
+    assert found.keys() == {i for i, x in wanted.items() if x >= 0.6} and 0 < len(found) < len(files)
+    assert all(math.isclose(found[i], wanted[i], abs_tol=1e-8) for i in found)
+
+
 def test_pages_become_files(spark):
     pages = spark.createDataFrame([(1, "http://a.example/x/?q=1", "<p>One</p><p>Two</p>"), (2, "http://a.example/x/p.html#top", None)], "page_id long, url string, html string")
     rows = {r.file_id: r for r in licenses.page_files(pages).collect()}
