@@ -5,7 +5,7 @@ a lost executor costs at most a part of one stage. All but the last return the
 columns of ``documents``. The first keeps documents in a language that can be told, the
 second one of each group of near-duplicates, the third cuts out passages that an
 earlier document has, the fourth drops documents that hold benchmark items, and the
-last places their tokens in sequences.
+last writes their token ids in training sequences.
 """
 
 from __future__ import annotations

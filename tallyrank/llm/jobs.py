@@ -22,7 +22,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's token ids in training sequences of 1024, with a checksum of the ids."""
-    return packing.packed_documents(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packing.packed_places(_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

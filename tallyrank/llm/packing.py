@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyrank.llm.tokens import text_encoder
-from tallyrank.session import cut_lineage
+from tallyrank.session import cut_lineage, scratch_path
 
 ID_BYTES = 4
 ROWS_OUT = 2048
@@ -145,10 +145,23 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000, max_rounds:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """Places of all documents' pieces in the sequences, with a checksum instead of the ids.
+    """Training sequences with the token ids of all documents, as rows of one piece each.
 
-    Ids are cheap to make again and large to move, so only ``ids_crc32`` travels.
+    The columns of ``token_pieces`` with ``sequence_id`` and ``offset``. The rows of a
+    sequence stand together by offset, so their ``ids`` in a row are the sequence.
+    Texts are encoded once, into a table of their own; only lengths are packed, and
+    the places found are joined to the ids by a number that each piece gets there.
     """
+    path = scratch_path(docs.sparkSession, "token_pieces")
+    token_pieces(docs, tokenizer, end_id, capacity).withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+    pieces = docs.sparkSession.read.parquet(path)
+    places = pack(pieces.select("_piece", "length"), capacity).drop("length")
+    placed = pieces.join(places, "_piece").drop("_piece").withColumn("piece", F.col("piece").cast("int"))
+    return placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+
+
+def packed_places(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+    """Where ``packed_documents`` would put each piece, with ``ids_crc32`` instead of the ids."""
     pieces = token_pieces(docs, tokenizer, end_id, capacity)
     slim = pieces.select("doc_id", F.col("piece").cast("int"), "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(slim, capacity)

@@ -104,3 +104,24 @@ def test_documents_are_cut_and_packed(spark):
         assert [x for r in own for x in ids(r.ids)] == plain.encode(text or "", add_special_tokens=False).ids + [2]
         assert all(r.length == 16 for r in own[1:]) and [r.start for r in own] == [sum(p.length for p in own[:k]) for k in range(len(own))]
     assert packing.pack(packing.token_pieces(docs.limit(0), path, 2, 16), 16).count() == 0
+
+
+def test_sequences_hold_the_ids_of_all_documents(spark):
+    texts = [*ODD_TEXTS, "many words here " * 40]
+    rows = [(i // 2, t) for i, t in enumerate(texts)] + [(None, "no id"), (None, "no id")]  # ids may be missing or occur twice
+    path = tokenizer_path("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    found = packing.packed_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, 2, 16).collect()
+    check_places(found, 16)
+    sequences = {}
+    for r in found:
+        own = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(own) and r.length == len(ids(r.ids)) and r.sequence_id == next(reversed(sequences))
+        own += ids(r.ids)
+    wanted = [plain.encode(t or "", add_special_tokens=False).ids + [2] for _, t in rows]
+    assert sorted(x for own in sequences.values() for x in own) == sorted(x for own in wanted for x in own)
+    for doc_id in {i for i, _ in rows}:
+        own = sorted(tuple(ids(r.ids)) for r in found if r.doc_id == doc_id)
+        cut = [[t[:len(t) % 16 or 16], *(t[k : k + 16] for k in range(len(t) % 16 or 16, len(t), 16))] for (i, _), t in zip(rows, wanted, strict=True) if i == doc_id]
+        assert own == sorted(tuple(x) for pieces in cut for x in pieces)
