@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.llm.words import find_words, mix, text_slices
+from tallyrank.llm.words import LOWER, Texts, find_words, mix, text_slices
 from tallyrank.session import cut_lineage
 
 SLOT_BITS = 16
@@ -21,10 +22,26 @@ MARKUP_TRUST = 0.9
 SUFFIX_TRUST = 0.7
 HOST_WEIGHT = 20.0
 SITE_WEIGHT = 50.0
+STRANGENESS = 0.75
+COUNTED_BYTES = 1 << 18
 
 
-def word_counts(labelled: DataFrame) -> DataFrame:
-    """``(lang, slot, n)``: words of each language's texts, hashed to 65,536 slots.
+def word_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each word, and its hash in 16 bits."""
+    words = find_words(texts)
+    return words.text, (mix(words.hash) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def letter_slots(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each pair of adjacent bytes, and the pair itself."""
+    data = LOWER[texts.data].astype(np.uint16)
+    text = np.repeat(np.arange(len(texts.edges) - 1, dtype=np.int32), np.diff(texts.edges))
+    inside = text[1:] == text[:-1]
+    return text[1:][inside], (data[:-1] << 8 | data[1:])[inside]
+
+
+def word_counts(labelled: DataFrame, slots_of: Callable[[Texts], tuple[np.ndarray, np.ndarray]] = word_slots) -> DataFrame:
+    """``(lang, slot, n)``: words of each language's texts, hashed to 65,536 slots, or what else ``slots_of`` finds.
 
     ``labelled`` has ``text`` and ``lang``; each task adds up its own counts first,
     so the result of a task is bounded whatever it reads. Null languages are left out.
@@ -34,10 +51,9 @@ def word_counts(labelled: DataFrame) -> DataFrame:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = pd.Categorical(batch.column(1).to_pylist())
-            for texts in text_slices(batch.column(0)):
-                words = find_words(texts)
-                slots = (mix(words.hash) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                codes = np.asarray(langs.codes, np.int64)[texts.first + words.text]
+            for texts in text_slices(batch.column(0), COUNTED_BYTES):
+                text, slots = slots_of(texts)
+                codes = np.asarray(langs.codes, np.int64)[texts.first + text]
                 for code in np.unique(codes[codes >= 0]).tolist():
                     counts = np.bincount(slots[codes == code], minlength=SLOTS)
                     totals[langs.categories[code]] = totals.get(langs.categories[code], 0) + counts
@@ -66,6 +82,41 @@ def fit_text_model(labelled: DataFrame) -> TextModel:
     return TextModel(word_counts(labelled).toPandas())
 
 
+class LetterModel(TextModel):
+    """Log-likelihood of letter pairs, with its mean and spread over each language's own texts."""
+
+    def __init__(self, counts: pd.DataFrame):
+        super().__init__(counts)
+        own, n = np.searchsorted(self.languages, counts["lang"]), counts["n"].to_numpy(float)
+        log = self.log[counts["slot"].to_numpy(np.int64), own].astype(float)
+        mean = lambda x: np.bincount(own, n * x, len(self.languages)) / np.bincount(own, n, len(self.languages))
+        self.mean = mean(log)
+        self.spread = np.sqrt(np.maximum(0, mean(log**2) - self.mean**2))
+
+    def strange(self, slots: np.ndarray) -> bool:
+        """Whether a text's pairs are far less likely in every language than that language's own."""
+        lacking = self.mean - self.log[slots].mean(axis=0, dtype=float)
+        return bool((lacking > STRANGENESS + 4 * self.spread / np.sqrt(len(slots))).all())
+
+
+def in_unknown_language(text: Column, shared: Broadcast) -> Column:
+    """True for texts whose letters follow each other as in none of a ``LetterModel``'s languages; null under two bytes.
+
+    New words are no sign of a new language, as any text may have them; their spelling is.
+    """
+
+    @F.pandas_udf("boolean")
+    def judge(column: pd.Series) -> pd.Series:
+        model, out = shared.value, []
+        for texts in text_slices(pa.array(column, pa.string(), from_pandas=True)):
+            own, slots = letter_slots(texts)
+            edges = np.searchsorted(own, np.arange(len(texts.edges)))
+            out += [model.strange(slots[low:high]) if high > low and model.languages else None for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+        return pd.Series(out, dtype=object)
+
+    return judge(text)
+
+
 def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     """``rows`` with ``text_log``: the mean log-likelihood of the text's words by language,
     times the square root of their number; null without words.
@@ -79,9 +130,8 @@ def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     def score(column: pd.Series) -> pd.Series:
         log, out = shared.value.log, []
         for texts in text_slices(pa.array(column, pa.string(), from_pandas=True)):
-            words = find_words(texts)
-            slots = (mix(words.hash) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-            edges = np.searchsorted(words.text, np.arange(len(texts.edges)))
+            text, slots = word_slots(texts)
+            edges = np.searchsorted(text, np.arange(len(texts.edges)))
             for low, high in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 out.append(log[slots[low:high]].sum(axis=0, dtype=float) / np.sqrt(high - low) if high > low else None)
         return pd.Series(out, dtype=object)
@@ -180,15 +230,20 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
 
 def document_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """``(doc_id, language, probability, rejected)`` of documents that declare a ``lang`` themselves.
+    """``(doc_id, language, probability, rejected)`` of documents, of which some declare their ``lang``.
 
     The text model is fitted on the declarations of all documents, and ``source`` takes
-    the place of a host. A document is rejected if nothing tells its language or
-    no language reaches the probability ``least``.
+    the place of a host. A document is rejected if nothing tells its language, if
+    no language reaches the probability ``least``, or if it declares none and is spelled like
+    none of those declared elsewhere; it then has no ``language``.
     """
+    letters = docs.sparkSession.sparkContext.broadcast(LetterModel(word_counts(docs.select("text", "lang"), letter_slots).toPandas()))
+    undeclared = F.when(F.col("lang").isNull(), F.col("text"))
     rows = docs.select(
         F.col("doc_id").cast("long"), "text", F.col("lang").alias("markup"), F.lit(None).cast("string").alias("suffix"),
-        F.col("source").cast("string").alias("host"), F.lit("").alias("site"),
+        F.col("source").cast("string").alias("host"), F.lit("").alias("site"), in_unknown_language(undeclared, letters).alias("unknown"),
     )
     found = identify(rows, fit_text_model(docs.select("text", "lang")))
+    told = ~F.coalesce("unknown", F.lit(False))
+    found = found.withColumn("language", F.when(told, F.col("language"))).withColumn("probability", F.when(told, F.col("probability")))
     return found.select("doc_id", "language", "probability", (F.coalesce("probability", F.lit(0.0)) < least).alias("rejected"))

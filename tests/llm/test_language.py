@@ -59,3 +59,16 @@ def test_documents_without_any_evidence_are_rejected(spark):
     assert {i for i, r in found.items() if r.rejected} == {900}
     assert all(found[i].language == ["en", "de", "fr"][i % 3] for i in range(60))
     assert language.document_languages(docs.limit(0)).count() == 0
+
+
+def test_undeclared_texts_in_unknown_languages_are_rejected(spark):
+    docs = documents(spark, 300)
+    # Words that no text has are likeliest in the language with the fewest texts, French here.
+    docs = docs.union(spark.createDataFrame([(500 + i, f"{WORDS[lang]} " * 4000, lang, "s1", None) for i, lang in enumerate(["en", "de"])], docs.schema))
+    # Made-up texts in languages and signs that no document declares, and clean ones with some new words.
+    strange = ["дом и река камень из " * 5, "το σπίτι και το ποτάμι " * 5, "4821 99 3075 11 620 " * 5, "talo ja joki kivi kylä yö " * 5, "家と川と石" * 9]
+    clean = ["the river house and the stone with the hive", "das haus von stein und der fluss mit haut", "la maison avec riviere et la raison", "the"]
+    rows = [(1000 + i, t, None, "s1", None) for i, t in enumerate(strange)] + [(2000 + i, t, None, "s1", None) for i, t in enumerate(clean)]
+    found = {r.doc_id: r for r in language.document_languages(docs.union(spark.createDataFrame(rows, docs.schema))).collect()}
+    assert {i for i, r in found.items() if r.rejected} == {1000 + i for i in range(len(strange))}
+    assert [found[2000 + i].language for i in range(3)] == ["en", "de", "fr"] and found[1000].language is None
