@@ -23,6 +23,8 @@ COMMON_WORDS = 40
 STATE = 16
 WINDOW = 32
 GROUP_BLOCKS = 16
+ROUNDS = 2
+ADDED = [("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")]
 ANSWER = "block long, bucket long, payload binary, key long, types long, tokens long"
 CLASS_ROW, WORD_ROW = -1, -2
 
@@ -111,16 +113,21 @@ def gradients(model: Model, before: np.ndarray, target: np.ndarray, h: np.ndarra
         grads.fresh[:] += (reset * old).T @ on_new
         on_gates = np.concatenate([back * (new - old) * update * (1 - update), on_reset_state * old * reset * (1 - reset)], axis=1)
         grads.gates[:] += old.T @ on_gates
-        np.add.at(grads.inputs, before[t], np.concatenate([on_gates, on_new], axis=1))
+        given = np.zeros((streams, len(model.inputs)), model.inputs.dtype)
+        given[one, before[t]] = 1
+        grads.inputs[:] += given.T @ np.concatenate([on_gates, on_new], axis=1)
         back = (back * (1 - update) + on_reset_state * reset + on_gates @ model.gates.T) * alive
     return loss / (steps * streams), grads, h
 
 
-def train(tokens: np.ndarray, classes: int, end: int, streams: int = 256, epochs: int = 2, rate: float = 0.01) -> Model:
-    """Truncated backpropagation through time over texts in a row, each closed by ``end``."""
-    model = new_model(classes)
-    counts = np.bincount(tokens, minlength=classes) + 0.5
-    model.bias[:] = np.log(counts / counts.sum())
+def train(tokens: np.ndarray, classes: int, end: int, streams: int = 256, epochs: int = 2, rate: float = 0.01, start: Model | None = None) -> Model:
+    """Truncated backpropagation through time over texts in a row, each closed by ``end``; goes on from ``start`` if given."""
+    if start is None:
+        model = new_model(classes)
+        counts = np.bincount(tokens, minlength=classes) + 0.5
+        model.bias[:] = np.log(counts / counts.sum())
+    else:
+        model = Model(*(w.copy() for w in start))
     streams = max(1, min(streams, len(tokens) // (4 * WINDOW)))
     length = len(tokens) // streams
     rows = tokens[: length * streams].reshape(streams, length).T
@@ -239,20 +246,76 @@ def _counted(block: Block, answers: list, n: int) -> tuple[np.ndarray, np.ndarra
     return tokens, np.concatenate(replies)[place] if len(words) else np.zeros(0, np.int64), sizes
 
 
-def _sample(joined: DataFrame, n: int, vocabulary: Vocabulary) -> np.ndarray:
-    """Classes of the training texts in some blocks, one text after the other."""
+def _classified(joined: DataFrame, n: int, vocabulary: Vocabulary) -> DataFrame:
+    """``(block, rest, classes)``: the class of every token of a block, and its other columns with the figures from counts.
+
+    ``rest`` gains ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and, under ``score``,
+    the part of it that words have within their classes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rest, texts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for number, rest, texts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 table, block = read_block(rest, texts)
                 tokens, counts, sizes = _counted(block, answers, n)
-                training = np.repeat(table["training"].fill_null(False).to_numpy(), sizes)
-                found = vocabulary.classes(tokens, counts)[0][training].astype("<u2")
-                yield pa.record_batch([pa.array([found.tobytes()], pa.binary())], ["classes"])
+                kind, share = vocabulary.classes(tokens, counts)
+                edges = np.cumsum(sizes) - sizes
+                base = np.log10((counts + SMOOTHING) / (vocabulary.tokens + SMOOTHING * (vocabulary.types + 1)))
+                known, base, share = (np.add.reduceat(x, edges) for x in ((counts > 0).astype(np.int64), base, share))
+                total = np.full(len(sizes), vocabulary.tokens, np.int64)
+                for (name, _), values in zip(ADDED, [sizes.astype(np.int64), known, total, base, share], strict=True):
+                    table = table.append_column(name, pa.array(values))
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, table.schema) as stream:
+                    stream.write_table(table.combine_chunks())
+                yield rows_of([(number, sink.getvalue().to_pybytes(), pack_array(kind.astype(np.uint8)))], ["block", "rest", "classes"])
+
+    return joined.select("block", "rest", "texts", "answers").mapInArrow(run, "block long, rest binary, classes binary")
+
+
+def _training_classes(rest: bytes, classes: bytes) -> np.ndarray:
+    table = pa.ipc.open_stream(rest).read_all()
+    training = np.repeat(table["training"].fill_null(False).to_numpy(), table["n_tokens"].to_numpy())
+    return unpack_array(classes, "u1")[training]
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows of all batches, up to ``GROUP_BLOCKS`` at a time."""
+    waiting = []
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            waiting.append(row)
+            if len(waiting) == GROUP_BLOCKS:
+                yield waiting
+                waiting = []
+    if waiting:
+        yield waiting
+
+
+def _improved(model: Model, classified: DataFrame, end: int, rate: float) -> Model:
+    """The mean of the models that each task reaches from ``model`` on its own training texts, weighed by their tokens.
+
+    Tasks return their weights as rows that are added up by place, so only one model
+    reaches the driver, however many blocks there are.
+    """
+    shared = classified.sparkSession.sparkContext.broadcast(model)
 
-    rows = joined.select("rest", "texts", "answers").mapInArrow(run, "classes binary").toPandas()
-    return np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, "<u2").astype(np.int64) for x in rows["classes"])])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = shared.value, 0
+        for rows in _in_groups(batches):
+            tokens = np.concatenate([_training_classes(*row) for row in rows]).astype(np.int64)
+            if len(tokens):
+                own, seen = train(tokens, len(own.bias), end, epochs=1, rate=rate, start=own), seen + len(tokens)
+        if seen:
+            flat = np.concatenate([[1.0], *(w.ravel() for w in own)]) * seen
+            yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(flat)], ["place", "value"])
+
+    sums = classified.select("rest", "classes").mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    if not len(sums):
+        return model
+    flat = sums.sort_values("place")["value"].to_numpy()
+    parts = np.split(flat[1:] / flat[0], np.cumsum([w.size for w in model])[:-1])
+    return Model(*(part.reshape(w.shape).astype(np.float32) for part, w in zip(parts, model, strict=True)))
 
 
 def score(docs: DataFrame, sample_blocks: int = 8) -> DataFrame:
@@ -263,61 +326,44 @@ def score(docs: DataFrame, sample_blocks: int = 8) -> DataFrame:
     probability by smoothed word counts) and ``score`` (by the recurrent model). Null
     texts are empty; a null ``training`` is false.
 
-    Word counts, classes and scores cover all texts. Only the recurrent weights, which
-    tell how classes follow each other, are fitted on a bounded part: the training
-    texts in ``sample_blocks`` blocks of two megabytes.
+    The recurrent weights start from a fit on ``sample_blocks`` blocks of two megabytes.
+    Then all training texts improve them where they are stored: each block takes part in
+    one of the ``ROUNDS``, and after each the tasks' weights are averaged.
     """
     spark = docs.sparkSession
-    added = [("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")]
-    docs = docs.drop(*(name for name, _ in added)).withColumn("doc_id", F.col("doc_id").cast("long"))
+    docs = docs.drop(*(name for name, _ in ADDED)).withColumn("doc_id", F.col("doc_id").cast("long"))
     blocks = cut_lineage(text_blocks(docs))
     size = blocks.agg(F.sum("size")).first()[0] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // (32 * block_store.BLOCK_BYTES)))
     answers = cut_lineage(_ask(blocks, n).groupBy("bucket").applyInPandas(_answer, ANSWER))
     vocabulary = _vocabulary(answers)
     replies = answers.where("block >= 0").select("block", "bucket", "payload", F.lit(0).alias("kind"))
-    few = F.broadcast(blocks.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks))
-    sampled = with_answers(blocks.join(few, "block", "left_semi"), replies.join(few, "block", "left_semi"))
     end = int(vocabulary.classes(np.array([END]), np.array([1]))[0][0])
-    model = train(_sample(sampled, n, vocabulary), BINS + COMMON_WORDS, end)
-    shared = spark.sparkContext.broadcast((vocabulary, model))
+    classified = cut_lineage(_classified(with_answers(blocks, replies), n, vocabulary))
+    chosen = [row["block"] for row in classified.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
+    few = classified.where(F.col("block").isin(chosen)).select("rest", "classes").collect()
+    model = train(np.concatenate([np.zeros(0, np.int64), *(_training_classes(*row) for row in few)]), BINS + COMMON_WORDS, end)
+    for turn in range(ROUNDS):
+        model = _improved(model, classified.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn), end, 0.01 / (turn + 1))
+    shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                waiting.append(row)
-                if len(waiting) == GROUP_BLOCKS:
-                    yield from _scored(waiting, n, end, *shared.value)
-                    waiting = []
-        if waiting:
-            yield from _scored(waiting, n, end, *shared.value)
+        for rows in _in_groups(batches):
+            yield from _scored(rows, end, shared.value)
 
     rest = docs.drop("text").schema
-    for name, kind in added:
+    for name, kind in ADDED:
         rest = rest.add(name, kind)
-    return with_answers(blocks, replies).select("rest", "texts", "answers").mapInArrow(run, rest)
+    return classified.select("rest", "classes").mapInArrow(run, rest)
 
 
-def _scored(rows: list[tuple], n: int, end: int, vocabulary: Vocabulary, model: Model) -> Iterator[pa.RecordBatch]:
+def _scored(rows: list[tuple], end: int, model: Model) -> Iterator[pa.RecordBatch]:
     """Score the texts of some blocks together."""
-    tables, classes, sizes, figures = [], [], [], []
-    for rest, texts, answers in rows:
-        table, block = read_block(rest, texts)
-        tokens, counts, own = _counted(block, answers, n)
-        kind, share = vocabulary.classes(tokens, counts)
-        edges = np.cumsum(own) - own
-        base = np.log10((counts + SMOOTHING) / (vocabulary.tokens + SMOOTHING * (vocabulary.types + 1)))
-        figures.append([np.add.reduceat(x, edges) for x in ((counts > 0).astype(np.int64), base, share)])
-        tables.append(table)
-        classes.append(kind.astype(np.int16))
-        sizes.append(own)
-    scores = text_scores(model, np.concatenate(classes), np.concatenate(sizes), end) / np.log(10)
+    tables = [pa.ipc.open_stream(rest).read_all() for rest, _ in rows]
+    classes = np.concatenate([unpack_array(x, "u1") for _, x in rows]).astype(np.int16)
+    scores = text_scores(model, classes, np.concatenate([t["n_tokens"].to_numpy() for t in tables]), end) / np.log(10)
     at = 0
-    for table, own, (known, base, share) in zip(tables, sizes, figures, strict=True):
-        total = np.full(len(own), vocabulary.tokens, np.int64)
-        columns = [own.astype(np.int64), known, total, base, scores[at : at + len(own)] + share]
-        for name, values in zip(("n_tokens", "n_known", "train_tokens", "base_score", "score"), columns, strict=True):
-            table = table.append_column(name, pa.array(values))
-        at += len(own)
-        yield from table.to_batches()
+    for table in tables:
+        total = scores[at : at + len(table)] + table["score"].to_numpy()
+        at += len(table)
+        yield from table.set_column(table.schema.get_field_index("score"), "score", pa.array(total)).to_batches()

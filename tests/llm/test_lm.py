@@ -59,3 +59,13 @@ def test_scores_of_texts_are_step_by_step_sums_and_order_is_learned():
             before = x
         assert math.isclose(score, total, rel_tol=1e-3, abs_tol=1e-3)
     assert got[0] / len(some[0]) > -0.5 > got[-1] / len(some[-1])
+
+
+def test_weights_are_learned_from_all_training_texts(spark):
+    # Each partition is a source with words of its own, and only one of them is in the first fit.
+    sources = ["a b c d ", "e f g h ", "i j k l ", "m n o p "]
+    rows = [(100 * k + i, words * 5000, True) for k, words in enumerate(sources) for i in range(40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string, training boolean")
+    found = lm.score(docs, sample_blocks=1).collect()
+    assert len(found) == len(rows)
+    assert min(r.score / r.n_tokens for r in found) > math.log10(1 / 16)  # better than any guess without order
