@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.llm import decontaminate, grammar, language, licenses, lm, packing, quality, simhash, suffixes, toxicity
+from tallyrank.llm import decontaminate, grammar, language, licenses, lm, packing, quality, simhash, suffixes, toxicity, whitening
 from tallyrank.llm.tokens import tokenizer_path
 from tallyrank.session import scratch_path
 
@@ -79,3 +79,23 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("training"))
     found = lm.score(docs)
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, in fixed point so that sums are exact.
+
+    A row for each embedding and component. ``deviation`` is the squared distance from the
+    centre times the square of the fit's size, null where that exceeds 64 bits.
+    """
+    table = _table(spark, data_dir, "embeddings").where(whitening.usable("embedding"))
+    points = table.select("vec_id", F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000).alias("x"))
+    model = whitening.fit(points, "x", components=16)
+    totals = F.array(*(F.lit(int(t)) for t in model.totals)).cast("array<long>")
+    distances = F.zip_with("x", totals, lambda x, t: F.try_subtract(F.try_multiply(F.lit(model.n), x), t))
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda a, d: F.try_add(a, F.try_multiply(d, d)))
+    found = whitening.whiten(points, "x", model).where("whitened is not null").withColumn("deviation", deviation)
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
