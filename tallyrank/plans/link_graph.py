@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.operators import graph, linalg
+from tallyrank.operators import components, graph, linalg
 from tallyrank.session import cut_lineage, output_target, scratch_path
 from tallyrank.sources.adjacency import VALID, parse_adjacency
 from tallyrank.sources.sinks import write_cells, write_key_values
@@ -113,6 +113,12 @@ def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return linalg.two_hop_paths(cells(spark, data_dir))
 
 
+def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(node_id, component_id)``: pages that can all reach each other, named after the lowest; only they hold a lasting score."""
+    adj = adjacency(spark, data_dir)
+    return components.strongly_connected_components(graph.edges(adj).select("src", "dst"), graph.node_ids(adj))
+
+
 def uniform_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(node_id, v = 1/|N|)`` over every node seen."""
     nodes = cut_lineage(graph.node_ids(adjacency(spark, data_dir)))

@@ -69,6 +69,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df, purpose: str):
+    """Write ``df`` to a new table under the checkpoint folder and return a DataFrame reading it.
+
+    For loops of many joins: the size of a checkpoint is what its plan led Spark to
+    expect, which multiplies from join to join, while a table's size is known.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Partition count for repartitions whose downstream work exceeds their input.
 
