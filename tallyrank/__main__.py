@@ -21,7 +21,7 @@ from tallyrank.plans import integer_files, integer_stream, link_graph, ranking,
 _MODULES = (integer_files, integer_stream, link_graph, ranking, vectors)
 _HELPERS = {"integer_lines", "integer_values", "link_lines", "parsed_lines", "adjacency", "entries", "cells", "merged",
             "with_titles", "load_job", "running_stats_job", "dedup_stats_job", "minute_window_job",
-            "text_stream_stats_job", "source_stats_job"}
+            "text_stream_stats_job", "text_quantiles", "start_ingest", "land_records", "landed_records", "ranking_convergence", "source_stats_job"}
 
 
 def jobs() -> dict:

@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators.graph import line_pairs
 from tallyrank.operators.linalg import densify
 from tallyrank.operators.skew import DEFAULT_SALTS, hot_keys, salt_keyed_side, salt_large_side
-from tallyrank.session import cut_lineage, int_setting, keep_partitioned, parallelism
+from tallyrank.session import cut_lineage, int_setting, keep_partitioned, parallelism, stored
 
 # Scores within this relative distance of the best count as tied (lowest id wins).
 TIE_TOLERANCE = 1e-9
@@ -233,6 +233,42 @@ def power_iteration(
     return results
 
 
+@dataclass
+class Change:
+    """What a round did: its winner, how far the scores moved, and how much longer the vector got before scaling."""
+
+    round: int
+    winner: int | None
+    change: float
+    growth: float
+
+
+def convergence(graph: RankingGraph, rounds: int, start: DataFrame | None = None) -> tuple[DataFrame, list[Change]]:
+    """The vector ``(node_id, v)`` after ``rounds`` Euclidean rounds, and a ``Change`` for each.
+
+    Scores have settled when ``change``, the Euclidean distance between the vectors before and
+    after, is near 0; ``growth`` then is the matrix's leading eigenvalue. ``start`` may be the
+    scores of an earlier run, to go on where it stopped; nodes that it lacks start at 0.
+    """
+    vec = uniform_start(graph) if start is None else start.select("node_id", "v").join(graph.nodes, "node_id", "left_semi")
+    vec = stored(vec, "convergence")
+    length = math.sqrt(vec.agg(F.sum(F.col("v") * F.col("v"))).first()[0] or 0.0)
+    changes: list[Change] = []
+    for k in range(1, rounds + 1):
+        y = stored(multiply(graph, vec), "convergence")
+        stats = y.agg(F.sum(F.col("y") * F.col("y")), F.count("*"), F.max("y")).first()
+        norm = math.sqrt(stats[0] or 0.0)
+        scaled = y.select("node_id", (F.col("y") / norm).alias("v")) if norm else y.select("node_id", F.lit(0.0).alias("v")).limit(0)
+        both = scaled.join(vec.withColumnRenamed("v", "before"), "node_id", "full")
+        step = F.coalesce("v", F.lit(0.0)) - F.coalesce("before", F.lit(0.0))
+        moved = math.sqrt(both.agg(F.sum(step * step)).first()[0] or 0.0)
+        winner, _ = _winner(graph, scaled, stats[1] if norm else 0, stats[2] / norm if norm else None)
+        changes.append(Change(k, winner, moved, norm / length if length else 0.0))
+        vec, length = scaled, 1.0 if norm else 0.0
+    graph.edges.unpersist()
+    return vec, changes
+
+
 def final_vector(graph: RankingGraph, results: list[RoundResult], start: DataFrame | None) -> DataFrame:
     """The vector after the last round; without any round, the start vector."""
     if results:

@@ -8,6 +8,7 @@ ASCII digits fitting a signed 64-bit integer; other lines are quarantined.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.sketches import CLASSIC_PHI, PROJECT_PHI
 from tallyrank.operators import sketches, stats
+from tallyrank.operators.quantiles import exact_quantiles
 from tallyrank.session import cut_lineage, output_target, scratch_path
-from tallyrank.sources.integers import REJECTED, VALID, parse_integer_lines, valid_integers
+from tallyrank.sources.integers import REJECTED, VALID, parse_integer_lines, read_integer_text, valid_integers
 from tallyrank.sources.sinks import write_key_values, write_lines
 from tallyrank.sources.tables import read_table
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
+PERCENTS = (0, 1, 5, 25, 50, 75, 95, 99, 100)
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +119,11 @@ def duplicate_integer_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.where(~F.col("file_name").eqNullSafe(F.col("original_name"))).select("file_name", "original_name", "n_lines")
 
 
+def text_quantiles(spark: SparkSession, paths: str | Sequence[str], percents: Sequence[int] = PERCENTS) -> DataFrame:
+    """Exact percentiles of all integers in text files of one integer a line; other lines are skipped."""
+    return exact_quantiles(valid_integers(read_integer_text(spark, paths)), percents)
+
+
 def max_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.max_value(integer_values(spark, data_dir))
 

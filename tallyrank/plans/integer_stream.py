@@ -9,8 +9,10 @@ again on the same folder resumes from where it stopped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.functions.sketches import N_BUCKETS
 from tallyrank.session import int_setting, scratch_path
@@ -18,11 +20,13 @@ from tallyrank.streaming.distinct import SeenValues
 from tallyrank.streaming.grouped import GroupedRunningSink, grouped_rows
 from tallyrank.streaming.running import RunningStatsSink, published_rows, with_estimates
 from tallyrank.functions.parsing import parse_int64
-from tallyrank.streaming.source import read_integer_stream, read_integer_text_stream
+from tallyrank.streaming.source import INT_STREAM_SCHEMA, read_integer_stream, read_integer_text_stream
+from tallyrank.streaming.state import epoch_path
 from tallyrank.streaming.windows import MinuteWindowSink, window_results
 
 # A pattern, as a stream source takes no plain file path; it matches a single file and a folder of part files.
 STREAM_TABLE_GLOB = "int_stream[.]parquet"
+RECORD_COLUMNS = ["source", "produced_at", "arrived_at", "batch_id", "value"]
 MAX_FILES_SETTING = "spark.tallyrank.stream.maxFilesPerTrigger"
 
 
@@ -82,9 +86,14 @@ def text_stream_stats_job(
     return with_estimates(published_rows(spark, f"{root}/output"))
 
 
+def _first_copy():
+    """The copy of a record that counts: in its first batch the earliest, then one with a value, then the smallest."""
+    return F.min(F.struct("batch_id", "arrived_at", F.col("value").isNull().alias("no_value"), "value", "produced_at", "source")).alias("first")
+
+
 def _first_copies(batch: DataFrame, epoch_id: int) -> DataFrame:
-    """Records first seen in this epoch, as ``(batch_id, value)`` of their earliest copy."""
-    return batch.where(F.col("first_seen") == F.col("last_seen")).select("first.batch_id", "first.value")
+    """``(batch_id, value)`` of the records first seen in this epoch."""
+    return batch.where("rec_id is not null and first_seen = last_seen").select("first.batch_id", "first.value")
 
 
 def dedup_stats_job(
@@ -92,34 +101,26 @@ def dedup_stats_job(
 ) -> DataFrame:
     """Running statistics counting each ``rec_id`` once, in the first batch where it appears.
 
-    A streaming aggregation keyed by ``rec_id`` keeps, in Spark's state store,
-    the earliest-arriving copy of each record (ties: a non-null value, then
-    the smallest) and the epoch it was first seen
-    (the micro-batch timestamp). Each epoch emits the records it touched;
-    those first seen in this epoch are new. The batches present in the epoch
-    are emitted too, so a batch of redeliveries alone still gets its row.
+    A streaming aggregation keyed by ``rec_id`` keeps, in Spark's state store, the
+    copy of each record that counts and the first and last epoch it was seen in, whatever
+    is redelivered (the micro-batch timestamp stands for the epoch). Each epoch emits the
+    records it touched; those first seen in it are new. Each batch is a key of its own
+    too, so a batch of redeliveries alone still gets its row.
     """
     root = root or scratch_path(spark, "int_stream_dedup")
-    stream = _stream(spark, folder, file_glob).withColumn("seen_at", F.current_timestamp())
-    records = stream.groupBy("rec_id").agg(
-        # Earliest arrival wins; among copies arriving at the same instant a
-        # non-null value, then the smallest, so the choice is deterministic.
-        F.min_by(
-            F.struct("batch_id", "value"), F.struct("arrived_at", F.col("value").isNull(), "value")
-        ).alias("first"),
-        F.min("seen_at").alias("first_seen"),
-        F.max("seen_at").alias("last_seen"),
-        F.collect_set(F.struct("seen_at", "batch_id")).alias("arrivals"),
+    no_id = F.lit(None).cast("bigint")
+    keys = F.array(F.struct("rec_id", no_id.alias("batch")), F.struct(no_id.alias("rec_id"), F.col("batch_id").alias("batch")))
+    stream = _stream(spark, folder, file_glob).withColumn("seen_at", F.current_timestamp()).withColumn("key", F.explode(keys))
+    records = stream.groupBy("key.rec_id", "key.batch").agg(
+        _first_copy(), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")
     )
 
     class DedupSink(RunningStatsSink):
         def __call__(self, batch: DataFrame, epoch_id: int) -> None:
             # The touched records are read twice (new records, batches present).
             batch = batch.persist()
-            present = batch.select(
-                F.explode(F.filter("arrivals", lambda a: a["seen_at"] == F.col("last_seen"))).alias("a")
-            ).select(F.col("a.batch_id").alias("batch_id")).distinct()
-            self.new_values = lambda rows, e: present.select("batch_id", F.lit(0).cast("bigint").alias("n_new"))
+            present = batch.where("batch is not null").select(F.col("batch").alias("batch_id"), F.lit(0).cast("bigint").alias("n_new"))
+            self.new_values = lambda rows, e: present
             try:
                 super().__call__(batch, epoch_id)
             finally:
@@ -130,6 +131,47 @@ def dedup_stats_job(
     return published_rows(spark, f"{root}/output")
 
 
+def start_ingest(
+    spark: SparkSession, folder: str, table: str, progress: str, file_glob: str | None = None, keep_running: bool = True, interval: str = "1 second"
+) -> StreamingQuery:
+    """Start a job that lands every record of the stream once in ``table``, whatever is redelivered.
+
+    It looks for new files every ``interval`` until ``stop()`` is called on the query that
+    this returns; without ``keep_running`` it ends by itself once the available input is processed. A new
+    start with the same ``progress`` folder goes on where the last one stopped.
+
+    A record is taken whole from one copy (see ``_first_copy``). Spark's state store keeps it
+    for each id, and each epoch's new records go to a folder of their own in ``table``, which a
+    retry of the epoch fills anew. A batch must not be spread over files that arrive apart.
+    """
+    stream = _stream(spark, folder, file_glob).withColumn("seen_at", F.current_timestamp())
+    records = stream.groupBy("rec_id").agg(_first_copy(), F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
+    trigger = {"processingTime": interval} if keep_running else {"availableNow": True}
+    sink = records.writeStream.outputMode("update").foreachBatch(lambda batch, epoch: land_records(batch, epoch, table))
+    return sink.option("checkpointLocation", progress).trigger(**trigger).start()
+
+
+def land_records(batch: DataFrame, epoch: int, table: str) -> None:
+    """Write the records that an epoch saw first to their place in ``table``, in place of an earlier attempt's."""
+    new = batch.where("first_seen = last_seen").select("rec_id", *(F.col(f"first.{name}") for name in RECORD_COLUMNS))
+    new.write.mode("overwrite").parquet(epoch_path(table, epoch))
+
+
+def landed_records(spark: SparkSession, table: str) -> DataFrame:
+    """The records in ``table`` so far; none before the first epoch is complete."""
+    try:
+        return spark.read.parquet(table).select("rec_id", *RECORD_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], INT_STREAM_SCHEMA)
+
+
+def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the integer stream once, from the table that the ingesting job fills."""
+    root = scratch_path(spark, "int_stream_records")
+    start_ingest(spark, data_dir, f"{root}/records", f"{root}/progress", STREAM_TABLE_GLOB, keep_running=False).awaitTermination()
+    return landed_records(spark, f"{root}/records")
+
+
 def minute_window_job(
     spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB
 ) -> DataFrame:
@@ -284,7 +326,7 @@ SELECT b.batch_id, CAST((SELECT count(*) FROM firsts f WHERE f.batch_id <= b.bat
 FROM batches b"""
 STREAM_DEDUP_RUNNING_STATS_SQL = """
 WITH records AS (
-    SELECT rec_id, min(batch_id) AS batch_id, first(value ORDER BY arrived_at, value IS NULL, value) AS value
+    SELECT rec_id, min(batch_id) AS batch_id, first(value ORDER BY batch_id, arrived_at, value IS NULL, value) AS value
     FROM int_stream GROUP BY rec_id),
 per_batch AS (
     SELECT b.batch_id, count(r.rec_id) AS n, max(r.value) AS m, sum(r.value::HUGEINT) AS s, count(r.value) AS c
@@ -292,6 +334,9 @@ per_batch AS (
 SELECT batch_id, CAST(sum(n) OVER w AS BIGINT) AS n_records, max(m) OVER w AS running_max,
        CAST(sum(s) OVER w AS DOUBLE) / sum(c) OVER w AS running_mean
 FROM per_batch WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+STREAM_INGEST_RECORDS_SQL = """
+SELECT rec_id, source, produced_at, arrived_at, batch_id, value FROM int_stream
+QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY batch_id, arrived_at, value IS NULL, value, produced_at, source) = 1"""
 STREAM_SOURCE_RUNNING_STATS_SQL = """
 WITH b AS (
     SELECT source, batch_id, count(*) AS n_rows, count(value) AS c, max(value) AS m, sum(value::HUGEINT) AS s

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators import components, graph, linalg
 from tallyrank.session import cut_lineage, output_target, scratch_path
 from tallyrank.sources.adjacency import VALID, parse_adjacency
-from tallyrank.sources.sinks import write_cells, write_key_values
+from tallyrank.sources.sinks import replace_output, write_cells, write_key_values
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.vectors import latest_entries, vector
 
@@ -151,21 +151,23 @@ def sum_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
 def matvec_sparse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``A · size`` without zero rows; cells written as ``i,0<TAB>value``.
 
-    Every run writes a new folder; one that the caller names must not exist yet.
+    A folder that the caller names is replaced if an earlier run wrote it.
     """
     x = vector(entries(spark, data_dir), "size")
     product = cut_lineage(linalg.matvec(cells(spark, data_dir), x, drop_zeros=True))
-    path, mode = output_target(spark, output_dir, "matvec_sparse")
-    write_cells(product, path, mode=mode)
+    replace_output(spark, output_dir or scratch_path(spark, "matvec_sparse"), lambda path: write_cells(product, path))
     return product
 
 
 def matvec_dense(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """``A · delta`` with a row for every source and every vector index; written as ``id<TAB>value``."""
+    """``A · delta`` with a row for every source and every vector index; written as ``id<TAB>value``.
+
+    A folder that the caller names is replaced if an earlier run wrote it.
+    """
     x = vector(entries(spark, data_dir), "delta")
     product = cut_lineage(linalg.matvec(cells(spark, data_dir), x, dense=True))
-    path, mode = output_target(spark, output_dir, "matvec_dense")
-    write_key_values(product, path, "row_id", "value", mode=mode)
+    output = output_dir or scratch_path(spark, "matvec_dense")
+    replace_output(spark, output, lambda path: write_key_values(product, path, "row_id", "value"))
     return product
 
 

@@ -6,6 +6,8 @@ Six rounds by default, from the uniform vector or from the ``start`` vector of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,13 +15,15 @@ from tallyrank.operators import centrality
 from tallyrank.operators import graph as graph_ops
 from tallyrank.plans.link_graph import adjacency, entries, load_adjacency
 from tallyrank.session import output_target, scratch_path
-from tallyrank.sources.sinks import write_key_values, write_lines
+from tallyrank.sources.adjacency import read_adjacency_text, valid_adjacency
+from tallyrank.sources.sinks import replace_output, write_key_values, write_lines
 from tallyrank.sources.tables import read_table
-from tallyrank.sources.vectors import vector
+from tallyrank.sources.vectors import read_vector_text, vector
 
 ROUNDS = 6
 TOP_K = 10
 PAGERANK_ROUNDS = 20
+SETTLING_ROUNDS = 12
 
 
 def _graph(spark: SparkSession, data_dir: str, dedupe: bool = False) -> centrality.RankingGraph:
@@ -86,6 +90,24 @@ def centrality_top_k(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -
     return with_titles(spark, data_dir, top, ids).select("rank", "node_id", "score", "title").orderBy("rank")
 
 
+def ranking_convergence(
+    spark: SparkSession, shards: str | Sequence[str], scores_dir: str | None = None, start: str | None = None, rounds: int = SETTLING_ROUNDS
+) -> DataFrame:
+    """``(round, node_id, change, growth)`` of a ranking of link shards given as text files: winners, and whether scores settle.
+
+    The last scores are written to ``scores_dir`` as ``id<TAB>score`` lines, in place of an
+    earlier run's. ``start`` names such a folder to start from, also the same one.
+    """
+    adj = valid_adjacency(read_adjacency_text(spark, shards), keep=())
+    begin = read_vector_text(spark, start) if start else None
+    graph = centrality.prepare_graph(adj)
+    last, changes = centrality.convergence(graph, rounds, begin)
+    scores = centrality.scores(graph, last)
+    replace_output(spark, scores_dir or scratch_path(spark, "ranking_scores"), lambda path: write_key_values(scores, path, "node_id", "score"))
+    rows = [(c.round, c.winner, c.change, c.growth) for c in changes]
+    return spark.createDataFrame(rows, "round int, node_id bigint, change double, growth double")
+
+
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
     """PageRank of every node, where pages without links don't lose the score they hold."""
     adj = adjacency(spark, data_dir)

@@ -53,5 +53,5 @@ def read_adjacency_text(spark: SparkSession, paths: str | Sequence[str]) -> Data
     """Read adjacency text shards as ``(shard, line)`` rows; any number of shards."""
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.text(list(paths))
+    df = spark.read.text(list(paths), lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("shard"), F.col("value").alias("line"))

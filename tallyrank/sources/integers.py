@@ -47,5 +47,5 @@ def read_integer_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     """
     if isinstance(paths, str):
         paths = [paths]
-    df = spark.read.text(list(paths))
+    df = spark.read.text(list(paths), lineSep="\n")
     return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

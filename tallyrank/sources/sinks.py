@@ -7,10 +7,39 @@ an existing folder, ``overwrite`` replaces it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+MARKER = "_tallyrank_output"
+
+
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder, then put it in the place of ``path``.
+
+    The new folder gets a marker file. A folder that exists at ``path`` without one isn't
+    an earlier output, and is refused before anything is written. An earlier output stays
+    readable until the new one is complete; it is then renamed to ``<path>.replaced-<id>``
+    beside it, for its owner to remove. If a run dies between the two renames, both folders
+    are left whole and the next run fills ``path`` again.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, run = path.rstrip("/"), uuid.uuid4().hex
+    place = hadoop.Path(target)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(place) and not files.exists(hadoop.Path(target, MARKER)):
+        raise FileExistsError(f"{target} holds no earlier output of this library")
+    new = hadoop.Path(f"{target}.new-{run}")
+    write(new.toString())
+    files.create(hadoop.Path(new, MARKER)).close()
+    for old, name in [(place, hadoop.Path(f"{target}.replaced-{run}"))] * files.exists(place) + [(new, place)]:
+        if not files.rename(old, name):
+            raise OSError(f"could not rename {old.toString()} to {name.toString()}")
+
+
 def _text(c: Column | str) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("string")
 
