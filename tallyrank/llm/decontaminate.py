@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.llm.ids import id_set
 from tallyrank.llm.words import MULTIPLIER, Texts, Words, find_words, mix, text_slices
 
 BLOCK_WORDS = 2_000_000
@@ -158,5 +159,5 @@ def _test_blocks(tests: DataFrame, seed: int) -> Iterator[list[tuple[int, np.nda
 
 def remove_contaminated(docs: DataFrame, tests: DataFrame, seed: int = 4, threshold: float = 0.5) -> DataFrame:
     """The documents without those that hold a test's text; rows with a null id stay."""
-    leaked = contaminated(docs, tests, seed, threshold).select("doc_id").distinct()
+    leaked = id_set(contaminated(docs, tests, seed, threshold))
     return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)

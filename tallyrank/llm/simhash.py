@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.llm.components import connected_components
+from tallyrank.llm.ids import id_set
 from tallyrank.session import cut_lineage
 
 HASH_SEED = 42
@@ -147,8 +148,8 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> D
     Rows without an id stay: nothing could name them.
     """
     found = cut_lineage(near_duplicates(docs, shingle, max_bits))
-    others = found.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = id_set(found.where("doc_id != component_id"))
+    repeated = id_set(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"))
     left = docs.join(others, "doc_id", "left_anti")
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return left.join(repeated, "doc_id", "left_anti").union(once).select(docs.columns)

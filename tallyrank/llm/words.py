@@ -7,8 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
 LANE = 8
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.arange(256)
@@ -34,6 +36,18 @@ class Words(NamedTuple):
     hash: np.ndarray
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling the session to hand rows to Python in batches of 4 MB.
+
+    By default a batch has up to 10,000 rows and 64 MB, which every task holds several times
+    over, in Spark and in Python. A limit that the session has already is kept.
+    """
+    setting, conf = "spark.sql.execution.arrow.maxBytesPerBatch", docs.sparkSession.conf
+    if setting not in conf.getAll:
+        conf.set(setting, str(BATCH_BYTES))
+    return docs
+
+
 def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """The texts of an Arrow column in slices of bounded size; nulls are empty texts.
 
