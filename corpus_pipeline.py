@@ -13,29 +13,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.llm import decontaminate, language, packing, simhash, suffixes
+from tallyrank.llm.ids import id_set
 from tallyrank.llm.tokens import tokenizer_path
+from tallyrank.llm.words import in_small_batches
 from tallyrank.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    rejected = language.document_languages(docs).where("rejected").select("doc_id").distinct()
+    rejected = id_set(language.document_languages(in_small_batches(docs)).where("rejected"))
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return simhash.one_of_each_group(docs, shingle=3, max_bits=2)
+    return simhash.one_of_each_group(in_small_batches(docs), shingle=3, max_bits=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return suffixes.without_repeats(docs)
+    return suffixes.without_repeats(in_small_batches(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return decontaminate.remove_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return decontaminate.remove_contaminated(in_small_batches(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.packed_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    return packing.packed_documents(in_small_batches(docs), tokenizer_path("byte_bpe_50k.json"))
 
 
 STAGES = [
