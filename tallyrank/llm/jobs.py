@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm import decontaminate, grammar, language, licenses, lm, packing, quality, simhash, suffixes, toxicity, whitening
 from tallyrank.llm.tokens import tokenizer_path
+from tallyrank.llm.words import in_small_batches
 from tallyrank.session import scratch_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return in_small_batches(spark.read.parquet(f"{data_dir}/{name}.parquet"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = _table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    found = toxicity.score(docs, toxicity.fit(docs.join(labels, "doc_id")))
+    found = toxicity.score(docs, toxicity.fit(docs, labels))
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -14,6 +14,8 @@ from tallyrank.llm.decontaminate import plain_words
 from tallyrank.llm.words import Words, mix
 
 SLOT_BITS = 20
+PAIRED_TERMS = 2048
+BLOCK_ROWS = 2000
 
 
 class FactorizationMachine(NamedTuple):
@@ -52,34 +54,66 @@ def text_terms(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("label").cast("int"), "text").mapInArrow(run, "label int, slots array<int>")
 
 
-def _telling_terms(text: np.ndarray, slot: np.ndarray, label: np.ndarray, most: int, least_z: float) -> np.ndarray:
-    """Terms whose share of texts differs between the labels by ``least_z`` standard errors."""
+def _difference(found: np.ndarray, toxic: np.ndarray, label: np.ndarray, least: int) -> np.ndarray:
+    """Standard errors between the labels' shares of texts with something: ``found`` in all, ``toxic`` with label 1."""
     n1, n = label.sum(), len(label)
-    with_term = np.bincount(slot, minlength=1 << SLOT_BITS)
-    toxic = np.bincount(slot, label[text], 1 << SLOT_BITS)
-    share = with_term / n
+    share = found / max(n, 1)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / max(n1, 1) + 1 / max(n - n1, 1)))
-    z = np.abs(toxic / max(n1, 1) - (with_term - toxic) / max(n - n1, 1)) / error
-    z[with_term < 3] = 0
+    return np.where(found < least, 0, np.abs(toxic / max(n1, 1) - (found - toxic) / max(n - n1, 1)) / error)
+
+
+def _telling_terms(text: np.ndarray, slot: np.ndarray, label: np.ndarray, most: int, least_z: float) -> np.ndarray:
+    """Terms whose share of texts differs between the labels by ``least_z`` standard errors."""
+    z = _difference(np.bincount(slot, minlength=1 << SLOT_BITS), np.bincount(slot, label[text], 1 << SLOT_BITS), label, 3)
     best = np.argsort(-z, kind="stable")[:most]
     return np.sort(best[z[best] >= least_z])
 
 
-def fit(labelled: DataFrame, max_rows: int = 20_000, most_terms: int = 512, rank: int = 8, epochs: int = 40, least_z: float = 5.0) -> FactorizationMachine:
-    """Learn from ``labelled (doc_id, text, label)``, on at most ``max_rows`` of its rows.
+def _telling_pairs(text: np.ndarray, slot: np.ndarray, label: np.ndarray, most: int, least_z: float) -> np.ndarray:
+    """Terms of the pairs that occur together in clearly different shares of both labels' texts.
 
-    The rows are those with the smallest hashes of their ids, so the same ones each
-    time. Only terms that clearly differ between the labels take part; pairs of
-    them get a learned interaction, so two harmless words may be toxic together.
-    Rows without a label are left out; without any row the score is 0.5 less a hair.
+    Pairs are counted among the 2,048 terms that most toxic texts have; each may tell nothing by itself.
+    """
+    toxic = np.bincount(slot, label[text], 1 << SLOT_BITS)
+    terms = np.argsort(-toxic, kind="stable")[:PAIRED_TERMS]
+    terms = np.sort(terms[toxic[terms] >= 5])
+    known = np.isin(slot, terms)
+    text, place = text[known], np.searchsorted(terms, slot[known])
+    found, both = (np.zeros((len(terms), len(terms)), np.float32) for _ in range(2))
+    for first in range(0, len(label), BLOCK_ROWS):
+        own = label[first : first + BLOCK_ROWS]
+        inside = (text >= first) & (text < first + BLOCK_ROWS)
+        x = np.zeros((len(own), len(terms)), np.float32)
+        x[text[inside] - first, place[inside]] = 1
+        found += x.T @ x
+        both += x[own > 0].T @ x[own > 0]
+    z = _difference(found, both, label, 5)
+    np.fill_diagonal(z, 0)
+    best = z.max(axis=0, initial=0)
+    order = np.argsort(-best, kind="stable")[:most]
+    return terms[order[best[order] >= least_z]]
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, most_terms: int = 512, rank: int = 8, epochs: int = 40, least_z: float = 5.0) -> FactorizationMachine:
+    """Learn from the texts of ``docs (doc_id, text)`` that ``labels (doc_id, label)`` marks, on at most ``max_rows`` labels.
+
+    The labels are those with the smallest hashes of their ids, so the same ones each
+    time; they are picked without their texts. Terms that clearly differ between the labels take
+    part, and so do those that only differ as pairs, among the texts that no single term explains.
+    All pairs get a learned interaction, so two harmless words may be toxic together.
+    Rows without a label or an id are left out; without any row the score is 0.5 less a hair.
     """
-    chosen = labelled.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    rows = text_terms(chosen).toPandas()
+    present = labels.where("label is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = present.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows)
+    rows = text_terms(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).toPandas()
     label = rows["label"].to_numpy(float)
     sizes = rows["slots"].map(len).to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
     slot = np.concatenate([np.zeros(0, np.int64), *rows["slots"]]).astype(np.int64)
     text = np.repeat(np.arange(len(rows)), sizes)
     terms = _telling_terms(text, slot, label, most_terms, least_z)
+    open_rows = np.bincount(text, np.isin(slot, terms), len(rows)) == 0
+    left, number = open_rows[text], np.cumsum(open_rows) - 1
+    terms = np.union1d(terms, _telling_pairs(number[text[left]], slot[left], label[open_rows], most_terms, least_z + 2))
     known = np.isin(slot, terms)
     x = np.zeros((len(rows), len(terms)), np.float32)
     x[text[known], np.searchsorted(terms, slot[known])] = 1

@@ -19,13 +19,36 @@ def sample(spark, n, seed):
 
 
 def test_pairs_are_learned_and_held_out_rows_are_told_apart(spark):
-    model = toxicity.fit(sample(spark, 3000, 1))
+    rows = sample(spark, 3000, 1)
+    model = toxicity.fit(rows, rows)
     fresh = sample(spark, 800, 2)
     label = {r.doc_id: r.label for r in fresh.collect()}
     found = {r.doc_id: r.score for r in toxicity.score(fresh, model).collect()}
     assert np.mean([(found[i] >= 0.5) == bool(label[i]) for i in label]) > 0.98
 
 
+def test_words_that_only_tell_something_together(spark):
+    """Made-up texts: half the toxic ones hold 'blat' and 'zug', half an insult; each harmless one holds one of both words.
+
+    So either word is in half the texts of both labels, and tells nothing by itself.
+    """
+    rng = random.Random(9)
+    rows = []
+    for i in range(4000):
+        label = int(rng.random() < 0.3)
+        own = rng.choice([["blat", "zug"], ["gorp"]]) if label else [rng.choice(["blat", "zug"])]
+        words = [rng.choice("stone river house tree cloud road".split()) + str(rng.randint(0, 40)) for _ in range(rng.randint(5, 40))] + own
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), label))
+    learned, fresh = ([r for r in rows if (r[0] % 4 == 0) == held_out] for held_out in (False, True))
+    table = spark.createDataFrame(learned, "doc_id long, text string, label int")
+    model = toxicity.fit(table, table)
+    found = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(fresh, table.schema), model).collect()}
+    for pair in (True, False):
+        own = [(i, label) for i, text, label in fresh if ("blat" in text and "zug" in text) == pair]
+        assert np.mean([(found[i] >= 0.5) == bool(label) for i, label in own]) > 0.97
+
+
 def test_scores_equal_the_sum_over_pairs():
     rng = np.random.default_rng(4)
     model = toxicity.FactorizationMachine(np.arange(6), 0.3, rng.normal(size=6), rng.normal(size=(6, 3)))
@@ -40,7 +63,7 @@ def test_scores_equal_the_sum_over_pairs():
 def test_odd_rows(spark):
     schema = "doc_id long, text string, label int, score string"
     docs = spark.createDataFrame([(1, None, 1, ""), (1, "", None, ""), (None, "x", 0, "")], schema)
-    model = toxicity.fit(docs)
+    model = toxicity.fit(docs, docs)
     assert all(0 < r.score < 1 for r in toxicity.score(docs, model).collect())
-    assert 0 < toxicity.score(docs, toxicity.fit(docs.limit(0))).first().score < 1
+    assert 0 < toxicity.score(docs, toxicity.fit(docs.limit(0), docs)).first().score < 1
     assert toxicity.score(docs.limit(0), model).count() == 0
