@@ -9,7 +9,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 LONGEST_CACHED = 64
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 LETTERS = re.compile(r"([ \n]?)([A-Za-z]+)([.,;:!?]*)")
@@ -28,12 +28,16 @@ class TextEncoder:
     space before it. Words recur, and new ones are encoded together with a mark between
     them, which makes this several times faster than encoding each text afresh. Where
     other white space stands at the edge of a word, the text is encoded as a whole.
+    When the memory is full, it is kept as the earlier one and a new one begins, which takes
+    over each word that is used again; words that aren't are forgotten a turn later.
+    A text that holds a special token by name gets that token's id, as the tokenizer gives it.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.model = self.tokenizer.model
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
@@ -68,14 +72,17 @@ class TextEncoder:
         """The text's ids as little-endian unsigned 32-bit integers; none for a null."""
         if not text:
             return b""
+        if any(name in text for name in self.added):
+            return self.plain(text)
         words = CHUNKS.findall(text)
         if new := set(words).difference(self.known):
             if any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
                 return self.plain(text)
             if len(self.known) > CACHED_WORDS:
-                self.known.clear()
+                self.earlier, self.known = self.known, {}
                 new = set(words)
-            self.known.update(zip(new, map(self.word, new), strict=True))
+            earlier = self.earlier
+            self.known.update({word: earlier[word] if word in earlier else self.word(word) for word in new})
         ids = b"".join(map(self.known.__getitem__, words))
         for word in new:
             if len(word) > LONGEST_CACHED:

@@ -11,7 +11,7 @@ from tallyrank.llm import packing
 from tallyrank.llm.tokens import TextEncoder, tokenizer_path
 
 ODD_TEXTS = [
-    None, "", " ", "\n", "a", " a", "a ", "a  b", "a \n b", "a\n\nb", "a\t b", "a\x1c b", "a b 　c", "it's  we'll\n'tis", "<|endoftext|> x",
+    None, "", " ", "\n", "a", " a", "a ", "a  b", "a \n b", "a\n\nb", "a\t b", "a\x1c b", "a b 　c", "it's  we'll\n'tis", "a <|endoftext|> x", "a<|endoftext|>",
     "é ́a", "ΑΣ ΑΣ.", "x" * 5000, "the the\nthe The,\nthe", "\n\nthe\n", "tab\tnew\r\nline  two   three    four \n", "日本語 テキスト 123 4567",
 ]
 
@@ -19,9 +19,7 @@ ODD_TEXTS = [
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request):
     path = tokenizer_path(request.param)
-    plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    return TextEncoder(path), plain
+    return TextEncoder(path), Tokenizer.from_file(path)
 
 
 def ids(data: bytes) -> list[int]:
@@ -96,7 +94,6 @@ def test_documents_are_cut_and_packed(spark):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 1)], "doc_id long, text string, length int")
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = packing.pack(packing.token_pieces(docs, path, 2, 16), 16).collect()
     check_places(rows, 16)
     for i, text in [*enumerate(texts), (None, "no id")]:
@@ -111,7 +108,6 @@ def test_sequences_hold_the_ids_of_all_documents(spark):
     rows = [(i // 2, t) for i, t in enumerate(texts)] + [(None, "no id"), (None, "no id")]  # ids may be missing or occur twice
     path = tokenizer_path("byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     found = packing.packed_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, 2, 16).collect()
     check_places(found, 16)
     sequences = {}
