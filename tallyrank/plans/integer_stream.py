@@ -17,7 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrank.functions.sketches import N_BUCKETS
 from tallyrank.session import int_setting, scratch_path
 from tallyrank.streaming.distinct import SeenValues
+from tallyrank.streaming.frequent import FrequentValuesSink, latest_list
 from tallyrank.streaming.grouped import GroupedRunningSink, grouped_rows
+from tallyrank.streaming.recent import RecentStatsSink
 from tallyrank.streaming.running import RunningStatsSink, published_rows, with_estimates
 from tallyrank.functions.parsing import parse_int64
 from tallyrank.streaming.source import INT_STREAM_SCHEMA, read_integer_stream, read_integer_text_stream
@@ -199,6 +201,60 @@ def stream_source_running_stats(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def frequent_values_job(
+    spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB, share: float = 0.01, error: float = 0.001
+) -> DataFrame:
+    """The values that make up at least ``share`` of the stream so far, with bounds on their counts.
+
+    The bounds lie at most ``error`` times the number of values apart; no value below ``share - error``
+    is listed. ``lists_by_batch`` in ``tallyrank.streaming.frequent`` reads the lists of earlier batches.
+    """
+    root = root or scratch_path(spark, "int_stream_frequent")
+    _run(_stream(spark, folder, file_glob).select("batch_id", "value"), FrequentValuesSink(f"{root}/summary", share, error), root)
+    return latest_list(spark, f"{root}/summary")
+
+
+def stream_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that make up at least 1% of the integer stream, in bounded memory."""
+    return frequent_values_job(spark, data_dir)
+
+
+def recent_stats_job(
+    spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB, length: int = 30
+) -> DataFrame:
+    """Number of values, maximum, mean and distinct estimate over the ``length`` batch ids up to each batch."""
+    root = root or scratch_path(spark, "int_stream_recent")
+    _run(_stream(spark, folder, file_glob).select("batch_id", "value"), RecentStatsSink(f"{root}/state", f"{root}/output", length), root)
+    return published_rows(spark, f"{root}/output")
+
+
+def stream_recent_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics over the latest 30 batches, which show a change that running totals no longer do."""
+    return recent_stats_job(spark, data_dir).select("batch_id", "n_values", "recent_max", "recent_mean", "recent_distinct")
+
+
+def late_rows_job(
+    spark: SparkSession, folder: str, root: str | None = None, file_glob: str | None = STREAM_TABLE_GLOB, allowed: str = "10 minutes"
+) -> DataFrame:
+    """Per batch and producer, the rows that arrived more than ``allowed`` after they were produced."""
+    root = root or scratch_path(spark, "int_stream_late")
+    late = _stream(spark, folder, file_glob).where(F.col("arrived_at") > F.col("produced_at") + F.expr(f"interval {allowed}"))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        counts = batch.groupBy("batch_id", "source").agg(F.count(F.lit(1)).alias("n_late"))
+        counts.write.mode("overwrite").parquet(epoch_path(f"{root}/output", epoch))
+
+    _run(late.select("batch_id", "source"), publish, root)
+    # A batch that two epochs share has a row from each.
+    parts = spark.read.schema("batch_id bigint, source string, n_late bigint").parquet(f"{root}/output")
+    return parts.groupBy("batch_id", "source").agg(F.sum("n_late").alias("n_late"))
+
+
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and producer, the rows produced more than ten minutes before they arrived."""
+    return late_rows_job(spark, data_dir)
+
+
 def integer_stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole stream job: batch and running maximum, mean and Flajolet-Martin estimate."""
     return running_stats_job(spark, data_dir).select(
@@ -337,6 +393,9 @@ FROM per_batch WINDOW w AS (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING A
 STREAM_INGEST_RECORDS_SQL = """
 SELECT rec_id, source, produced_at, arrived_at, batch_id, value FROM int_stream
 QUALIFY row_number() OVER (PARTITION BY rec_id ORDER BY batch_id, arrived_at, value IS NULL, value, produced_at, source) = 1"""
+STREAM_LATE_ROWS_SQL = """
+SELECT batch_id, source, count(*) AS n_late FROM int_stream
+WHERE arrived_at > produced_at + INTERVAL 10 MINUTE GROUP BY batch_id, source"""
 STREAM_SOURCE_RUNNING_STATS_SQL = """
 WITH b AS (
     SELECT source, batch_id, count(*) AS n_rows, count(value) AS c, max(value) AS m, sum(value::HUGEINT) AS s
