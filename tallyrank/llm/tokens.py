@@ -10,9 +10,13 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 CACHED_WORDS = 200_000
+# Marks for words met once, a byte each.
+MARKS = 2**22
 LONGEST_CACHED = 64
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-LETTERS = re.compile(r"([ \n]?)([A-Za-z]+)([.,;:!?]*)")
+# The letters of Latin-1 beside ASCII, which byte-level vocabularies spell as two signs each.
+ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+LETTERS = re.compile(rf"([ \n]?)([A-Za-z{ACCENTED}]+)([.,;:!?*#]*)")
 
 
 def tokenizer_path(name: str) -> str:
@@ -28,8 +32,9 @@ class TextEncoder:
     space before it. Words recur, and new ones are encoded together with a mark between
     them, which makes this several times faster than encoding each text afresh. Where
     other white space stands at the edge of a word, the text is encoded as a whole.
-    When the memory is full, it is kept as the earlier one and a new one begins, which takes
-    over each word that is used again; words that aren't are forgotten a turn later.
+    Most words of a large corpus never recur, so a word is only remembered when a second text
+    has it; a mark at its hash stands for the first. When the memory is full, it is kept as the earlier one
+    and a new one begins, which takes over each word that is used again; the others are forgotten a turn later.
     A text that holds a special token by name gets that token's id, as the tokenizer gives it.
     """
 
@@ -38,11 +43,15 @@ class TextEncoder:
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
+        self.met = bytearray(MARKS)
         self.model = self.tokenizer.model
+        # The model's own memory of words only costs time beside this one.
+        self.model._resize_cache(0)
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         space = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")[0][0]
         self.space = space.removesuffix("a")
+        self.spelled = str.maketrans({letter: splitter.pre_tokenize_str(letter)[0][0] for letter in ACCENTED})
         self.edges = {"": b""}
 
     def plain(self, text: str) -> bytes:
@@ -65,6 +74,8 @@ class TextEncoder:
             return found + self.edge(after)
         if self.lowers:
             letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.translate(self.spelled)
         ids = array("I", [token.id for token in self.model.tokenize(self.space + letters if before == " " else letters)])
         return (self.edge(before) if before == "\n" else b"") + ids.tobytes() + self.edge(after)
 
@@ -79,14 +90,16 @@ class TextEncoder:
             if any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
                 return self.plain(text)
             if len(self.known) > CACHED_WORDS:
-                self.earlier, self.known = self.known, {}
+                self.earlier, self.known, self.met = self.known, {}, bytearray(MARKS)
                 new = set(words)
             earlier = self.earlier
             self.known.update({word: earlier[word] if word in earlier else self.word(word) for word in new})
         ids = b"".join(map(self.known.__getitem__, words))
         for word in new:
-            if len(word) > LONGEST_CACHED:
+            mark = hash(word) % MARKS
+            if len(word) > LONGEST_CACHED or not (self.met[mark] or word in self.earlier):
                 del self.known[word]
+            self.met[mark] = 1
         return ids
 
 

@@ -40,6 +40,13 @@ def test_any_white_space_gives_the_tokenizers_ids(encoders, text):
     assert ids(encoder.encode(text)) == plain.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(alphabet=st.sampled_from(list("aenssthß ÀàÇçÉéÖöÿ×ªµ\u0301.*#' \n")), max_size=40))
+def test_accented_words_give_the_tokenizers_ids(encoders, text):
+    encoder, plain = encoders
+    assert ids(encoder.encode(text)) == plain.encode(text, add_special_tokens=False).ids
+
+
 def fewest_bins(lengths, capacity):
     """Exact optimum by trying every item in every bin."""
     best = len(lengths)
