@@ -1,4 +1,11 @@
-"""Log-likelihood of texts under a gated recurrent language model with word classes."""
+"""Log-likelihood of texts under a gated recurrent language model with word classes.
+
+The state gives the odds of the next word's class, and then those of the word within
+it. The commonest words and the end of a text are classes of their own. All others
+share a class with words of similar counts, where a hash gives each one of
+``GROUP_WORDS`` slots with its own input and output weights. Words in the same slot
+divide its probability by their counts.
+"""
 
 from __future__ import annotations
 
@@ -13,42 +20,56 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm import blocks as block_store
 from tallyrank.llm.blocks import Block, by_bucket, hash_buckets, pack_array, read_block, rows_of, text_blocks, unpack_array, with_answers
-from tallyrank.llm.words import Texts, find_words
+from tallyrank.llm.words import Texts, find_words, mix
 from tallyrank.session import cut_lineage
 
 END = np.uint64(0xE0F)  # stands for the end of a text among the hashes of words
 SMOOTHING = 0.1
 BINS = 48
 COMMON_WORDS = 40
+GROUP_WORDS = 64
+CLASSES = BINS + COMMON_WORDS + 1
+END_CODE = CLASSES - 1
 STATE = 16
 WINDOW = 32
 GROUP_BLOCKS = 16
 ROUNDS = 2
+PARTS = 64
 ADDED = [("n_tokens", "long"), ("n_known", "long"), ("train_tokens", "long"), ("base_score", "double"), ("score", "double")]
 ANSWER = "block long, bucket long, payload binary, key long, types long, tokens long"
 CLASS_ROW, WORD_ROW = -1, -2
 
 
 class Vocabulary(NamedTuple):
-    """What scoring needs of all training texts: totals, common words, tokens of each bin of counts."""
+    """What scoring needs of all training texts: totals, common words, tokens of each code."""
 
     tokens: int
     types: int
     common: np.ndarray  # hashes, ascending
-    bin_tokens: np.ndarray
+    code_tokens: np.ndarray
 
-    def classes(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each token and log10 of its share of the class.
+    def codes(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Code of each token (see ``class_of``) and log10 of its share of the code.
 
-        Common words have classes of their own. Others go by the magnitude of their
-        count, and make up their class in proportion to it. Class 0 is the one
-        unknown word.
+        Common words and the end have codes of their own. Others make up their slot in
+        proportion to their count. Code 0 is the one unknown word.
         """
         own = np.minimum(np.searchsorted(self.common, words), max(0, len(self.common) - 1))
         is_common = self.common[own] == words if len(self.common) else np.zeros(len(words), bool)
-        bins = count_bins(counts)
-        share = np.where(counts > 0, np.log10(np.maximum(counts, 1)) - np.log10(np.maximum(self.bin_tokens, 1))[bins], 0.0)
-        return np.where(is_common, BINS + own, bins).astype(np.int64), np.where(is_common, 0.0, share)
+        codes = np.where(is_common, BINS + own, np.where(counts > 0, CLASSES + word_slots(words, counts), 0))
+        codes = np.where(words == END, END_CODE, codes).astype(np.int64)
+        share = np.log10(np.maximum(counts, 1)) - np.log10(np.maximum(self.code_tokens, 1))[codes]
+        return codes, np.where(counts > 0, share, 0.0)
+
+
+def word_slots(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Slot of each word by its hash, numbered through the classes by count."""
+    return count_bins(counts) * GROUP_WORDS + (mix(words) % np.uint64(GROUP_WORDS)).astype(np.int64)
+
+
+def class_of(codes: np.ndarray, classes: int) -> np.ndarray:
+    """Codes below ``classes`` are classes of one word; the others are the slots of the first classes, in order."""
+    return np.where(codes < classes, codes, (codes - classes) // GROUP_WORDS)
 
 
 def count_bins(counts: np.ndarray) -> np.ndarray:
@@ -56,13 +77,15 @@ def count_bins(counts: np.ndarray) -> np.ndarray:
 
 
 class Model(NamedTuple):
-    """Weights: input by class for both gates and the new state, then state to each, then state to classes."""
+    """Weights: input by code for both gates and the new state, then state to each, to classes, and to the slots of each class."""
 
     inputs: np.ndarray
     gates: np.ndarray
     fresh: np.ndarray
     outputs: np.ndarray
     bias: np.ndarray
+    within: np.ndarray
+    within_bias: np.ndarray
 
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         n = self.fresh.shape[0]
@@ -76,58 +99,113 @@ class Model(NamedTuple):
         logits -= logits.max(axis=1, keepdims=True)
         return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-
-def new_model(classes: int, state: int = STATE) -> Model:
+    def in_groups(self, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each class with slots among ``codes``, the places of its tokens, and their slots in it."""
+        places = np.flatnonzero(codes >= len(self.bias))
+        group, slot = np.divmod(codes[places] - len(self.bias), GROUP_WORDS)
+        order = np.argsort(group.astype(np.uint8), kind="stable")
+        for g, at in by_bucket(group[order]):
+            yield g, places[order[at]], slot[order[at]]
+
+    def log_codes(self, h: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Log-probability of each code after the state in the same row."""
+        found = chosen(h @ self.outputs + self.bias, class_of(codes, len(self.bias)))[0]
+        for g, places, slot in self.in_groups(codes):
+            found[places] += chosen(h[places] @ self.within[g] + self.within_bias[g], slot)[0]
+        return found
+
+
+def chosen(logits: np.ndarray, choice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log-probability of each row's choice, then unscaled probabilities, in place of ``logits``, and their sums."""
+    logits -= logits.max(axis=1, keepdims=True)
+    own = logits[np.arange(len(choice)), choice]
+    np.exp(logits, out=logits)
+    sums = logits.sum(axis=1)
+    return own - np.log(sums), logits, sums
+
+
+def errors(logits: np.ndarray, choice: np.ndarray, total: int) -> tuple[float, np.ndarray]:
+    """Loss of some of ``total`` tokens, and the gradient of the mean loss by their logits."""
+    log, error, sums = chosen(logits, choice)
+    error *= (1 / (sums * total))[:, None]
+    error[np.arange(len(choice)), choice] -= 1 / total
+    return -float(log.sum()), error
+
+
+def new_model(classes: int, state: int = STATE, groups: int = 1) -> Model:
+    """Random weights; the first ``groups`` classes have slots, whose inputs start as their class's."""
     rng = np.random.default_rng(0)
     draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
-    return Model(0.3 * draw(classes, 3 * state), draw(state, 2 * state), draw(state, state), draw(state, classes), np.zeros(classes, np.float32))
+    inputs = 0.3 * draw(classes, 3 * state)
+    weights = inputs, draw(state, 2 * state), draw(state, state), draw(state, classes), np.zeros(classes, np.float32)
+    within = 0.3 * rng.normal(0, state**-0.5, (groups, state, GROUP_WORDS)).astype(np.float32)
+    every = np.concatenate([inputs, np.repeat(inputs[:groups], GROUP_WORDS, axis=0)])
+    return Model(every, *weights[1:], within, np.zeros((groups, GROUP_WORDS), np.float32))
+
+
+def counted_model(code_tokens: np.ndarray, classes: int) -> Model:
+    """A new model that gives each code about its share of all tokens, whatever comes before it."""
+    slots = code_tokens[classes:].reshape(-1, GROUP_WORDS)
+    model = new_model(classes, groups=len(slots))
+    counts = code_tokens[:classes] + 0.5
+    counts[: len(slots)] += slots.sum(axis=1)
+    model.bias[:] = np.log(counts / counts.sum())
+    model.within_bias[:] = np.log((slots + 0.5) / (slots + 0.5).sum(axis=1, keepdims=True))
+    return model
 
 
 def gradients(model: Model, before: np.ndarray, target: np.ndarray, h: np.ndarray, end: int) -> tuple[float, Model, np.ndarray]:
     """Mean loss of a window, its gradients, and the state after it.
 
-    ``before`` and ``target`` are (steps, streams); the state starts anew after ``end``.
+    ``before`` and ``target`` are codes by (steps, streams); the state starts anew after ``end``.
     The gradient stops at the start of the window, the state comes from the one before.
     """
     steps, streams = target.shape
-    kept, loss = [], 0.0
+    kept = []
     for t in range(steps):
-        alive = (before[t] != end).astype(np.float32)[:, None]
+        alive = (before[t] != end).astype(h.dtype)[:, None]
         old = h * alive
         h, update, reset, new = model.step(model.inputs[before[t]], old)
         kept.append((alive, old, h, update, reset, new))
     grads = Model(*(np.zeros_like(w) for w in model))
-    back, one = np.zeros_like(h), np.arange(streams)
+    states, codes = np.concatenate([k[2] for k in kept]), target.ravel()
+    total = len(codes)
+    loss, error = errors(states @ model.outputs + model.bias, class_of(codes, len(model.bias)), total)
+    grads.outputs[:] = states.T @ error
+    grads.bias[:] = error.sum(axis=0)
+    on_states = error @ model.outputs.T
+    for g, places, slot in model.in_groups(codes):
+        own = states[places]
+        more, error = errors(own @ model.within[g] + model.within_bias[g], slot, total)
+        loss += more
+        grads.within[g] = own.T @ error
+        grads.within_bias[g] = error.sum(axis=0)
+        on_states[places] += error @ model.within[g].T
+    on_states = on_states.reshape(steps, streams, -1)
+    n = h.shape[1]
+    back, on_inputs = np.zeros_like(h), np.empty((steps, streams, 3 * n), h.dtype)
     for t in range(steps - 1, -1, -1):
-        alive, old, now, update, reset, new = kept[t]
-        log = model.log_classes(now)
-        loss -= float(log[one, target[t]].sum())
-        error = np.exp(log)
-        error[one, target[t]] -= 1
-        error /= steps * streams
-        grads.outputs[:] += now.T @ error
-        grads.bias[:] += error.sum(axis=0)
-        back = back + error @ model.outputs.T
-        on_new = back * update * (1 - new**2)
+        alive, old, _, update, reset, new = kept[t]
+        back = back + on_states[t]
+        on_gates, on_new = on_inputs[t, :, : 2 * n], on_inputs[t, :, 2 * n :]
+        on_new[:] = back * update * (1 - new * new)
         on_reset_state = on_new @ model.fresh.T
-        grads.fresh[:] += (reset * old).T @ on_new
-        on_gates = np.concatenate([back * (new - old) * update * (1 - update), on_reset_state * old * reset * (1 - reset)], axis=1)
-        grads.gates[:] += old.T @ on_gates
-        given = np.zeros((streams, len(model.inputs)), model.inputs.dtype)
-        given[one, before[t]] = 1
-        grads.inputs[:] += given.T @ np.concatenate([on_gates, on_new], axis=1)
+        on_gates[:, :n] = back * (new - old) * update * (1 - update)
+        on_gates[:, n:] = on_reset_state * old * reset * (1 - reset)
         back = (back * (1 - update) + on_reset_state * reset + on_gates @ model.gates.T) * alive
-    return loss / (steps * streams), grads, h
+    on_inputs = on_inputs.reshape(total, 3 * n)
+    olds, resets = np.concatenate([k[1] for k in kept]), np.concatenate([k[4] for k in kept])
+    grads.gates[:] = olds.T @ on_inputs[:, : 2 * n]
+    grads.fresh[:] = (resets * olds).T @ on_inputs[:, 2 * n :]
+    order = np.argsort(before.ravel().astype(np.uint16), kind="stable")
+    given, first = np.unique(before.ravel()[order], return_index=True)
+    grads.inputs[given] = np.add.reduceat(on_inputs[order], first, axis=0)
+    return loss / total, grads, h
 
 
 def train(tokens: np.ndarray, classes: int, end: int, streams: int = 256, epochs: int = 2, rate: float = 0.01, start: Model | None = None) -> Model:
     """Truncated backpropagation through time over texts in a row, each closed by ``end``; goes on from ``start`` if given."""
-    if start is None:
-        model = new_model(classes)
-        counts = np.bincount(tokens, minlength=classes) + 0.5
-        model.bias[:] = np.log(counts / counts.sum())
-    else:
-        model = Model(*(w.copy() for w in start))
+    model = Model(*(w.copy() for w in start or counted_model(np.bincount(tokens, minlength=classes + GROUP_WORDS), classes)))
     streams = max(1, min(streams, len(tokens) // (4 * WINDOW)))
     length = len(tokens) // streams
     rows = tokens[: length * streams].reshape(streams, length).T
@@ -147,8 +225,8 @@ def train(tokens: np.ndarray, classes: int, end: int, streams: int = 256, epochs
     return model
 
 
-def text_scores(model: Model, classes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
-    """Natural log-probability of each text's classes; ``sizes`` are their numbers of tokens.
+def text_scores(model: Model, codes: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
+    """Natural log-probability of each text's codes; ``sizes`` are their numbers of tokens.
 
     All texts advance together, the longest first so that those still running stand in
     front. States pass from window to window until a text ends, however long it is.
@@ -167,14 +245,13 @@ def text_scores(model: Model, classes: np.ndarray, sizes: np.ndarray, end: int)
         states, rows = [], []
         for t in range(at, stop):
             n = running[t]
-            before = classes[starts[:n] + t - 1] if t else np.full(n, end)
+            before = codes[starts[:n] + t - 1] if t else np.full(n, end)
             h[:n] = now = model.step(model.inputs[before], h[:n])[0]
             states.append(now)
             rows.append(np.arange(n))
         rows = np.concatenate(rows)
         places = starts[rows] + np.repeat(np.arange(at, stop), running[at:stop])
-        log = model.log_classes(np.concatenate(states))
-        total += np.bincount(rows, log[np.arange(len(rows)), classes[places]], len(sizes))
+        total += np.bincount(rows, model.log_codes(np.concatenate(states), codes[places]), len(sizes))
         at = stop
     out = np.zeros(len(sizes))
     out[order] = total
@@ -220,22 +297,29 @@ def _answer(group: pd.DataFrame) -> pd.DataFrame:
     counts = np.bincount(place, np.concatenate([np.frombuffer(x, "<u4") for x in group["counts"]]), len(words)).astype(np.int64)
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     replies = group[["block", "bucket"]].assign(payload=[pack_array(x) for x in np.split(counts[place], cuts)], key=0, types=0, tokens=0)
-    top = np.argsort(-counts, kind="stable")[:COMMON_WORDS]
+    # The end is never a common word: it has a class of its own, and a row of its own here.
+    is_end = words == END
+    top = np.argsort(np.where(is_end, 0, -counts), kind="stable")[:COMMON_WORDS]
+    top = top[~is_end[top]]
     common = pd.DataFrame({"key": words[top].view(np.int64), "types": 1, "tokens": counts[top], "block": WORD_ROW})
-    bins = count_bins(counts)
-    types, tokens = np.bincount(bins, minlength=BINS), np.bincount(bins, counts, BINS).astype(np.int64)
-    shares = pd.DataFrame({"key": np.arange(BINS), "types": types, "tokens": tokens, "block": CLASS_ROW})
+    slots = np.where(is_end, BINS * GROUP_WORDS, word_slots(words, counts))
+    types, tokens = np.bincount(slots), np.bincount(slots, counts).astype(np.int64)
+    shares = pd.DataFrame({"key": np.arange(len(types)), "types": types, "tokens": tokens, "block": CLASS_ROW})
     extra = pd.concat([common[common["tokens"] > 0], shares[shares["tokens"] > 0]]).assign(bucket=0, payload=b"")
     return pd.concat([replies, extra])[["block", "bucket", "payload", "key", "types", "tokens"]]
 
 
 def _vocabulary(answers: DataFrame) -> Vocabulary:
-    bins = answers.where(F.col("block") == CLASS_ROW).groupBy("key").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).toPandas()
+    slots = answers.where(F.col("block") == CLASS_ROW).groupBy("key").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).toPandas()
     top = answers.where(F.col("block") == WORD_ROW).orderBy(F.desc("tokens"), "key").select("key", "tokens").limit(COMMON_WORDS).toPandas()
-    of_bin = np.zeros(BINS)
-    of_bin[bins["key"].to_numpy(np.int64)] = bins["tokens"].to_numpy(float)
-    np.subtract.at(of_bin, count_bins(top["tokens"].to_numpy(float)), top["tokens"].to_numpy(float))
-    return Vocabulary(int(bins["tokens"].sum()), int(bins["types"].sum()), np.sort(top["key"].to_numpy(np.int64).view(np.uint64)), of_bin)
+    of_slot = np.zeros(BINS * GROUP_WORDS + 1)
+    of_slot[slots["key"].to_numpy(np.int64)] = slots["tokens"].to_numpy(float)
+    common, counts = top["key"].to_numpy(np.int64).view(np.uint64), top["tokens"].to_numpy(np.int64)
+    order = np.argsort(common)
+    np.subtract.at(of_slot, word_slots(common, counts), counts)
+    of_class = np.zeros(CLASSES)
+    of_class[BINS : BINS + len(common)], of_class[END_CODE] = counts[order], of_slot[-1]
+    return Vocabulary(int(slots["tokens"].sum()), int(slots["types"].sum()), common[order], np.concatenate([of_class, of_slot[:-1]]))
 
 
 def _counted(block: Block, answers: list, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,11 +330,11 @@ def _counted(block: Block, answers: list, n: int) -> tuple[np.ndarray, np.ndarra
     return tokens, np.concatenate(replies)[place] if len(words) else np.zeros(0, np.int64), sizes
 
 
-def _classified(joined: DataFrame, n: int, vocabulary: Vocabulary) -> DataFrame:
-    """``(block, rest, classes)``: the class of every token of a block, and its other columns with the figures from counts.
+def _coded(joined: DataFrame, n: int, vocabulary: Vocabulary) -> DataFrame:
+    """``(block, rest, codes)``: the code of every token of a block, and its other columns with the figures from counts.
 
     ``rest`` gains ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and, under ``score``,
-    the part of it that words have within their classes.
+    the part of it that words have within their codes.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +342,7 @@ def _classified(joined: DataFrame, n: int, vocabulary: Vocabulary) -> DataFrame:
             for number, rest, texts, answers in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 table, block = read_block(rest, texts)
                 tokens, counts, sizes = _counted(block, answers, n)
-                kind, share = vocabulary.classes(tokens, counts)
+                codes, share = vocabulary.codes(tokens, counts)
                 edges = np.cumsum(sizes) - sizes
                 base = np.log10((counts + SMOOTHING) / (vocabulary.tokens + SMOOTHING * (vocabulary.types + 1)))
                 known, base, share = (np.add.reduceat(x, edges) for x in ((counts > 0).astype(np.int64), base, share))
@@ -268,15 +352,15 @@ def _classified(joined: DataFrame, n: int, vocabulary: Vocabulary) -> DataFrame:
                 sink = pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, table.schema) as stream:
                     stream.write_table(table.combine_chunks())
-                yield rows_of([(number, sink.getvalue().to_pybytes(), pack_array(kind.astype(np.uint8)))], ["block", "rest", "classes"])
+                yield rows_of([(number, sink.getvalue().to_pybytes(), pack_array(codes.astype("<u2")))], ["block", "rest", "codes"])
 
-    return joined.select("block", "rest", "texts", "answers").mapInArrow(run, "block long, rest binary, classes binary")
+    return joined.select("block", "rest", "texts", "answers").mapInArrow(run, "block long, rest binary, codes binary")
 
 
-def _training_classes(rest: bytes, classes: bytes) -> np.ndarray:
+def _training_codes(rest: bytes, codes: bytes) -> np.ndarray:
     table = pa.ipc.open_stream(rest).read_all()
     training = np.repeat(table["training"].fill_null(False).to_numpy(), table["n_tokens"].to_numpy())
-    return unpack_array(classes, "u1")[training]
+    return unpack_array(codes, "<u2")[training]
 
 
 def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
@@ -292,30 +376,35 @@ def _in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield waiting
 
 
-def _improved(model: Model, classified: DataFrame, end: int, rate: float) -> Model:
+def _improved(model: Model, coded: DataFrame, rate: float) -> Model:
     """The mean of the models that each task reaches from ``model`` on its own training texts, weighed by their tokens.
 
-    Tasks return their weights as rows that are added up by place, so only one model
+    Tasks return their weights in parts that are added up apart, so only one model
     reaches the driver, however many blocks there are.
     """
-    shared = classified.sparkSession.sparkContext.broadcast(model)
+    shared = coded.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = shared.value, 0
         for rows in _in_groups(batches):
-            tokens = np.concatenate([_training_classes(*row) for row in rows]).astype(np.int64)
+            tokens = np.concatenate([_training_codes(*row) for row in rows]).astype(np.int64)
             if len(tokens):
-                own, seen = train(tokens, len(own.bias), end, epochs=1, rate=rate, start=own), seen + len(tokens)
+                own, seen = train(tokens, CLASSES, END_CODE, epochs=1, rate=rate, start=own), seen + len(tokens)
         if seen:
-            flat = np.concatenate([[1.0], *(w.ravel() for w in own)]) * seen
-            yield pa.record_batch([pa.array(np.arange(len(flat))), pa.array(flat)], ["place", "value"])
+            flat = np.concatenate([w.ravel() for w in own])
+            yield rows_of([(k, float(seen), part.tobytes()) for k, part in enumerate(np.array_split(flat, PARTS))], ["part", "tokens", "weights"])
+
+    def mean(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(w, np.float32) * np.float64(n) for w, n in zip(group["weights"], group["tokens"], strict=True))
+        return pd.DataFrame({"part": group["part"][:1], "weights": [(total / group["tokens"].sum()).astype(np.float32).tobytes()]})
 
-    sums = classified.select("rest", "classes").mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    if not len(sums):
+    parts = coded.select("rest", "codes").mapInArrow(run, "part long, tokens double, weights binary")
+    means = parts.groupBy("part").applyInPandas(mean, "part long, weights binary").toPandas()
+    if not len(means):
         return model
-    flat = sums.sort_values("place")["value"].to_numpy()
-    parts = np.split(flat[1:] / flat[0], np.cumsum([w.size for w in model])[:-1])
-    return Model(*(part.reshape(w.shape).astype(np.float32) for part, w in zip(parts, model, strict=True)))
+    flat = np.frombuffer(b"".join(means.sort_values("part")["weights"]), np.float32)
+    pieces = np.split(flat, np.cumsum([w.size for w in model])[:-1])
+    return Model(*(piece.reshape(w.shape) for piece, w in zip(pieces, model, strict=True)))
 
 
 def score(docs: DataFrame, sample_blocks: int = 8) -> DataFrame:
@@ -338,30 +427,30 @@ def score(docs: DataFrame, sample_blocks: int = 8) -> DataFrame:
     answers = cut_lineage(_ask(blocks, n).groupBy("bucket").applyInPandas(_answer, ANSWER))
     vocabulary = _vocabulary(answers)
     replies = answers.where("block >= 0").select("block", "bucket", "payload", F.lit(0).alias("kind"))
-    end = int(vocabulary.classes(np.array([END]), np.array([1]))[0][0])
-    classified = cut_lineage(_classified(with_answers(blocks, replies), n, vocabulary))
-    chosen = [row["block"] for row in classified.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
-    few = classified.where(F.col("block").isin(chosen)).select("rest", "classes").collect()
-    model = train(np.concatenate([np.zeros(0, np.int64), *(_training_classes(*row) for row in few)]), BINS + COMMON_WORDS, end)
+    coded = cut_lineage(_coded(with_answers(blocks, replies), n, vocabulary))
+    chosen = [row["block"] for row in coded.select("block").orderBy(F.xxhash64("block")).limit(sample_blocks).collect()]
+    few = coded.where(F.col("block").isin(chosen)).select("rest", "codes").collect()
+    sample = np.concatenate([np.zeros(0, np.int64), *(_training_codes(*row) for row in few)])
+    model = train(sample, CLASSES, END_CODE, start=counted_model(vocabulary.code_tokens, CLASSES))
     for turn in range(ROUNDS):
-        model = _improved(model, classified.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn), end, 0.01 / (turn + 1))
+        model = _improved(model, coded.where(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == turn), 0.01 / (turn + 1))
     shared = spark.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _in_groups(batches):
-            yield from _scored(rows, end, shared.value)
+            yield from _scored(rows, shared.value)
 
     rest = docs.drop("text").schema
     for name, kind in ADDED:
         rest = rest.add(name, kind)
-    return classified.select("rest", "classes").mapInArrow(run, rest)
+    return coded.select("rest", "codes").mapInArrow(run, rest)
 
 
-def _scored(rows: list[tuple], end: int, model: Model) -> Iterator[pa.RecordBatch]:
+def _scored(rows: list[tuple], model: Model) -> Iterator[pa.RecordBatch]:
     """Score the texts of some blocks together."""
     tables = [pa.ipc.open_stream(rest).read_all() for rest, _ in rows]
-    classes = np.concatenate([unpack_array(x, "u1") for _, x in rows]).astype(np.int16)
-    scores = text_scores(model, classes, np.concatenate([t["n_tokens"].to_numpy() for t in tables]), end) / np.log(10)
+    codes = np.concatenate([unpack_array(x, "<u2") for _, x in rows]).astype(np.int16)
+    scores = text_scores(model, codes, np.concatenate([t["n_tokens"].to_numpy() for t in tables]), END_CODE) / np.log(10)
     at = 0
     for table in tables:
         total = scores[at : at + len(table)] + table["score"].to_numpy()

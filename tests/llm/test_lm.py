@@ -69,3 +69,35 @@ def test_weights_are_learned_from_all_training_texts(spark):
     found = lm.score(docs, sample_blocks=1).collect()
     assert len(found) == len(rows)
     assert min(r.score / r.n_tokens for r in found) > math.log10(1 / 16)  # better than any guess without order
+
+
+def test_words_of_equal_counts_are_told_apart_by_what_stands_around_them(spark):
+    # Made up for the test: 40 fillers are the commonest words, and each of two topics has words of its own, all about as frequent.
+    rng = random.Random(5)
+    fillers, topics = [f"filler{i}" for i in range(40)], [[f"{name}{i}" for i in range(12)] for name in ("sea", "city")]
+    rows = [(i, " ".join(4 * rng.sample(fillers, 40) if i % 3 else 8 * rng.sample(topics[i % 2], 12)), True) for i in range(6000)]
+    for i in range(100):
+        own, other = rng.sample(topics[0], 12), rng.sample(topics[1], 12)
+        mixed = [w for pair in zip(own[:6], other[:6], strict=True) for w in pair]
+        rows += [(10_000 + i, " ".join(own), False), (20_000 + i, " ".join(mixed), False)]
+    found = {r.doc_id: r for r in lm.score(spark.createDataFrame(rows, "doc_id long, text string, training boolean").repartition(2)).collect()}
+    pure, mixed = ([found[k + i].score - found[k + i].base_score for i in range(100)] for k in (10_000, 20_000))
+    assert sum(pure) / 100 > sum(mixed) / 100 + 1
+
+
+def test_gradients_of_words_within_classes_match_differences():
+    rng = np.random.default_rng(4)
+    model = lm.Model(*(w.astype(float) for w in lm.new_model(6, 4, groups=2)))
+    before, target = rng.integers(6, 6 + 2 * lm.GROUP_WORDS, (2, 5, 3))
+    h = rng.normal(size=(3, 4))
+    _, grads, _ = lm.gradients(model, before, target, h, end=2)
+    slot = target[0, 0] - 6
+    places = [(before[0, 0], 1), (1, 2), (3, 0), (2, 1), (0,), (slot // lm.GROUP_WORDS, 1, slot % lm.GROUP_WORDS), (1, 7)]
+    for weights, grad, at in zip(model, grads, places, strict=True):
+        kept, step = weights[at], 1e-6
+        weights[at] = kept + step
+        up = lm.gradients(model, before, target, h, 2)[0]
+        weights[at] = kept - step
+        down = lm.gradients(model, before, target, h, 2)[0]
+        weights[at] = kept
+        assert math.isclose((up - down) / (2 * step), grad[at], rel_tol=1e-3, abs_tol=1e-7)
