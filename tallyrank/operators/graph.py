@@ -15,12 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyrank.session import parallelism
 
 
 def _zero():
     return F.lit(0).cast("bigint")
 
 
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    """The same lines in as many parts as a shuffle has.
+
+    A task counts the pairs of its lines in memory. Those of a whole input split are
+    many times larger than its compressed file.
+    """
+    return lines.repartition(parallelism(lines.sparkSession))
+
+
 def edges(adjacency: DataFrame) -> DataFrame:
     """``(line_id, pos, src, dst, w)``: one unit-weight edge per neighbour occurrence.
 
@@ -163,7 +173,8 @@ def graph_summary(parsed_lines: DataFrame) -> DataFrame:
         F.array(F.lit(None).cast("bigint"))
     )
     counts = (
-        parsed_lines.select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
+        _dealt_out(parsed_lines.select("status", "src", "neighbors"))
+        .select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
         .groupBy("status", "src", "dst")
         .agg(F.count(F.lit(1)).alias("n"))
     )
