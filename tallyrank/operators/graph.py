@@ -51,7 +51,7 @@ def edges(adjacency: DataFrame) -> DataFrame:
 def line_pairs(adjacency: DataFrame) -> DataFrame:
     """``(src, dst, n)``: occurrences of each pair; ``dst`` null counts the lines of ``src``."""
     marked = F.concat(F.col("neighbors"), F.array(F.lit(None).cast("bigint")))
-    exploded = adjacency.select("src", F.explode(marked).alias("dst"))
+    exploded = _dealt_out(adjacency.select("src", "neighbors")).select("src", F.explode(marked).alias("dst"))
     return exploded.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
