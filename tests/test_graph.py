@@ -208,3 +208,26 @@ def test_shard_summary(spark):
     df = spark.createDataFrame(rows, "line_id bigint, shard string, line string")
     got = {r["shard"]: tuple(r)[1:] for r in graph.shard_summary(parse_adjacency(df)).collect()}
     assert got == {"s1": (2, 1, 0, 1, 2), "s2": (3, 0, 1, 2, 1)}
+
+
+def test_lines_of_one_split_are_dealt_out_before_pairs_are_counted(spark):
+    lines = lines_df(spark, ["1 2 3", "2 3 3", "x"]).coalesce(1)
+    for df in (graph.line_pairs(valid_adjacency(lines)), graph.graph_summary(parse_adjacency(lines))):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Repartition" in plan.split("Aggregate")[-1]
+
+
+@pytest.mark.parametrize("all_sources", [False, True])
+def test_spread_products_compute_their_cells_once(spark, all_sources):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    cells = spark.createDataFrame([(i, i % 7, 1.0) for i in range(70)], "src long, dst long, w double")
+    product = linalg.matvec(cells.mapInArrow(counted, cells.schema), vec(spark, [(0, 2.0), (1, 3.0)]), strategy="salted", all_sources=all_sources)
+    found = as_dict(product, "row_id", "value")
+    assert found == {i: {0: 2.0, 1: 3.0}.get(i % 7, 0.0) for i in range(70) if all_sources or i % 7 < 2}
+    assert seen.value == 70
