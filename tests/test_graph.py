@@ -231,3 +231,22 @@ def test_spread_products_compute_their_cells_once(spark, all_sources):
     found = as_dict(product, "row_id", "value")
     assert found == {i: {0: 2.0, 1: 3.0}.get(i % 7, 0.0) for i in range(70) if all_sources or i % 7 < 2}
     assert seen.value == 70
+
+
+def counting(df, seen):
+    """``df``, whose rows ``seen`` counts whenever they are computed."""
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema)
+
+
+def test_two_hop_paths_compute_their_cells_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    cells = spark.createDataFrame([(i, (i * 3) % 10, 1.0) for i in range(10)] + [(0, 1, 1.0), (2, 6, 1.0)], "src long, dst long, w double").distinct()
+    expected = {tuple(r) for r in linalg.two_hop_paths(cells, strategy="broadcast").collect()}
+    assert {tuple(r) for r in linalg.two_hop_paths(counting(cells, seen), strategy="salted", hot_min_rows=2).collect()} == expected
+    assert seen.value == cells.count()
