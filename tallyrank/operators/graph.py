@@ -1,34 +1,35 @@
 """Graph building and degree statistics from parsed adjacency rows.
 
 Input is ``(line_id, src, neighbors)`` as produced by
-``tallyrank.sources.valid_adjacency``. Every statistic is derived from one
-aggregation, ``line_pairs``: ``(src, dst, n)`` counts of each directed pair,
-plus one row ``(src, null, lines)`` per source marking that it has a line.
-Node sets and degrees are then union-then-aggregate over that table, so the
-lines are scanned and parsed once (Spark reuses the identical shuffle), a hub
+``tallyrank.sources.valid_adjacency``. Node sets come straight from the ids on the
+lines. What tells different links apart is derived from one aggregation,
+``line_pairs``: ``(src, dst, n)`` counts of each directed pair, plus one row
+``(src, null, lines)`` per source marking that it has a line. Degrees are then
+aggregated over that table, so the lines are scanned and parsed once, a hub
 with a huge in-degree costs one partial row per task (map-side aggregation),
 and no join is needed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.session import parallelism
 
+# Lines whose links one task counts in memory.
+LINES_PER_PART = 25_000
+
 
 def _zero():
     return F.lit(0).cast("bigint")
 
 
-def _dealt_out(lines: DataFrame) -> DataFrame:
-    """The same lines in as many parts as a shuffle has.
-
-    A task counts the pairs of its lines in memory. Those of a whole input split are
-    many times larger than its compressed file.
-    """
-    return lines.repartition(parallelism(lines.sparkSession))
+def _parts(spark: SparkSession, n_lines: int) -> int:
+    """Partitions for the links of ``n_lines`` lines: with more lines come more, not larger ones."""
+    return max(parallelism(spark), math.ceil(n_lines / LINES_PER_PART))
 
 
 def edges(adjacency: DataFrame) -> DataFrame:
@@ -48,26 +49,30 @@ def edges(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def line_pairs(adjacency: DataFrame) -> DataFrame:
-    """``(src, dst, n)``: occurrences of each pair; ``dst`` null counts the lines of ``src``."""
+def line_pairs(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
+    """``(src, dst, n)``: occurrences of each pair; ``dst`` null counts the lines of ``src``.
+
+    ``n_lines``, about how many lines there are, keeps the pairs that one task counts few.
+    """
     marked = F.concat(F.col("neighbors"), F.array(F.lit(None).cast("bigint")))
-    exploded = _dealt_out(adjacency.select("src", "neighbors")).select("src", F.explode(marked).alias("dst"))
-    return exploded.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    exploded = adjacency.select("src", F.explode(marked).alias("dst"))
+    # Pairs seldom repeat, so they are counted after the shuffle only.
+    return exploded.repartition(_parts(adjacency.sparkSession, n_lines), "src", "dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def edge_multiset(adjacency: DataFrame) -> DataFrame:
+def edge_multiset(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
     """``(src, dst, n_links)``: each different directed pair once, with its occurrences."""
-    pairs = line_pairs(adjacency)
+    pairs = line_pairs(adjacency, n_lines)
     return pairs.where(F.col("dst").isNotNull()).select("src", "dst", F.col("n").alias("n_links"))
 
 
-def _node_rows(adjacency: DataFrame) -> DataFrame:
+def _node_rows(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
     """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` partial rows.
 
     Each pair row yields one row for its source and one for its destination
     (none for the line marker), in a single pass over the pair table.
     """
-    pairs = line_pairs(adjacency)
+    pairs = line_pairs(adjacency, n_lines)
     is_edge = F.col("dst").isNotNull()
     one, zero = F.lit(1).cast("bigint"), _zero()
     source_side = F.struct(
@@ -90,10 +95,10 @@ def _node_rows(adjacency: DataFrame) -> DataFrame:
     return ends.where(F.col("node_id").isNotNull())
 
 
-def node_degrees(adjacency: DataFrame) -> DataFrame:
+def node_degrees(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
     """``(node_id, has_line, out_links, distinct_out, in_links, distinct_in)`` for every node."""
     return (
-        _node_rows(adjacency)
+        _node_rows(adjacency, n_lines)
         .groupBy("node_id")
         .agg(
             F.bool_or("has_line").alias("has_line"),
@@ -105,16 +110,22 @@ def node_degrees(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def _ends(adjacency: DataFrame) -> DataFrame:
+    """``(node_id, is_source, links)``: the source of each line with its number of links, then each neighbour."""
+    ids = F.concat(F.array("src"), "neighbors")
+    ends = adjacency.select(F.size("neighbors").alias("links"), F.posexplode(ids).alias("pos", "node_id"))
+    return ends.select("node_id", (F.col("pos") == 0).alias("is_source"), "links")
+
+
 def graph_nodes(adjacency: DataFrame) -> DataFrame:
     """``(node_id, has_line, has_out_links)`` for every id seen as a source or destination."""
-    return node_degrees(adjacency).select("node_id", "has_line", (F.col("out_links") > 0).alias("has_out_links"))
+    linking = F.col("is_source") & (F.col("links") > 0)
+    return _ends(adjacency).groupBy("node_id").agg(F.bool_or("is_source").alias("has_line"), F.bool_or(linking).alias("has_out_links"))
 
 
 def node_ids(adjacency: DataFrame) -> DataFrame:
     """``(node_id)``: the node set N, every id seen as a source or destination."""
-    pairs = line_pairs(adjacency)
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("node_id"))
-    return ends.where(F.col("node_id").isNotNull()).distinct()
+    return adjacency.select(F.explode(F.concat(F.array("src"), "neighbors")).alias("node_id")).distinct()
 
 
 def node_count(adjacency: DataFrame) -> DataFrame:
@@ -126,19 +137,21 @@ def node_count(adjacency: DataFrame) -> DataFrame:
     )
 
 
-def out_degree(adjacency: DataFrame) -> DataFrame:
+def out_degree(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
     """``(node_id, out_links, distinct_out)`` for every node; 0 for nodes without out-edges."""
-    return node_degrees(adjacency).select("node_id", "out_links", "distinct_out")
+    return node_degrees(adjacency, n_lines).select("node_id", "out_links", "distinct_out")
 
 
-def in_degree(adjacency: DataFrame) -> DataFrame:
+def in_degree(adjacency: DataFrame, n_lines: int = 0) -> DataFrame:
     """``(node_id, in_links, distinct_in)`` for every node; 0 when nothing links to it."""
-    return node_degrees(adjacency).select("node_id", "in_links", "distinct_in")
+    return node_degrees(adjacency, n_lines).select("node_id", "in_links", "distinct_in")
 
 
 def dangling_nodes(adjacency: DataFrame) -> DataFrame:
     """``(node_id, in_links)`` for nodes that are the source of no edge."""
-    return node_degrees(adjacency).where(F.col("out_links") == 0).select("node_id", "in_links")
+    linking = F.col("is_source") & (F.col("links") > 0)
+    nodes = _ends(adjacency).groupBy("node_id").agg(F.count_if(~F.col("is_source")).alias("in_links"), F.bool_or(linking).alias("links_on"))
+    return nodes.where(~F.col("links_on")).select("node_id", "in_links")
 
 
 def shard_summary(parsed_lines: DataFrame, shard_col: str = "shard") -> DataFrame:
@@ -157,7 +170,7 @@ def shard_summary(parsed_lines: DataFrame, shard_col: str = "shard") -> DataFram
     )
 
 
-def graph_summary(parsed_lines: DataFrame) -> DataFrame:
+def graph_summary(parsed_lines: DataFrame, n_lines: int = 0) -> DataFrame:
     """Sizes and defects of the graph in one row, from a single scan of the lines.
 
     ``parsed_lines`` is the output of ``tallyrank.sources.parse_adjacency``.
@@ -173,8 +186,8 @@ def graph_summary(parsed_lines: DataFrame) -> DataFrame:
         F.array(F.lit(None).cast("bigint"))
     )
     counts = (
-        _dealt_out(parsed_lines.select("status", "src", "neighbors"))
-        .select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
+        parsed_lines.select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
+        .repartition(_parts(parsed_lines.sparkSession, n_lines), "status", "src", "dst")
         .groupBy("status", "src", "dst")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -34,6 +34,11 @@ def adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_lines(spark, data_dir).where(F.col("status") == VALID).select("line_id", "src", "neighbors")
 
 
+def line_count(spark: SparkSession, data_dir: str) -> int:
+    """How many lines there are, valid or not; Parquet files tell without being read."""
+    return link_lines(spark, data_dir).count()
+
+
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vector_entries").select("entry_id", "vector_name", "node_id", "v")
 
@@ -67,7 +72,7 @@ def adjacency_to_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.edge_multiset(adjacency(spark, data_dir))
+    return graph.edge_multiset(adjacency(spark, data_dir), line_count(spark, data_dir))
 
 
 def graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +84,11 @@ def node_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.out_degree(adjacency(spark, data_dir))
+    return graph.out_degree(adjacency(spark, data_dir), line_count(spark, data_dir))
 
 
 def in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.in_degree(adjacency(spark, data_dir))
+    return graph.in_degree(adjacency(spark, data_dir), line_count(spark, data_dir))
 
 
 def dangling_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def dangling_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.graph_summary(parsed_lines(spark, data_dir))
+    return graph.graph_summary(parsed_lines(spark, data_dir), line_count(spark, data_dir))
 
 
 def shard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def shard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, dst, w=1.0)``: the 0/1 link matrix, repeated links once."""
-    return linalg.distinct_cells(graph.edge_multiset(adjacency(spark, data_dir)))
+    return linalg.distinct_cells(graph.edge_multiset(adjacency(spark, data_dir), line_count(spark, data_dir)))
 
 
 def clip_to_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,7 @@ def densify_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(src, dst, n_links, contribution = n_links * start[dst])`` for pairs whose ``dst`` has a start entry."""
-    pairs = graph.edge_multiset(adjacency(spark, data_dir))
+    pairs = graph.edge_multiset(adjacency(spark, data_dir), line_count(spark, data_dir))
     start = vector(entries(spark, data_dir), "start")
     joined = linalg.join_on_column(pairs, start)
     return joined.select("src", "dst", "n_links", (F.col("n_links") * F.col("v")).alias("contribution"))
@@ -141,7 +146,7 @@ def edge_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """One unnormalised step ``y = A·start`` with repeated links counted each time; a row per source."""
-    pairs = graph.edge_multiset(adjacency(spark, data_dir))
+    pairs = graph.edge_multiset(adjacency(spark, data_dir), line_count(spark, data_dir))
     weighted = pairs.select("src", "dst", F.col("n_links").cast("double").alias("w"))
     start = vector(entries(spark, data_dir), "start")
     y = linalg.matvec(weighted, start, all_sources=True)
