@@ -1,5 +1,7 @@
 """Work per task of the node and degree statistics, as seen in their plans."""
 
+import re
+
 import pytest
 
 from tallyrank.operators import graph
@@ -25,3 +27,10 @@ def test_graph_nodes_are_found_without_counting_pairs(spark, folder):
     nodes = link_graph.graph_nodes(spark, folder)
     assert {tuple(r) for r in nodes.collect()} == {(0, True, True), (1, True, True), (2, False, False), (5, True, False)}
     assert plan(nodes).count("Aggregate [") == 1
+
+
+def test_in_degree_gets_more_tasks_for_more_lines(spark, folder, monkeypatch):
+    monkeypatch.setattr(graph, "LINES_PER_PART", 0.01)
+    degrees = link_graph.in_degree(spark, folder)
+    assert re.search(r"RepartitionByExpression \[src.*\], 300", plan(degrees))
+    assert {tuple(r) for r in degrees.collect()} == {(0, 0, 0), (1, 1, 1), (2, 3, 2), (5, 0, 0)}
