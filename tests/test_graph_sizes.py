@@ -34,3 +34,10 @@ def test_in_degree_gets_more_tasks_for_more_lines(spark, folder, monkeypatch):
     degrees = link_graph.in_degree(spark, folder)
     assert re.search(r"RepartitionByExpression \[src.*\], 300", plan(degrees))
     assert {tuple(r) for r in degrees.collect()} == {(0, 0, 0), (1, 1, 1), (2, 3, 2), (5, 0, 0)}
+
+
+def test_out_degree_gets_more_tasks_for_more_lines(spark, folder, monkeypatch):
+    monkeypatch.setattr(graph, "LINES_PER_PART", 0.01)
+    degrees = link_graph.out_degree(spark, folder)
+    assert re.search(r"RepartitionByExpression \[src.*\], 300", plan(degrees))
+    assert {tuple(r) for r in degrees.collect()} == {(0, 3, 2), (1, 1, 1), (2, 0, 0), (5, 0, 0)}
