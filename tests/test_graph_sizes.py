@@ -41,3 +41,9 @@ def test_out_degree_gets_more_tasks_for_more_lines(spark, folder, monkeypatch):
     degrees = link_graph.out_degree(spark, folder)
     assert re.search(r"RepartitionByExpression \[src.*\], 300", plan(degrees))
     assert {tuple(r) for r in degrees.collect()} == {(0, 3, 2), (1, 1, 1), (2, 0, 0), (5, 0, 0)}
+
+
+def test_densify_vector_finds_nodes_without_counting_pairs(spark, folder):
+    dense = link_graph.densify_vector(spark, folder)
+    assert {tuple(r) for r in dense.collect()} == {(0, 0.0), (1, 0.0), (2, 4.0), (5, 0.0)}
+    assert "src" not in plan(dense).split("Aggregate [")[1].split("]")[0] and "count(1)" not in plan(dense)
