@@ -47,3 +47,9 @@ def test_densify_vector_finds_nodes_without_counting_pairs(spark, folder):
     dense = link_graph.densify_vector(spark, folder)
     assert {tuple(r) for r in dense.collect()} == {(0, 0.0), (1, 0.0), (2, 4.0), (5, 0.0)}
     assert "src" not in plan(dense).split("Aggregate [")[1].split("]")[0] and "count(1)" not in plan(dense)
+
+
+def test_node_count_finds_nodes_without_counting_pairs(spark, folder):
+    count = link_graph.node_count(spark, folder)
+    assert tuple(count.first()) == (6, 4)
+    assert plan(count).count("Aggregate [") == 2
