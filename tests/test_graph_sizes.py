@@ -53,3 +53,9 @@ def test_node_count_finds_nodes_without_counting_pairs(spark, folder):
     count = link_graph.node_count(spark, folder)
     assert tuple(count.first()) == (6, 4)
     assert plan(count).count("Aggregate [") == 2
+
+
+def test_uniform_vector_finds_nodes_without_counting_pairs(spark, folder):
+    assert {tuple(r) for r in link_graph.uniform_vector(spark, folder).collect()} == {(i, 0.25) for i in (0, 1, 2, 5)}
+    lines = link_graph.link_lines(spark, folder)
+    assert plan(graph.node_ids(valid_adjacency(lines))).count("Aggregate [") == 1
