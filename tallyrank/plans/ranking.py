@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.operators import centrality
-from tallyrank.operators import graph as graph_ops
-from tallyrank.plans.link_graph import adjacency, entries, load_adjacency
+from tallyrank.plans.link_graph import adjacency, entries, line_count, load_adjacency
 from tallyrank.session import output_target, scratch_path
 from tallyrank.sources.adjacency import read_adjacency_text, valid_adjacency
 from tallyrank.sources.sinks import replace_output, write_key_values, write_lines
@@ -27,7 +26,7 @@ SETTLING_ROUNDS = 12
 
 
 def _graph(spark: SparkSession, data_dir: str, dedupe: bool = False) -> centrality.RankingGraph:
-    return centrality.prepare_graph(adjacency(spark, data_dir), dedupe=dedupe)
+    return centrality.prepare_graph(adjacency(spark, data_dir), dedupe=dedupe, n_lines=line_count(spark, data_dir))
 
 
 def with_titles(spark: SparkSession, data_dir: str, rows: DataFrame, ids: list[int]) -> DataFrame:
@@ -98,9 +97,9 @@ def ranking_convergence(
     The last scores are written to ``scores_dir`` as ``id<TAB>score`` lines, in place of an
     earlier run's. ``start`` names such a folder to start from, also the same one.
     """
-    adj = valid_adjacency(read_adjacency_text(spark, shards), keep=())
+    lines = read_adjacency_text(spark, shards)
     begin = read_vector_text(spark, start) if start else None
-    graph = centrality.prepare_graph(adj)
+    graph = centrality.prepare_graph(valid_adjacency(lines, keep=()), n_lines=lines.count())
     last, changes = centrality.convergence(graph, rounds, begin)
     scores = centrality.scores(graph, last)
     replace_output(spark, scores_dir or scratch_path(spark, "ranking_scores"), lambda path: write_key_values(scores, path, "node_id", "score"))
@@ -110,8 +109,8 @@ def ranking_convergence(
 
 def pagerank(spark: SparkSession, data_dir: str, rounds: int = PAGERANK_ROUNDS) -> DataFrame:
     """PageRank of every node, where pages without links don't lose the score they hold."""
-    adj = adjacency(spark, data_dir)
-    return centrality.pagerank(graph_ops.edges(adj).select("src", "dst"), graph_ops.node_ids(adj), rounds)
+    graph = centrality.prepare_graph(adjacency(spark, data_dir), n_lines=line_count(spark, data_dir), turned=True)
+    return centrality.pagerank(graph, rounds)
 
 
 def most_important_node_report(

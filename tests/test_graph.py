@@ -250,3 +250,18 @@ def test_two_hop_paths_compute_their_cells_once(spark):
     expected = {tuple(r) for r in linalg.two_hop_paths(cells, strategy="broadcast").collect()}
     assert {tuple(r) for r in linalg.two_hop_paths(counting(cells, seen), strategy="salted", hot_min_rows=2).collect()} == expected
     assert seen.value == cells.count()
+
+
+def test_pagerank_reads_lines_once_and_matches_numpy(spark):
+    seen = spark.sparkContext.accumulator(0)
+    adj = adjacency(spark, "0 1 1 2 / 1 2 / 2 0 3 / 4 0 2 / 3").select("src", "neighbors")
+    g = centrality.prepare_graph(counting(adj, seen), strategy="shuffle", hot_min_rows=2, n_salts=3, turned=True)
+    got = as_dict(centrality.pagerank(g, 20), "node_id", "score")
+    assert seen.value == 5
+    links = np.zeros((5, 5))
+    for src, dst in [(0, 1), (0, 1), (0, 2), (1, 2), (2, 0), (2, 3), (4, 0), (4, 2)]:
+        links[dst, src] += 1
+    out, r = links.sum(axis=0), np.full(5, 0.2)
+    for _ in range(20):
+        r = 0.03 + 0.85 * (links @ np.where(out > 0, r / np.maximum(out, 1), 0) + r[out == 0].sum() / 5)
+    assert [got[i] for i in range(5)] == pytest.approx(list(r), abs=1e-12)
