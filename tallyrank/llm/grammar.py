@@ -73,13 +73,18 @@ def _best_pairs(symbols: np.ndarray, stop: int, least: int) -> np.ndarray:
     Pairs are counted in a table by hash. That may overrate a pair, which
     only affects the choice; the caller counts what was chosen.
     """
-    left, right = symbols[:-1], symbols[1:]
-    hashes = ((left.astype(np.uint64) << np.uint64(32)) | right) * np.uint64(0x9E3779B97F4A7C15)
-    slots = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-    times = np.bincount(slots, minlength=1 << TABLE_BITS)[slots]
-    times[(times < least) | (left == stop) | (right == stop)] = 0
+    slots = symbols[:-1].astype(np.uint64)
+    slots <<= np.uint64(32)
+    slots |= symbols[1:]
+    slots *= np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(64 - TABLE_BITS)
+    slots = slots.view(np.int64)
+    times = np.bincount(slots, minlength=1 << TABLE_BITS)
+    ranks = np.where(times >= least, (times << TABLE_BITS) | np.arange(1 << TABLE_BITS), 0)  # equal counts go by the hash
     rank = np.zeros(len(symbols) + 1, np.int64)
-    rank[1:-1] = np.where(times > 0, (times << TABLE_BITS) | slots, 0)  # equal counts go by the hash
+    rank[1:-1] = ranks[slots]
+    stops = np.flatnonzero(symbols == stop)
+    rank[stops] = rank[stops + 1] = 0
     return np.flatnonzero((rank[1:-1] > rank[:-2]) & (rank[1:-1] >= rank[2:]))
 
 

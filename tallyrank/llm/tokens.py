@@ -16,6 +16,8 @@ LONGEST_CACHED = 64
 CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # The letters of Latin-1 beside ASCII, which byte-level vocabularies spell as two signs each.
 ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# White space other than that which begins a word.
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 LETTERS = re.compile(rf"([ \n]?)([A-Za-z{ACCENTED}]+)([.,;:!?*#]*)")
 
 
@@ -47,6 +49,7 @@ class TextEncoder:
         self.model = self.tokenizer.model
         # The model's own memory of words only costs time beside this one.
         self.model._resize_cache(0)
+        self.tokenize = self.model.tokenize
         normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         space = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")[0][0]
@@ -67,6 +70,9 @@ class TextEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of a new word; the model alone does for letters, without the records of a whole text."""
+        letters = word[1:]
+        if word[0] == " " and letters.isascii() and letters.isalpha():
+            return array("I", [token.id for token in self.tokenize(self.space + (letters.lower() if self.lowers else letters))]).tobytes()
         if not (parts := LETTERS.fullmatch(word)):
             return self.plain(word)
         before, letters, after = parts.groups()
@@ -76,7 +82,7 @@ class TextEncoder:
             letters = letters.lower()
         if not letters.isascii():
             letters = letters.translate(self.spelled)
-        ids = array("I", [token.id for token in self.model.tokenize(self.space + letters if before == " " else letters)])
+        ids = array("I", [token.id for token in self.tokenize(self.space + letters if before == " " else letters)])
         return (self.edge(before) if before == "\n" else b"") + ids.tobytes() + self.edge(after)
 
     def encode(self, text: str | None) -> bytes:
@@ -87,13 +93,13 @@ class TextEncoder:
             return self.plain(text)
         words = CHUNKS.findall(text)
         if new := set(words).difference(self.known):
-            if any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
+            if any(map(text.__contains__, OTHER_SPACES)) and any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
                 return self.plain(text)
             if len(self.known) > CACHED_WORDS:
                 self.earlier, self.known, self.met = self.known, {}, bytearray(MARKS)
                 new = set(words)
-            earlier = self.earlier
-            self.known.update({word: earlier[word] if word in earlier else self.word(word) for word in new})
+            earlier, encoded = self.earlier, self.word
+            self.known.update({word: earlier[word] if word in earlier else encoded(word) for word in new})
         ids = b"".join(map(self.known.__getitem__, words))
         for word in new:
             mark = hash(word) % MARKS
