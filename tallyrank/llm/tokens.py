@@ -13,12 +13,13 @@ CACHED_WORDS = 200_000
 # Marks for words met once, a byte each.
 MARKS = 2**22
 LONGEST_CACHED = 64
-CHUNKS = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 # The letters of Latin-1 beside ASCII, which byte-level vocabularies spell as two signs each.
 ACCENTED = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 # White space other than that which begins a word.
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
-LETTERS = re.compile(rf"([ \n]?)([A-Za-z{ACCENTED}]+)([.,;:!?*#]*)")
+LETTERS = re.compile(rf" ?[A-Za-z{ACCENTED}]+")
+# Letters, the line feed before them and the punctuation after them stand alone; all else goes by white space.
+CHUNKS = re.compile(rf" ?[A-Za-z{ACCENTED}]++(?=[ \n.,;:!?*#]|\Z)|[.,;:!?*#]++(?=[ \n]|\Z)|\n(?=[A-Za-z{ACCENTED}])|[ \n]*[^ \n]+|[ \n]+")
 
 
 def tokenizer_path(name: str) -> str:
@@ -31,8 +32,9 @@ class TextEncoder:
 
     Byte-level and word-level vocabularies never merge across the start of a run of
     white space, so a text's ids are those of its words in a row, each with the white
-    space before it. Words recur, and new ones are encoded together with a mark between
-    them, which makes this several times faster than encoding each text afresh. Where
+    space before it. Nor do they merge letters with punctuation after them, so a word is
+    the same one at the end of a sentence. Words recur, which makes this several times
+    faster than encoding each text afresh. Where
     other white space stands at the edge of a word, the text is encoded as a whole.
     Most words of a large corpus never recur, so a word is only remembered when a second text
     has it; a mark at its hash stands for the first. When the memory is full, it is kept as the earlier one
@@ -55,35 +57,23 @@ class TextEncoder:
         space = splitter.pre_tokenize_str(normalizer.normalize_str(" a") if normalizer else " a")[0][0]
         self.space = space.removesuffix("a")
         self.spelled = str.maketrans({letter: splitter.pre_tokenize_str(letter)[0][0] for letter in ACCENTED})
-        self.edges = {"": b""}
 
     def plain(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def edge(self, text: str) -> bytes:
-        """Ids of a line feed or of punctuation, which are few."""
-        if text not in self.edges:
-            if len(text) > 3:
-                return self.plain(text)
-            self.edges[text] = self.plain(text)
-        return self.edges[text]
-
     def word(self, word: str) -> bytes:
         """Ids of a new word; the model alone does for letters, without the records of a whole text."""
-        letters = word[1:]
-        if word[0] == " " and letters.isascii() and letters.isalpha():
-            return array("I", [token.id for token in self.tokenize(self.space + (letters.lower() if self.lowers else letters))]).tobytes()
-        if not (parts := LETTERS.fullmatch(word)):
+        spaced = word[0] == " "
+        letters = word[1:] if spaced else word
+        if not letters.isascii():
+            if not LETTERS.fullmatch(word):
+                return self.plain(word)
+            letters = (letters.lower() if self.lowers else letters).translate(self.spelled)
+        elif not letters.isalpha():
             return self.plain(word)
-        before, letters, after = parts.groups()
-        if after and (found := self.known.get(before + letters)) is not None:
-            return found + self.edge(after)
-        if self.lowers:
+        elif self.lowers:
             letters = letters.lower()
-        if not letters.isascii():
-            letters = letters.translate(self.spelled)
-        ids = array("I", [token.id for token in self.tokenize(self.space + letters if before == " " else letters)])
-        return (self.edge(before) if before == "\n" else b"") + ids.tobytes() + self.edge(after)
+        return array("I", [token.id for token in self.tokenize(self.space + letters if spaced else letters)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for a null."""
@@ -92,12 +82,13 @@ class TextEncoder:
         if any(name in text for name in self.added):
             return self.plain(text)
         words = CHUNKS.findall(text)
-        if new := set(words).difference(self.known):
-            if any(map(text.__contains__, OTHER_SPACES)) and any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in new if word is not words[-1]):
-                return self.plain(text)
+        different = set(words)
+        if any(map(text.__contains__, OTHER_SPACES)) and any(word[-1].isspace() or word.lstrip(" \n")[0].isspace() for word in different if word not in ("\n", words[-1])):
+            return self.plain(text)
+        if new := different.difference(self.known):
             if len(self.known) > CACHED_WORDS:
                 self.earlier, self.known, self.met = self.known, {}, bytearray(MARKS)
-                new = set(words)
+                new = different
             earlier, encoded = self.earlier, self.word
             self.known.update({word: earlier[word] if word in earlier else encoded(word) for word in new})
         ids = b"".join(map(self.known.__getitem__, words))

@@ -47,6 +47,13 @@ def test_accented_words_give_the_tokenizers_ids(encoders, text):
     assert ids(encoder.encode(text)) == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_remembered_once_whatever_punctuation_follows():
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    for _ in range(3):
+        encoder.encode("a stone, stone. stone!\nstone; stone")
+    assert set(encoder.known) == {"a", " stone", "stone", ",", ".", "!", ";", "\n"}
+
+
 def fewest_bins(lengths, capacity):
     """Exact optimum by trying every item in every bin."""
     best = len(lengths)
