@@ -16,7 +16,8 @@ from tallyrank.llm.tokens import text_encoder
 from tallyrank.session import cut_lineage, scratch_path
 
 ID_BYTES = 4
-ROWS_OUT = 2048
+# Rows handed back to Spark at once, of up to 4 KB each in sequences of 1024 ids.
+ROWS_OUT = 512
 GROUP_BITS, ROUND_BITS = 24, 56
 
 

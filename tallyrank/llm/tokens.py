@@ -9,7 +9,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 # Marks for words met once, a byte each.
 MARKS = 2**22
 LONGEST_CACHED = 64

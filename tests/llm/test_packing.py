@@ -54,6 +54,16 @@ def test_a_word_is_remembered_once_whatever_punctuation_follows():
     assert set(encoder.known) == {"a", " stone", "stone", ",", ".", "!", ";", "\n"}
 
 
+def test_few_words_are_remembered():
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [f" {a}{b}{c}{d}" for a in letters for b in letters for c in letters for d in letters[:12]]
+    for first in range(0, len(words), 1000):
+        for _ in range(2):
+            encoder.encode("".join(words[first : first + 1000]))
+    assert len(encoder.known) <= 102_000 and len(encoder.known) + len(encoder.earlier) <= 204_000
+
+
 def fewest_bins(lengths, capacity):
     """Exact optimum by trying every item in every bin."""
     best = len(lengths)
