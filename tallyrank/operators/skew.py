@@ -22,17 +22,21 @@ DEFAULT_MAX_HOT_KEYS = 10_000
 
 
 def hot_keys(
-    df: DataFrame, key: str, min_rows: int, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, total: int | None = None
+    df: DataFrame, key: str, min_rows: int, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, total: int | None = None, count_col: str | None = None
 ) -> DataFrame:
     """Keys holding at least ``max(min_rows, total / max_hot_keys)`` rows, as column ``key``.
 
     At most ``max_hot_keys`` keys qualify, which bounds the broadcast in
     ``salted_join``. ``total`` (the row count of ``df``) is counted when not given.
+    Where the rows are counted already, ``df`` has one row per key with its number of rows in ``count_col``.
     """
     if total is None:
-        total = df.count()
+        total = df.agg(F.sum(count_col)).first()[0] or 0 if count_col else df.count()
     threshold = max(int(min_rows), -(-int(total) // int(max_hot_keys)))
-    counts = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
+    if count_col:
+        counts = df.select(F.col(key).alias("key"), F.col(count_col).alias("n"))
+    else:
+        counts = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= F.lit(threshold)).select("key")
 
 
@@ -45,12 +49,16 @@ def salted_join(
     hot: DataFrame,
     n_salts: int = DEFAULT_SALTS,
     how: str = "inner",
+    gather: str | None = None,
 ) -> DataFrame:
     """``large ⋈ keyed`` on ``large_key = keyed_key`` with hot keys split ``n_salts`` ways.
 
     ``hot`` has one column ``key`` and a bounded number of rows (see
     ``hot_keys``); it is broadcast to tag both sides. ``how`` is ``inner`` or
     ``left`` (rows of ``large`` without a match are kept).
+
+    With ``gather``, ``keyed`` may have many rows per key: this column's values are
+    gathered in one array per key and salt, by the same shuffle that the join needs.
     """
     hot_tag = F.broadcast(hot.select(F.col("key").alias("_hot_key"), F.lit(True).alias("_is_hot")))
     big = large.join(hot_tag, F.col(large_key) == F.col("_hot_key"), "left").withColumn(
@@ -62,6 +70,8 @@ def salted_join(
         F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(n_salts - 1))).otherwise(F.array(F.lit(0))),
     ).drop("_hot_key", "_is_hot")
     small = small.withColumn("_salt", F.explode("_salts")).drop("_salts")
+    if gather:
+        small = small.groupBy(keyed_key, "_salt").agg(F.collect_list(gather).alias(gather))
     small = small.withColumnRenamed(keyed_key, "_join_key") if keyed_key == large_key else small
     right_key = "_join_key" if keyed_key == large_key else keyed_key
     joined = big.join(

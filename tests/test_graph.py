@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -252,6 +253,32 @@ def test_two_hop_paths_compute_their_cells_once(spark):
     assert seen.value == cells.count()
 
 
+@pytest.mark.parametrize("top", [2**31 - 1, 2**31, 2**63 - 1])
+def test_spread_two_hop_paths_keep_ids_of_any_size_and_leave_out_missing_ones(spark, top):
+    pairs = [(i, top) for i in range(6)] + [(top, i) for i in range(4)] + [(top, top), (1, 2), (None, top), (3, None)]
+    cells = spark.createDataFrame(pairs, "src long, dst long")
+    links = [(i, j) for i, j in pairs if j is not None]
+    expected = Counter((i, d) for i, j in links for s, d in links if s == j)
+    for strategy in ("salted", "plain"):
+        got = linalg.two_hop_paths(cells, strategy=strategy, hot_min_rows=3)
+        assert got.dtypes == [("src", "bigint"), ("dst", "bigint"), ("n_paths", "bigint")]
+        assert {(r["src"], r["dst"]): r["n_paths"] for r in got.collect()} == expected
+    assert linalg.two_hop_paths(cells.limit(0), strategy="salted").count() == 0
+
+
+def test_spread_two_hop_paths_move_each_factor_once(spark):
+    cells = spark.createDataFrame([(i, (i * 3) % 10) for i in range(10)], "src long, dst long")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = linalg.two_hop_paths(cells, strategy="salted", hot_min_rows=2)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    # Both factors to the middle nodes, and from there to the sources.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_pagerank_reads_lines_once_and_matches_numpy(spark):
     seen = spark.sparkContext.accumulator(0)
     adj = adjacency(spark, "0 1 1 2 / 1 2 / 2 0 3 / 4 0 2 / 3").select("src", "neighbors")
