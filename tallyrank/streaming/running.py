@@ -9,7 +9,8 @@ optionally the exact number of different values.
 Each epoch (one call of ``foreachBatch``):
 
 1. aggregates the new rows by ``batch_id`` into *partials* – one small row per
-   logical batch, computed with map-side partial aggregation;
+   logical batch, computed with map-side partial aggregation and written to
+   ``<state>/partials/epoch=<e>``;
 2. merges them with the state of the previous epoch: a *prefix* row summing
    every closed batch and the *open* (last) batch, which may still receive
    rows in the next epoch;
@@ -17,7 +18,7 @@ Each epoch (one call of ``foreachBatch``):
    merged batches, ordered by ``batch_id`` (a window over one row per
    logical batch of this epoch, never over data rows);
 4. writes the touched batches' rows to ``<output>/epoch=<e>`` and the new
-   prefix and open rows to ``<state>/epoch=<e>``, both replaced if the epoch
+   prefix and open rows to ``<state>/epoch=<e>``. All are replaced if the epoch
    is retried.
 
 A closed batch that gets more rows stops the job with an error, as its row is already
@@ -53,6 +54,8 @@ STATE_SCHEMA = "kind string, " + PARTIAL_SCHEMA
 def partials(rows: DataFrame, new_counts: DataFrame | None = None, with_sketch: bool = True) -> DataFrame:
     """One row per ``batch_id`` of ``(batch_id, value)`` rows.
 
+    If ``rows`` have a column ``counts``, those where it is null, and ``value`` too, only
+    say that their batch exists.
     ``new_counts`` (``batch_id, n_new``) gives, per batch, the number of values
     seen for the first time, for the exact distinct count. Without
     ``with_sketch`` the HyperLogLog column is left null (and its running
@@ -60,7 +63,7 @@ def partials(rows: DataFrame, new_counts: DataFrame | None = None, with_sketch:
     """
     bucket = fm_bucket("value")
     aggs = [
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count("counts" if "counts" in rows.columns else F.lit(1)).alias("n_rows"),
         F.count("value").alias("n_values"),
         F.max("value").alias("max_value"),
         F.sum(F.col("value").cast("decimal(38,0)")).alias("sum_value"),
@@ -193,21 +196,18 @@ class RunningStatsSink:
         rows = self.prepare(batch, epoch_id) if self.prepare else batch.select("batch_id", "value")
         new_counts = self.new_values(rows, epoch_id) if self.new_values else None
         previous = read_state(spark, self.state_root, epoch_id, STATE_SCHEMA)
-        # The epoch's data is aggregated once; every later step reads the cached
-        # partials (one row per logical batch). If the cache is lost, Spark
-        # recomputes it from this epoch's input.
-        epoch_partials = partials(rows, new_counts, self.with_sketch).persist()
-        try:
-            closed = previous.where("kind = 'prefix'").agg(F.max("batch_id")).first()[0]
-            first = epoch_partials.agg(F.min("batch_id")).first()[0] if closed is not None else None
-            if first is not None and first <= closed:
-                raise ValueError(f"rows of batch {first} arrived after batch {closed} was closed; read batches in ascending order")
-            result = advance(epoch_partials, previous, closed)
-            # Published rows and state are tiny (one row per logical batch).
-            result.published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
-            write_state(result.state.coalesce(1), self.state_root, epoch_id)
-        finally:
-            epoch_partials.unpersist()
+        # The epoch's data is aggregated once, into one row per logical batch; every later
+        # step reads these rows, some several times.
+        write_state(partials(rows, new_counts, self.with_sketch), f"{self.state_root}/partials", epoch_id)
+        epoch_partials = spark.read.schema(PARTIAL_SCHEMA).parquet(epoch_path(f"{self.state_root}/partials", epoch_id))
+        closed = previous.where("kind = 'prefix'").agg(F.max("batch_id")).first()[0]
+        first = epoch_partials.agg(F.min("batch_id")).first()[0] if closed is not None else None
+        if first is not None and first <= closed:
+            raise ValueError(f"rows of batch {first} arrived after batch {closed} was closed; read batches in ascending order")
+        result = advance(epoch_partials, previous, closed)
+        # Published rows and state are tiny (one row per logical batch).
+        result.published.coalesce(1).write.mode("overwrite").parquet(epoch_path(self.output_root, epoch_id))
+        write_state(result.state.coalesce(1), self.state_root, epoch_id)
 
 
 def published_rows(spark: SparkSession, output_root: str) -> DataFrame:

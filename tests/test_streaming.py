@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tallyrank.plans import integer_stream
 from tallyrank.plans.integer_stream import dedup_stats_job, minute_window_job, running_stats_job
 from tallyrank.streaming.source import INT_STREAM_SCHEMA
 
@@ -94,6 +95,30 @@ def test_dedup_counts_each_record_once(spark, scratch):
     assert result[2]["running_mean"] == pytest.approx(15.0)
 
 
+def test_dedup_computes_the_records_of_an_epoch_once(spark, scratch, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+    prepare = integer_stream._first_copies
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(integer_stream, "_first_copies", lambda batch, epoch: prepare(batch.mapInArrow(counted, batch.schema), epoch))
+    data = [
+        (1, "a", T0, T0, 0, None),
+        (1, "a", T0, T0, 0, 7),  # the same record, now with its value
+        (None, "a", T0, T0, 0, 99),  # no record
+        (2, None, T0, T0, 1, 4),
+        (1, "a", T0, T0, 2, 50),
+        (None, "a", T0, T0, 3, 99),
+    ]
+    add_file(spark, f"{scratch}/source", data)
+    result = by_batch(dedup_stats_job(spark, f"{scratch}/source", file_glob=None))
+    assert {b: (r["running_rows"], r["running_max"], r["running_mean"]) for b, r in result.items()} == {0: (1, 7, 7.0), 1: (2, 7, 5.5), 2: (2, 7, 5.5), 3: (2, 7, 5.5)}
+    assert seen.value == 3 + 4  # both records, the rows without one, and the four batches
+
+
 def test_minute_windows_with_watermark(spark, scratch):
     source = f"{scratch}/source"
 
