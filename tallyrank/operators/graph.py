graph_summary: shuffle only the links that need it

Symptom: graph_summary shuffled 113 MB for 6 million links to return one row.
Evidence: Every link was shuffled to find repeats (62 MB), then both its ends once more to count nodes (51 MB). Yet links can only repeat across lines if their source has several lines; all others can be told apart within the line.
Fix: One aggregation by node gives all totals. Only the links of sources with several lines are shuffled to find repeats; up to a million such sources are broadcast, beyond that all links are shuffled. Where a task would read more than 75,000 lines on average, lines are dealt out first to keep its memory small.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 754 -> 644 s, shuffle 1.52 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.56 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 176 -> 84 MB; at 6 GB of input CPU 3589 -> 2333 s, shuffle 11.67 -> 5.73 GB, spill 4.10 -> 0.00 GB, read 1.37 -> 3.44 GB, longest task 76 -> 46 s, peak JVM execution memory of a task 1007 -> 235 MB; with hot keys, at 1 GB of input CPU 737 -> 605 s, shuffle 1.52 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.56 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 176 -> 84 MB.

@@ -17,10 +17,14 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrank.session import parallelism
+from tallyrank.session import parallelism, stored
 
 # Lines whose links one task counts in memory.
 LINES_PER_PART = 25_000
+# Lines whose nodes one task counts in memory.
+NODE_LINES_PER_PART = 75_000
+# Largest number of sources with several lines that ``graph_summary`` broadcasts.
+REPEATED_SOURCES = 1_000_000
 
 
 def _zero():
@@ -171,66 +175,72 @@ def shard_summary(parsed_lines: DataFrame, shard_col: str = "shard") -> DataFram
 
 
 def graph_summary(parsed_lines: DataFrame, n_lines: int = 0) -> DataFrame:
-    """Sizes and defects of the graph in one row, from a single scan of the lines.
+    """Sizes and defects of the graph in one row.
 
     ``parsed_lines`` is the output of ``tallyrank.sources.parse_adjacency``.
-    1. Every line becomes ``(status, src, dst, n)`` counts: one marker row per
-       line (``dst`` null) and one row per neighbour of a valid line.
-    2. Each such row yields a ``totals`` item (all totals fall in one group,
-       which partial aggregation reduces to one row per task) and, for valid
-       lines, a ``node`` item for its source and its destination.
-    3. One keyed aggregation merges the items; a global one assembles the row.
+    1. One aggregation by node gives everything but the different links of sources with
+       several lines: those of a single line are told apart within the line.
+    2. Links are shuffled for the other sources only, or for all of them where more than
+       ``REPEATED_SOURCES`` have several lines.
     """
-    valid = F.col("status") == "valid"
-    marked = F.when(valid, F.concat(F.col("neighbors"), F.array(F.lit(None).cast("bigint")))).otherwise(
-        F.array(F.lit(None).cast("bigint"))
-    )
-    counts = (
-        parsed_lines.select("status", F.when(valid, F.col("src")).alias("src"), F.explode(marked).alias("dst"))
-        .repartition(_parts(parsed_lines.sparkSession, n_lines), "status", "src", "dst")
-        .groupBy("status", "src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    is_edge = F.col("dst").isNotNull()
-    zero, one = _zero(), F.lit(1).cast("bigint")
-    null_long = F.lit(None).cast("bigint")
-
-    def item(kind, key, lines, empty, invalid, edges, distinct, self_links, out):
-        return F.struct(
-            F.lit(kind).alias("kind"), key.alias("key"), lines.alias("lines"), empty.alias("empty"),
-            invalid.alias("invalid"), edges.alias("edges"), distinct.alias("distinct"),
-            self_links.alias("self_links"), out.alias("out"),
-        )
-
-    def on_line(status):
-        return F.when(~is_edge & (F.col("status") == status), F.col("n")).otherwise(zero)
-
-    totals = item(
-        "totals", null_long,
-        F.when(~is_edge, F.col("n")).otherwise(zero), on_line("blank"), on_line("invalid"),
-        F.when(is_edge, F.col("n")).otherwise(zero), F.when(is_edge, one).otherwise(zero),
-        F.when(is_edge & (F.col("src") == F.col("dst")), F.col("n")).otherwise(zero), F.lit(False),
-    )
-    source_node = item("node", F.when(valid, F.col("src")), zero, zero, zero, zero, zero, zero, is_edge)
-    dest_node = item("node", F.when(valid & is_edge, F.col("dst")), zero, zero, zero, zero, zero, zero, F.lit(False))
-    items = counts.select(F.explode(F.array(totals, source_node, dest_node)).alias("i")).select("i.*")
-    items = items.where((F.col("kind") == "totals") | F.col("key").isNotNull())
-    merged = items.groupBy("kind", "key").agg(
-        *[F.sum(c).alias(c) for c in ("lines", "empty", "invalid", "edges", "distinct", "self_links")],
-        F.bool_or("out").alias("out"),
-    )
-    is_node = F.col("kind") == "node"
+    lines = parsed_lines
+    # A task holds all nodes of its lines in memory, so large splits are dealt out.
+    if n_lines > NODE_LINES_PER_PART * parsed_lines.select("status").rdd.getNumPartitions():
+        lines = parsed_lines.repartition(max(parallelism(parsed_lines.sparkSession), math.ceil(n_lines / NODE_LINES_PER_PART)), "line_id")
+    nodes = stored(_node_lines(lines), "node_lines")
+    repeated = nodes.where(F.col("node_id").isNotNull() & (F.col("lines") > 1))
+    n_repeated, their_lines = repeated.agg(F.count(F.lit(1)), F.sum("lines")).first()
+    adjacency = parsed_lines.where(F.col("status") == "valid").select("src", "neighbors")
+    told_apart = F.col("lines") == 1
+    if n_repeated <= REPEATED_SOURCES:
+        sources = repeated.select(F.col("node_id").alias("src"))
+        pairs = edge_multiset(adjacency.join(F.broadcast(sources), "src", "left_semi"), their_lines or 0)
+    else:
+        told_apart = F.lit(False)
+        pairs = edge_multiset(adjacency, n_lines)
+    is_node = F.col("node_id").isNotNull()
 
     def total(c):
-        return F.coalesce(F.sum(F.when(~is_node, F.col(c))), zero)
+        return F.coalesce(F.sum(c), _zero())
 
-    return merged.agg(
+    totals = nodes.agg(
         total("lines").alias("n_lines"),
         total("empty").alias("n_empty"),
         total("invalid").alias("n_invalid"),
-        total("edges").alias("n_edges"),
-        total("distinct").alias("n_distinct_edges"),
+        total("links").alias("n_edges"),
+        total(F.when(told_apart, F.col("distinct_links"))).alias("told_apart"),
         total("self_links").alias("n_self_links"),
         F.count_if(is_node).alias("n_nodes"),
-        F.count_if(is_node & F.col("out")).alias("n_with_out_links"),
+        F.count_if(is_node & (F.col("links") > 0)).alias("n_with_out_links"),
+    )
+    return totals.crossJoin(pairs.agg(F.count(F.lit(1)).alias("others"))).select(
+        "n_lines", "n_empty", "n_invalid", "n_edges", (F.col("told_apart") + F.col("others")).alias("n_distinct_edges"),
+        "n_self_links", "n_nodes", "n_with_out_links",
+    )
+
+
+def _node_lines(parsed_lines: DataFrame) -> DataFrame:
+    """``(node_id, lines, empty, invalid, links, distinct_links, self_links)``: sums over the lines of each node.
+
+    A node that is only linked to has 0 everywhere; ``node_id`` is null for lines that are not valid.
+    ``distinct_links`` are those of each line by itself.
+    """
+    valid = F.col("status") == "valid"
+    ids = F.when(valid, F.concat(F.array("src"), "neighbors")).otherwise(F.array(F.lit(None).cast("bigint")))
+    n_links = F.size("neighbors")
+    # These are computed before the lines are taken apart, so once for each line.
+    lines = parsed_lines.select(
+        "status",
+        F.when(valid, n_links).otherwise(0).alias("links"),
+        F.when(valid, F.size(F.array_distinct("neighbors"))).otherwise(0).alias("distinct_links"),
+        F.when(valid, n_links - F.size(F.array_remove("neighbors", F.col("src")))).otherwise(0).alias("self_links"),
+        ids.alias("ids"),
+    )
+    ends = lines.select("status", "links", "distinct_links", "self_links", F.posexplode_outer("ids").alias("pos", "node_id"))
+    is_line = F.col("pos") == 0
+    return ends.groupBy("node_id").agg(
+        F.count_if(is_line).alias("lines"),
+        F.count_if(is_line & (F.col("status") == "blank")).alias("empty"),
+        F.count_if(is_line & (F.col("status") == "invalid")).alias("invalid"),
+        *[F.sum(F.when(is_line, F.col(c)).otherwise(0)).alias(c) for c in ("links", "distinct_links", "self_links")],
     )

@@ -211,6 +211,22 @@ def test_shard_summary(spark):
     assert got == {"s1": (2, 1, 0, 1, 2), "s2": (3, 0, 1, 2, 1)}
 
 
+@pytest.mark.parametrize("limits", [{}, {"REPEATED_SOURCES": 0}, {"NODE_LINES_PER_PART": 1}])
+def test_graph_summary_of_repeated_and_odd_lines(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(graph, name, value)
+    lines = ["1 2 2 1", "1 2 3", "1 2 3", "4 4 4 5", "6", "6", "7", "7 8", "", " \t", None, "9 x", "x"]
+    summary = graph.graph_summary(parse_adjacency(lines_df(spark, lines)), len(lines) * 10)
+    # Different links: 1-1, 1-2, 1-3, 4-4, 4-5, 7-8.
+    assert summary.collect() == [(13, 3, 2, 11, 6, 3, 8, 3)]
+    assert graph.graph_summary(parse_adjacency(lines_df(spark, lines).limit(0))).collect() == [(0,) * 8]
+
+
+def test_graph_summary_shuffles_links_of_repeated_sources_only(spark):
+    summary = graph.graph_summary(parse_adjacency(lines_df(spark, ["1 2 3", "2 3 3", "2 1"])))
+    assert "Join LeftSemi" in summary._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[-1]
+
+
 def test_lines_of_one_split_are_dealt_out_before_pairs_are_counted(spark):
     lines = lines_df(spark, ["1 2 3", "2 3 3", "x"]).coalesce(1)
     for df in (graph.line_pairs(valid_adjacency(lines)), graph.graph_summary(parse_adjacency(lines))):
